@@ -1,0 +1,201 @@
+"""Jobs over a folder of tables: each takes ``(spark, tables_dir)`` and returns a DataFrame.
+
+These are the entry points a scheduler runs. They read the crawl log
+(``corpus_docs``), the source registry, imported library lines, the served
+suggestion table and the search-box event log from ``tables_dir`` and compose
+the operators of this package.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nextword.functions import text as T
+from nextword.operators import corpus as C
+from nextword.operators import model as M
+from nextword.operators import ngrams as G
+from nextword.operators import text as X
+from nextword.plans import pipeline as P
+from nextword.sources.tables import read_table
+
+# Defaults of the model: n-grams of up to 5 words, kept when seen at least 20
+# times, at most 5 next words per phrase.
+MAX_N = 5
+THRESHOLD = 20
+TOP_K = 5
+
+
+def crawl_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "corpus_docs")
+
+
+def load_current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest, not removed version of every crawled document."""
+    return C.current_corpus(crawl_log(spark, tables_dir))
+
+
+def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    corpus = load_current_corpus(spark, tables_dir).select("doc_id", "text")
+    return X.split_sentences(corpus)
+
+
+def _tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.tokenize(_sentences(spark, tables_dir)).drop("sentence")
+
+
+def corpus_library(spark: SparkSession, tables_dir: str, max_n: int = MAX_N) -> DataFrame:
+    """The n-gram library (orders 2..max_n) of the current corpus."""
+    return P.build_library(load_current_corpus(spark, tables_dir), max_n=max_n)
+
+
+def corpus_model(
+    spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, k: int = TOP_K
+) -> DataFrame:
+    """The next-word model of the current corpus."""
+    return P.build_suggestions(load_current_corpus(spark, tables_dir), MAX_N, threshold, k)
+
+
+# --- corpus and text -------------------------------------------------------
+
+
+def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current corpus: latest version per document, removals and null texts dropped."""
+    return load_current_corpus(spark, tables_dir)
+
+
+def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of the current corpus, split at every period, empty pieces kept."""
+    return _sentences(spark, tables_dir).select("doc_id", "sentence_no", "sentence")
+
+
+def normalize_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sentence trimmed, lowercased, with every character outside a-z a space."""
+    return X.normalize_text(_sentences(spark, tables_dir)).select("doc_id", "sentence_no", "normalized")
+
+
+def tokenize_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lower-case ASCII words of every sentence, empty lists included."""
+    return _tokenized(spark, tables_dir).select("doc_id", "sentence_no", "tokens")
+
+
+def drop_short_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences with at least two tokens, the only ones that hold an n-gram."""
+    return X.drop_short_sentences(_tokenized(spark, tables_dir)).select("doc_id", "sentence_no", "tokens")
+
+
+def explode_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every n-gram occurrence of 2 to 5 tokens with its sentence and position."""
+    return G.explode_ngrams(_tokenized(spark, tables_dir), max_n=MAX_N).select(
+        "doc_id", "sentence_no", "start", "n", "ngram"
+    )
+
+
+def corpus_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every crawled document before model building, with its n-gram yield."""
+    sources = read_table(spark, tables_dir, "corpus_sources", "source_id")
+    return C.validation_report(crawl_log(spark, tables_dir), sources, MAX_N)
+
+
+def corpus_profile_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, sentences, tokens and n-gram occurrences per crawl source."""
+    sources = read_table(spark, tables_dir, "corpus_sources", "source_id", "source_name")
+    corpus = load_current_corpus(spark, tables_dir).select("source_id", "text")
+    return C.profile_by_source(corpus, sources, MAX_N)
+
+
+# --- library ---------------------------------------------------------------
+
+
+def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word occurs, single-token sentences included."""
+    corpus = load_current_corpus(spark, tables_dir).select("text")
+    return G.count_words(P.corpus_tokens(P.spread(corpus)))
+
+
+def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count table of three-word sequences."""
+    return P.build_library(load_current_corpus(spark, tables_dir), max_n=3, min_n=3)
+
+
+def ngram_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order 2..5: distinct n-grams, occurrences and the largest count."""
+    tokenized = P.corpus_tokens(P.spread(load_current_corpus(spark, tables_dir).select("text")))
+    occurrences = G.ngram_occurrences(tokenized, MAX_N)
+    sized = occurrences.select(
+        (F.size(F.split("ngram", " "))).cast("int").alias("n"), "ngram"
+    )
+    return G.order_summary(sized, G.ORDERS)
+
+
+def frequent_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library rows seen at least 20 times in the whole current corpus."""
+    return M.filter_min_count(corpus_library(spark, tables_dir), THRESHOLD)
+
+
+def phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent n-grams split into the phrase typed so far and the next word."""
+    return M.split_phrase(frequent_ngrams(spark, tables_dir)).select(*M.MODEL_COLUMNS)
+
+
+def phrase_count_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each phrase's next words grouped by equal count."""
+    return M.group_by_frequency(phrase_candidates(spark, tables_dir))
+
+
+def phrase_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per phrase, over the whole library: distinct next words, their total and top count."""
+    return M.phrase_fanout(M.split_phrase(corpus_library(spark, tables_dir)))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library rows, phrases and model rows at thresholds 1, 2, 5, 10, 20, 50, 100, 1000."""
+    return M.threshold_sweep(corpus_library(spark, tables_dir), [1, 2, 5, 10, 20, 50, 100, 1000], TOP_K)
+
+
+# --- model -----------------------------------------------------------------
+
+
+def build_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent next words of every phrase whose n-gram occurs 20+ times."""
+    return corpus_model(spark, tables_dir)
+
+
+def documents_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same model over the shared ``documents`` table, one row per document."""
+    docs = read_table(spark, tables_dir, "documents", "text")
+    return P.build_suggestions(docs, MAX_N, THRESHOLD, TOP_K)
+
+
+def probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model with the conditional probability of each next word."""
+    return P.build_probability_model(load_current_corpus(spark, tables_dir), MAX_N, THRESHOLD, TOP_K)
+
+
+def suggestions_min_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows whose conditional probability is at least 0.25."""
+    return M.filter_min_probability(probability_model(spark, tables_dir), 0.25)
+
+
+def top_k_boundary_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases where a tie in counts crosses the top-five cut."""
+    return M.boundary_ties(phrase_candidates(spark, tables_dir), TOP_K)
+
+
+def model_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A separate top-five model for each document language.
+
+    The language joins the n-gram as part of the counting key, so all languages
+    are counted in the same single pass and the threshold applies per language.
+    """
+    corpus = load_current_corpus(spark, tables_dir)
+    lang = F.lower(T.strip_control(F.col("lang")))
+    lang = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
+    docs = P.spread(corpus.select(lang.alias("lang"), "text"))
+    sentences = docs.select("lang", F.explode(T.sentence_pieces(F.col("text"))).alias("sentence"))
+    tokenized = sentences.select("lang", T.tokens("sentence").alias("tokens"))
+    occurrences = tokenized.select("lang", F.explode(T.ngram_strings("tokens", 2, MAX_N)).alias("ngram"))
+    library = occurrences.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("count"))
+    candidates = M.split_phrase(M.filter_min_count(library, THRESHOLD))
+    ranked = M.top_k_continuations(candidates, TOP_K, by=("lang", "starting_phrase"))
+    return ranked.select("lang", *M.MODEL_COLUMNS)
