@@ -72,3 +72,8 @@ def order_summary(occurrences: DataFrame, orders=ORDERS) -> DataFrame:
             F.coalesce("max_count", F.lit(0)).cast("long").alias("max_count"),
         )
     )
+
+
+def count_ngrams_weighted(library: DataFrame) -> DataFrame:
+    """Sum the counts of equal n-gram strings, e.g. of several libraries unioned."""
+    return library.groupBy("ngram").agg(F.sum("count").cast("long").alias("count"))

@@ -118,3 +118,27 @@ model AS (
 
 
 CORPUS_CTES = corpus_ctes(CURRENT_CORPUS_SQL)
+
+
+# Imported library lines parsed and classified: CTEs trimmed, classified, parsed.
+PARSED_LINES_CTES = r"""trimmed AS (
+    SELECT file, line_no,
+           string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(9)) AS f
+    FROM ngram_lines
+),
+classified AS (
+    SELECT file, line_no, f,
+        CASE
+            WHEN len(f) < 2 THEN 'skipped'
+            WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'bad_count'
+            ELSE 'ok'
+        END AS status
+    FROM trimmed
+),
+parsed AS (
+    SELECT file, line_no, status,
+           CASE WHEN status = 'ok' THEN regexp_replace(f[1], '[ \t\n\x0B\f\r]+', ' ', 'g') END AS ngram,
+           CASE WHEN status = 'ok' THEN TRY_CAST(f[2] AS BIGINT) END AS count
+    FROM classified
+)
+"""

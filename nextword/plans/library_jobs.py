@@ -22,7 +22,11 @@ from nextword.plans.common import (
     sentences_of_corpus,
     tokenized_corpus,
 )
-from nextword.plans.common import CORPUS_CTES
+from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, PARSED_LINES_CTES
+from nextword.operators import library_lines as L
+from nextword.sources.files import read_library, write_library
+from nextword.sources.sql import write_catalog_table
+from nextword.sources.storage import fresh_database, fresh_location
 from nextword.sources.tables import read_table
 
 
@@ -74,6 +78,56 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+# --- library files ---------------------------------------------------------
+
+
+def ngram_library_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Job 1: count the 2- to 5-word n-grams of the current corpus, write them as text.
+
+    The library is written as ``ngram<TAB>count`` lines to ``output_dir`` (a new
+    folder under the session's shared directory by default; the write fails if
+    the folder exists) and returned as read back from there.
+    """
+    out = output_dir or fresh_location(spark, "ngram-library")
+    write_library(corpus_library(spark, tables_dir), out)
+    return read_library(spark, out)
+
+
+def write_library_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The corpus library as ``ngram<TAB>count`` text lines, written to a new folder."""
+    out = output_dir or fresh_location(spark, "library-lines")
+    write_library(corpus_library(spark, tables_dir), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def imported_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Library lines imported from other tools: (file, line_no, line)."""
+    return read_table(spark, tables_dir, "ngram_lines", "file", "line_no", "line")
+
+
+def parse_library_lines(spark: SparkSession, tables_dir: str, quarantine_table: str | None = None) -> DataFrame:
+    """Classify every imported line as ok, skipped or bad_count, and parse the ok ones.
+
+    Lines with a bad count are written to a quarantine table of the session
+    catalog (a new one per run unless ``quarantine_table`` is given).
+    """
+    parsed = L.parse_library_lines(imported_lines(spark, tables_dir))
+    table = quarantine_table or f"{fresh_database(spark, 'library_lines')}.bad_count_lines"
+    bad = parsed.where(F.col("status") == "bad_count").join(imported_lines(spark, tables_dir), ["file", "line_no"])
+    write_catalog_table(bad.select("file", "line_no", "line"), table)
+    return parsed.select("file", "line_no", "status", "ngram", "count")
+
+
+def merge_library_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One library from many shards: counts of the same n-gram summed over lines."""
+    return L.merge_library(L.parse_library_lines(imported_lines(spark, tables_dir)))
+
+
+def line_record_library(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The library as the original line-record job wrote it, quirks included."""
+    return P.build_line_library(load_current_corpus(spark, tables_dir), MAX_N)
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 WORD_COUNTS_SQL = CORPUS_CTES + """
@@ -126,3 +180,38 @@ SELECT CAST(t.threshold AS INTEGER) AS threshold,
 FROM thresholds t LEFT JOIN per_phrase p ON p.threshold = t.threshold
 GROUP BY t.threshold
 """
+
+WRITE_LIBRARY_LINES_SQL = CORPUS_CTES + "SELECT ngram || chr(9) || CAST(count AS VARCHAR) AS line FROM library"
+
+NGRAM_LIBRARY_JOB_SQL = CORPUS_CTES + "SELECT ngram, count FROM library"
+
+_PARSED_LINES = "WITH " + PARSED_LINES_CTES
+
+PARSE_LIBRARY_LINES_SQL = _PARSED_LINES + "SELECT file, line_no, status, ngram, count FROM parsed"
+
+MERGE_LIBRARY_FILES_SQL = _PARSED_LINES + """
+SELECT ngram, CAST(sum(count) AS BIGINT) AS count, count(*) AS n_lines FROM parsed WHERE status = 'ok' GROUP BY ngram
+"""
+
+LINE_RECORD_LIBRARY_SQL = r"""
+WITH current AS (""" + CURRENT_CORPUS_SQL + r"""),
+records AS (
+    SELECT unnest(regexp_split_to_array(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS record
+    FROM current WHERE length(text) > 0
+),
+pieces AS (
+    SELECT string_split_regex(
+        rtrim(regexp_replace(
+            regexp_replace(
+                lower(regexp_replace(record, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                '[\x{10000}-\x{10FFFF}]', '  ', 'g'),
+            '[^a-z]', ' ', 'g')),
+        ' +') AS tokens
+    FROM records
+),
+runs AS (
+    SELECT tokens, n, unnest(generate_series(1, len(tokens) - n + 1)) AS start
+    FROM pieces JOIN (SELECT unnest([2, 3, 4, 5]) AS n) orders ON len(tokens) >= n
+)
+SELECT array_to_string(tokens[start:start + n - 1], ' ') AS ngram, count(*) AS count FROM runs GROUP BY 1
+"""

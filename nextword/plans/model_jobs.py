@@ -22,7 +22,10 @@ from nextword.plans.common import (
     sentences_of_corpus,
     tokenized_corpus,
 )
-from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, corpus_ctes
+from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, PARSED_LINES_CTES, corpus_ctes
+from nextword.operators import library_lines as L
+from nextword.sources.sql import write_catalog_table
+from nextword.sources.storage import fresh_database
 from nextword.sources.tables import read_table
 
 
@@ -72,6 +75,58 @@ def model_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("lang", *M.MODEL_COLUMNS)
 
 
+
+# --- library lines and SQL tables ------------------------------------------
+
+
+def language_model_job(
+    spark: SparkSession, tables_dir: str, database: str | None = None, threshold: int = THRESHOLD, k: int = TOP_K
+) -> DataFrame:
+    """Job 2: library lines to the top-k model, appended to SQL table ``language_model``.
+
+    Every parsed line is one candidate (no re-summing); lines whose count does
+    not parse go to the ``bad_count_lines`` quarantine table with their file and
+    line number. Both tables live in ``database`` (a new catalog database per run
+    by default). Returns the rows this run appended.
+    """
+    db = database or fresh_database(spark, "language_model_job")
+    lines = read_table(spark, tables_dir, "ngram_lines", "file", "line_no", "line")
+    parsed = L.parse_library_lines(lines)
+    write_catalog_table(
+        parsed.where(F.col("status") == "bad_count").join(lines, ["file", "line_no"]).select("file", "line_no", "line"),
+        f"{db}.bad_count_lines",
+    )
+    candidates = M.filter_min_count(L.line_candidates(parsed), threshold)
+    model = M.top_k_continuations(candidates, k).select(*M.MODEL_COLUMNS)
+    write_catalog_table(model, f"{db}.language_model", mode="append")
+    return spark.table(f"{db}.language_model")
+
+
+def combined_library_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One model from the corpus library plus the imported library files.
+
+    Counts of equal n-gram strings are summed across both libraries before the
+    threshold, so an n-gram rare in each can still be frequent in the union.
+    """
+    corpus = corpus_library(spark, tables_dir)
+    imported = L.merge_library(
+        L.parse_library_lines(read_table(spark, tables_dir, "ngram_lines", "file", "line_no", "line"))
+    ).select("ngram", "count")
+    summed = G.count_ngrams_weighted(corpus.unionByName(imported))
+    return M.build_model(summed, THRESHOLD, TOP_K)
+
+
+def publish_model_to_sql(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Write the corpus model into a new SQL table ``language_model`` and read it back.
+
+    The table is created (or replaced) in ``database``, a new catalog database
+    per run by default, and filled once.
+    """
+    db = database or fresh_database(spark, "publish_model")
+    write_catalog_table(corpus_model(spark, tables_dir).select(*M.MODEL_COLUMNS), f"{db}.language_model", mode="overwrite")
+    return spark.table(f"{db}.language_model")
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 BUILD_SUGGESTIONS_SQL = CORPUS_CTES + "SELECT starting_phrase, following_word, count FROM model"
@@ -135,3 +190,48 @@ FROM (
 ) ranked
 WHERE r <= 5
 """
+
+LANGUAGE_MODEL_JOB_SQL = r"""
+WITH trimmed AS (
+    SELECT string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(9)) AS f
+    FROM ngram_lines
+),
+ok AS (
+    SELECT string_split(trim(regexp_replace(f[1], '[ \t\n\x0B\f\r]+', ' ', 'g')), ' ') AS words,
+           CAST(f[2] AS BIGINT) AS count
+    FROM trimmed
+    WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+),
+candidates AS (
+    SELECT array_to_string(words[1:len(words) - 1], ' ') AS starting_phrase, words[len(words)] AS following_word, count
+    FROM ok WHERE count >= 20
+)
+SELECT starting_phrase, following_word, count
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY starting_phrase ORDER BY count DESC, following_word) AS r
+    FROM candidates
+) ranked
+WHERE r <= 5
+"""
+
+PUBLISH_MODEL_TO_SQL_SQL = BUILD_SUGGESTIONS_SQL
+
+COMBINED_LIBRARY_MODEL_SQL = CORPUS_CTES + ", " + PARSED_LINES_CTES + """,
+imported AS (SELECT ngram, sum(count) AS count FROM parsed WHERE status = 'ok' GROUP BY ngram),
+summed AS (
+    SELECT ngram, CAST(sum(count) AS BIGINT) AS count
+    FROM (SELECT ngram, count FROM library UNION ALL SELECT ngram, count FROM imported) u
+    GROUP BY ngram
+),
+split AS (
+    SELECT CASE WHEN contains(ngram, ' ') THEN regexp_replace(ngram, ' [^ ]*$', '') ELSE '' END AS starting_phrase,
+           regexp_extract(ngram, '[^ ]*$') AS following_word, count
+    FROM summed WHERE count >= 20
+)
+SELECT starting_phrase, following_word, count
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY starting_phrase ORDER BY count DESC, following_word) AS r
+    FROM split
+) ranked
+WHERE r <= 5
+"""
