@@ -31,12 +31,12 @@ def query_keys(inputs: DataFrame, text_col: str = "typed", max_n: int = 5) -> Da
 
 def predict_next_word(queries: DataFrame, model: DataFrame, key_col: str = "key_phrase") -> DataFrame:
     """Every model row whose phrase equals the query's key: the query's columns plus
-    ``following_word`` and ``count``. Queries without a key or a match give no rows.
+    the model's other columns. Queries without a key or a match give no rows.
 
     An equi-join on the phrase; adaptive execution broadcasts the model when it
     is measured small and splits skewed keys otherwise.
     """
-    m = model.select(F.col("starting_phrase").alias("_phrase"), "following_word", "count")
+    m = model.withColumnRenamed("starting_phrase", "_phrase")
     return queries.join(m, queries[key_col] == m["_phrase"]).drop("_phrase")
 
 
