@@ -61,6 +61,33 @@ def tokens(text: Column | str) -> Column:
     return F.coalesce(found, F.array().cast(ArrayType(StringType())))
 
 
+def token_string(text: Column | str) -> Column:
+    """The tokens of ``text`` as one string, joined by single spaces ('' for none).
+
+    Same tokens as ``tokens``, without building an array: every run of
+    characters outside a-z of the lowercased text becomes one space.
+    """
+    return F.trim(F.regexp_replace(F.lower(_col(text)), "[^a-z]+", " "))
+
+
+def ngram_strings_of_token_string(token_str: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
+    """All runs of min_n..max_n words of a single-spaced token string, as an array.
+
+    Each order is one regular-expression pass: a zero-width match at the start of
+    every word captures the next n words. This stays inside generated code,
+    unlike higher-order array functions, and gives the same n-grams, order by
+    order, as ``ngram_strings``.
+    """
+    s = _col(token_str)
+    if max_n < min_n:
+        return F.array().cast(ArrayType(StringType()))
+    per_order = [
+        F.regexp_extract_all(s, F.lit(r"(?<![a-z])(?=([a-z]+(?: [a-z]+){%d}))" % (n - 1)), 1)
+        for n in range(min_n, max_n + 1)
+    ]
+    return F.concat(*per_order) if len(per_order) > 1 else per_order[0]
+
+
 def pieces_keeping_leading_empty(normalized: Column | str) -> Column:
     """Split a normalized sentence at runs of spaces, dropping trailing empty pieces.
 

@@ -17,8 +17,7 @@ SAMPLE_SEED = 17
 
 
 def _occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tokens = P.corpus_tokens(P.spread(load_current_corpus(spark, tables_dir).select("text")))
-    return G.ngram_occurrences(tokens, MAX_N)
+    return P.corpus_occurrences(load_current_corpus(spark, tables_dir), MAX_N)
 
 
 def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:

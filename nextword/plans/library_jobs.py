@@ -43,8 +43,7 @@ def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order 2..5: distinct n-grams, occurrences and the largest count."""
-    tokenized = P.corpus_tokens(P.spread(load_current_corpus(spark, tables_dir).select("text")))
-    occurrences = G.ngram_occurrences(tokenized, MAX_N)
+    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), MAX_N)
     sized = occurrences.select(
         (F.size(F.split("ngram", " "))).cast("int").alias("n"), "ngram"
     )

@@ -67,8 +67,10 @@ def model_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     lang = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
     docs = P.spread(corpus.select(lang.alias("lang"), "text"))
     sentences = docs.select("lang", F.explode(T.sentence_pieces(F.col("text"))).alias("sentence"))
-    tokenized = sentences.select("lang", T.tokens("sentence").alias("tokens"))
-    occurrences = tokenized.select("lang", F.explode(T.ngram_strings("tokens", 2, MAX_N)).alias("ngram"))
+    tokenized = sentences.select("lang", T.token_string("sentence").alias("tokens_text"))
+    occurrences = tokenized.select(
+        "lang", F.explode(T.ngram_strings_of_token_string("tokens_text", 2, MAX_N)).alias("ngram")
+    )
     library = occurrences.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("count"))
     candidates = M.split_phrase(M.filter_min_count(library, THRESHOLD))
     ranked = M.top_k_continuations(candidates, TOP_K, by=("lang", "starting_phrase"))

@@ -34,6 +34,20 @@ def corpus_tokens(docs: DataFrame, text_col: str = "text", delimiter: str = ".")
     return sentences.select(T.tokens("sentence").alias("tokens"))
 
 
+def corpus_token_strings(docs: DataFrame, text_col: str = "text", delimiter: str = ".") -> DataFrame:
+    """Every sentence's tokens as one single-spaced string, column ``tokens_text``."""
+    sentences = docs.select(F.explode(T.sentence_pieces(F.col(text_col), delimiter)).alias("sentence"))
+    return sentences.select(T.token_string("sentence").alias("tokens_text"))
+
+
+def corpus_occurrences(
+    docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = "."
+) -> DataFrame:
+    """Every n-gram occurrence (orders min_n..max_n) of every sentence: column ``ngram``."""
+    strings = corpus_token_strings(spread(docs.select(text_col)), text_col, delimiter)
+    return strings.select(F.explode(T.ngram_strings_of_token_string("tokens_text", min_n, max_n)).alias("ngram"))
+
+
 def build_library(
     docs: DataFrame,
     max_n: int = 5,
@@ -42,10 +56,7 @@ def build_library(
     delimiter: str = ".",
 ) -> DataFrame:
     """Count every run of min_n..max_n tokens of every sentence: (ngram, count)."""
-    # Short sentences yield an empty n-gram array; a separate size filter would
-    # make Spark tokenize every sentence twice.
-    tokenized = corpus_tokens(spread(docs.select(text_col)), text_col, delimiter)
-    return G.count_ngrams(G.ngram_occurrences(tokenized, max_n=max_n, min_n=min_n))
+    return G.count_ngrams(corpus_occurrences(docs, max_n, min_n, text_col, delimiter))
 
 
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
@@ -87,9 +98,7 @@ def build_probability_model(
     the threshold can meet the model, and both sides are thresholded before the
     join.
     """
-    counted = G.count_ngrams(
-        G.ngram_occurrences(corpus_tokens(spread(docs.select(text_col)), text_col), max_n=max_n, min_n=1)
-    )
+    counted = G.count_ngrams(corpus_occurrences(docs, max_n, 1, text_col))
     frequent = M.filter_min_count(counted, threshold)
     is_ngram = F.instr(F.col("ngram"), " ") > 0
     model = M.build_model(frequent.where(is_ngram), threshold, k)

@@ -88,8 +88,7 @@ def served_probability_update(spark: SparkSession, tables_dir: str, database: st
     wanted_phrases = pairs.where(plain("starting_phrase")).select(F.col("starting_phrase").alias("ngram"))
     wanted = wanted_ngrams.unionByName(wanted_phrases).distinct()
 
-    corpus = P.spread(load_current_corpus(spark, tables_dir).select("text"))
-    occurrences = G.ngram_occurrences(P.corpus_tokens(corpus), max_n=P_MAX_ORDER, min_n=1)
+    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), P_MAX_ORDER, 1)
     counts = G.count_ngrams(occurrences.join(wanted, "ngram", "left_semi"))
 
     ngram_counts = counts.select(F.col("ngram").alias("_ngram"), F.col("count").alias("corpus_count"))
