@@ -25,13 +25,26 @@ from nextword.plans.common import (
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, PARSED_LINES_CTES, corpus_ctes
 from nextword.operators import library_lines as L
 from nextword.sources.sql import write_catalog_table
-from nextword.sources.storage import fresh_database
+from nextword.plans.launch import run_suggestions_job
+from nextword.sources.storage import fresh_database, fresh_location
 from nextword.sources.tables import read_table
 
 
-def build_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most frequent next words of every phrase whose n-gram occurs 20+ times."""
-    return corpus_model(spark, tables_dir)
+def build_suggestions(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The five most frequent next words of every phrase whose n-gram occurs 20+ times.
+
+    Runs the whole job on the current corpus: the library is written as text
+    lines to ``output_dir`` (a new folder by default) and the model, built from
+    those lines, is appended to SQL table ``language_model`` of ``database`` (a
+    new catalog database by default). Returns the model rows.
+    """
+    out = output_dir or fresh_location(spark, "suggestions-library")
+    db = database or fresh_database(spark, "suggestions")
+    corpus = load_current_corpus(spark, tables_dir).select("text")
+    run_suggestions_job(spark, corpus, out, MAX_N, THRESHOLD, TOP_K, table=f"{db}.language_model")
+    return spark.table(f"{db}.language_model")
 
 
 def documents_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
