@@ -59,7 +59,7 @@ def learn_display_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     tok = T.tokens("typed")
     chosen = F.lower("chosen")
     usable = accepts.select("event_id", tok.alias("tokens"), chosen.alias("chosen")).where(
-        (F.size("tokens") >= 2) & (F.element_at("tokens", -1) == F.col("chosen"))
+        (F.size("tokens") >= 2) & (F.try_element_at("tokens", F.lit(-1)) == F.col("chosen"))
     )
     queries = usable.select(
         "event_id",
