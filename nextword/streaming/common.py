@@ -82,10 +82,17 @@ def last_committed_batch(spark: SparkSession, root: str) -> int:
     return int(_commit_records(spark, root).agg(F.max("batch_id")).first()[0])
 
 
-def read_version(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The latest committed version of the table at ``root``."""
-    batch = last_committed_batch(spark, root)
-    folder = _commit_records(spark, root).where(F.col("batch_id") == batch).select("folder").first()[0]
+def read_version(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The latest committed version of the table at ``root``.
+
+    With ``before``, the latest version committed for a batch id below it: the
+    state a replayed batch must start from, whatever it committed already.
+    """
+    records = _commit_records(spark, root)
+    if before is not None:
+        records = records.where(F.col("batch_id") < before)
+    batch = records.agg(F.max("batch_id")).first()[0]
+    folder = records.where(F.col("batch_id") == batch).select("folder").first()[0]
     return spark.read.schema(schema).parquet(folder)
 
 
