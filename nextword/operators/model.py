@@ -22,11 +22,13 @@ def filter_min_count(library: DataFrame, threshold: int = 20) -> DataFrame:
 def split_phrase(library: DataFrame, col: str = "ngram") -> DataFrame:
     """Cut each n-gram into its first words (``starting_phrase``) and last word.
 
-    A one-word n-gram gets an empty phrase. Other columns are kept.
+    A one-word n-gram gets an empty phrase. Other columns are kept. The phrase
+    is never null, so a join on it adds no null filter that Spark would push
+    below the counting and evaluate once per occurrence.
     """
     others = [c for c in library.columns if c != col]
     return library.select(
-        T.all_but_last_word(F.col(col)).alias("starting_phrase"),
+        F.coalesce(T.all_but_last_word(F.col(col)), F.lit("")).alias("starting_phrase"),
         T.last_word(F.col(col)).alias("following_word"),
         *others,
     )

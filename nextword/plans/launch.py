@@ -25,8 +25,8 @@ from nextword.sources.sql import write_catalog_table, write_model_jdbc
 def read_corpus(spark: SparkSession, path: str, delimiter: str = ".") -> DataFrame:
     """A corpus as a ``text`` column: Parquet tables as they are, text files per record."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("text")
-    return spark.read.text(path, lineSep=delimiter).select(F.col("value").alias("text"))
+        return P.spread(spark.read.parquet(path).select("text"))
+    return P.spread(spark.read.text(path, lineSep=delimiter).select(F.col("value").alias("text")))
 
 
 def run_suggestions_job(

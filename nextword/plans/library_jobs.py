@@ -33,7 +33,7 @@ from nextword.sources.tables import read_table
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each word occurs, single-token sentences included."""
     corpus = load_current_corpus(spark, tables_dir).select("text")
-    return G.count_words(P.corpus_tokens(P.spread(corpus)))
+    return G.count_words(P.corpus_tokens(corpus))
 
 
 def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

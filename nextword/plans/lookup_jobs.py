@@ -84,7 +84,7 @@ def conversation_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("conv_id") * 1000 + F.col("turn")).alias("query_id"),
         F.slice(tok, 1, (F.col("conv_id") % 3 + 1).cast("int")).alias("tokens"),
     ).withColumn("key_phrase", T.last_words("tokens", MAX_N - 1))
-    model = P.build_suggestions(read_table(spark, tables_dir, "documents", "text"), MAX_N, THRESHOLD, TOP_K)
+    model = P.build_suggestions(P.spread(read_table(spark, tables_dir, "documents", "text")), MAX_N, THRESHOLD, TOP_K)
     return S.predict_next_word(queries, model).select("query_id", "following_word", "count")
 
 

@@ -49,7 +49,7 @@ def build_suggestions(
 
 def documents_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same model over the shared ``documents`` table, one row per document."""
-    docs = read_table(spark, tables_dir, "documents", "text")
+    docs = P.spread(read_table(spark, tables_dir, "documents", "text"))
     return P.build_suggestions(docs, MAX_N, THRESHOLD, TOP_K)
 
 
@@ -78,7 +78,7 @@ def model_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = load_current_corpus(spark, tables_dir)
     lang = F.lower(T.strip_control(F.col("lang")))
     lang = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
-    docs = P.spread(corpus.select(lang.alias("lang"), "text"))
+    docs = corpus.select(lang.alias("lang"), "text")
     sentences = docs.select("lang", F.explode(T.sentence_pieces(F.col("text"))).alias("sentence"))
     tokenized = sentences.select("lang", T.token_string("sentence").alias("tokens_text"))
     occurrences = tokenized.select(

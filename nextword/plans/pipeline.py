@@ -16,10 +16,13 @@ from nextword.operators import ngrams as G
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than cores.
+    """Spread a scanned table over the cluster when it has fewer partitions than cores.
 
     A corpus stored as a few large files yields a handful of scan tasks, and all
     n-gram generation would then run in them. A wide input is left as it is.
+    Apply it to a file scan: the partition count of a plain scan is known from
+    the file listing without running anything. Inputs that pass through a
+    shuffle (such as the current corpus) are spread by that shuffle already.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -44,7 +47,7 @@ def corpus_occurrences(
     docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = "."
 ) -> DataFrame:
     """Every n-gram occurrence (orders min_n..max_n) of every sentence: column ``ngram``."""
-    strings = corpus_token_strings(spread(docs.select(text_col)), text_col, delimiter)
+    strings = corpus_token_strings(docs.select(text_col), text_col, delimiter)
     return strings.select(F.explode(T.ngram_strings_of_token_string("tokens_text", min_n, max_n)).alias("ngram"))
 
 
@@ -66,7 +69,7 @@ def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text")
     non-letter keeps an empty first token, so some n-grams start with a space.
     """
     body = F.regexp_replace(F.col(text_col), r"(\r\n|\r|\n)\z", "")
-    records = spread(docs.select(text_col)).select(F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias("record"))
+    records = docs.select(text_col).select(F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias("record"))
     pieces = T.pieces_keeping_leading_empty(T.normalize("record"))
     tokenized = records.select(pieces.alias("tokens")).where(F.size("tokens") >= 2)
     return G.count_ngrams(G.ngram_occurrences(tokenized, max_n=max_n, min_n=2))
