@@ -1,8 +1,10 @@
-"""Composed plans: corpus to library, library to model, corpus to model in one plan.
+"""Composed plans: corpus to library, library to model, corpus to model.
 
-Each function returns a lazy DataFrame; Spark plans the whole chain at once, so
-the corpus to model path runs as one job with two shuffles (n-gram counts, then
-the per-phrase top-k) and no intermediate file.
+Each function returns a lazy DataFrame that Spark plans as a whole. Counting
+the full library is one shuffle keyed by n-gram with map-side combining; the
+per-phrase top-k is a second one, limited on the map side. When only the
+frequent n-grams matter, words and bigrams are counted first and longer
+n-grams whose first or last bigram is rare are dropped before their shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
+from nextword.sources.storage import ensure_checkpoint_dir
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -62,6 +65,50 @@ def build_library(
     return G.count_ngrams(corpus_occurrences(docs, max_n, min_n, text_col, delimiter))
 
 
+# Largest set of frequent bigrams that is broadcast to prune longer n-grams
+# before counting them (about 100 MB of short strings). A larger set is not
+# broadcast, and the n-grams are counted in full instead.
+PRUNE_BROADCAST_ROWS = 2_000_000
+
+
+def frequent_library(
+    docs: DataFrame,
+    max_n: int = 5,
+    min_n: int = 2,
+    threshold: int = 20,
+    text_col: str = "text",
+    broadcast_rows: int = PRUNE_BROADCAST_ROWS,
+) -> DataFrame:
+    """The library rows with ``count >= threshold``, without counting hopeless n-grams.
+
+    Every occurrence of an n-gram contains an occurrence of each of its
+    bigrams, so an n-gram of three or more words can only reach the threshold
+    if its first and last bigrams do. Orders up to two are counted in full; the
+    frequent bigrams are saved as a checkpoint (in the shared checkpoint folder)
+    and, when their number is within
+    ``broadcast_rows``, broadcast to drop longer occurrences before the shuffle.
+    Beyond that bound every occurrence is counted, as in ``build_library``.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    low_max = min(max_n, 2)
+    low = M.filter_min_count(
+        G.count_ngrams(corpus_occurrences(docs, low_max, min_n, text_col)), threshold
+    ).checkpoint(eager=True)
+    if max_n <= 2:
+        return low
+    high = corpus_occurrences(docs, max_n, max(3, min_n), text_col)
+    bigrams = low.where(F.size(F.split("ngram", " ")) == 2).select("ngram")
+    if bigrams.count() <= broadcast_rows:
+        keys = F.broadcast(bigrams)
+        first = F.regexp_extract("ngram", r"^[a-z]+ [a-z]+", 0)
+        last = F.regexp_extract("ngram", r"[a-z]+ [a-z]+$", 0)
+        high = (
+            high.join(keys.withColumnRenamed("ngram", "_first"), first == F.col("_first"), "left_semi")
+            .join(keys.withColumnRenamed("ngram", "_last"), last == F.col("_last"), "left_semi")
+        )
+    return low.unionByName(M.filter_min_count(G.count_ngrams(high), threshold))
+
+
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
     """The library the original line-record job wrote.
 
@@ -83,8 +130,14 @@ def build_suggestions(
     text_col: str = "text",
     delimiter: str = ".",
 ) -> DataFrame:
-    """Corpus to model: the k most frequent next words of every frequent phrase."""
-    return M.build_model(build_library(docs, max_n, 2, text_col, delimiter), threshold, k)
+    """Corpus to model: the k most frequent next words of every frequent phrase.
+
+    Only the frequent part of the library is needed, so hopeless n-grams are
+    pruned before counting (see ``frequent_library``).
+    """
+    if delimiter != ".":
+        return M.build_model(build_library(docs, max_n, 2, text_col, delimiter), threshold, k)
+    return M.build_model(frequent_library(docs, max_n, 2, threshold, text_col), threshold, k)
 
 
 def build_probability_model(
@@ -101,8 +154,7 @@ def build_probability_model(
     the threshold can meet the model, and both sides are thresholded before the
     join.
     """
-    counted = G.count_ngrams(corpus_occurrences(docs, max_n, 1, text_col))
-    frequent = M.filter_min_count(counted, threshold)
+    frequent = frequent_library(docs, max_n, 1, threshold, text_col)
     is_ngram = F.instr(F.col("ngram"), " ") > 0
     model = M.build_model(frequent.where(is_ngram), threshold, k)
     return M.conditional_probability(model, M.phrase_counts(frequent, max_n - 1))
