@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from nextword.functions import text as T
 from nextword.operators import evaluate as V
-from nextword.operators import model as M
 from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, MAX_N, THRESHOLD, TOP_K, corpus_ctes, corpus_model, load_current_corpus

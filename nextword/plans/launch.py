@@ -1,6 +1,6 @@
 """Command-line launcher: corpus to library files and model table in one Spark job.
 
-    spark-submit -m nextword.plans.launch INPUT OUTPUT_DIR N THRESHOLD K [--jdbc-url URL]
+    spark-submit nextword/plans/launch.py INPUT OUTPUT_DIR N THRESHOLD K [--jdbc-url URL]
 
 INPUT is a folder of text files (one record per '.'-ended sentence) or a Parquet
 table with a ``text`` column. The library is written to OUTPUT_DIR as

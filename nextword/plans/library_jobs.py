@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.functions import text as T
-from nextword.operators import corpus as C
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
-from nextword.operators import text as X
 from nextword.plans import pipeline as P
 from nextword.plans.common import (
     MAX_N,
     THRESHOLD,
     TOP_K,
     corpus_library,
-    corpus_model,
-    crawl_log,
     load_current_corpus,
-    sentences_of_corpus,
-    tokenized_corpus,
 )
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, PARSED_LINES_CTES
 from nextword.operators import library_lines as L
