@@ -106,6 +106,25 @@ def model_hit_rate_on_sessions(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+
+def suggestion_coverage_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: typing events, how many the corpus model has suggestions for, and the share.
+
+    An event is covered when the model has a row for its key phrase (its last
+    one to four words). The model's distinct phrases are joined once per event.
+    """
+    events = read_table(spark, tables_dir, "typed_inputs", "event_id", "client", "action", "typed")
+    typing = events.where(F.col("action").isin(*TYPING_ACTIONS) & F.col("typed").isNotNull())
+    keyed = S.query_keys(typing.select("event_id", "client", "typed").distinct(), "typed", MAX_N)
+    phrases = corpus_model(spark, tables_dir).select(F.col("starting_phrase").alias("_phrase")).distinct()
+    marked = keyed.join(phrases.withColumn("_covered", F.lit(True)), keyed["key_phrase"] == phrases["_phrase"], "left")
+    per_client = marked.groupBy("client").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(F.col("_covered"), 1).otherwise(0)).cast("long").alias("covered"),
+    )
+    return per_client.withColumn("coverage", (F.col("covered") / F.col("events")).cast("double"))
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 _TYPED_KEYS = """
@@ -193,3 +212,21 @@ SELECT c.client, CAST(coalesce(p.trials, 0) AS BIGINT) AS trials, CAST(coalesce(
        CASE WHEN p.trials > 0 THEN CAST(p.hits AS DOUBLE) / p.trials END AS hit_rate
 FROM (SELECT DISTINCT client FROM submits) c LEFT JOIN per_client p USING (client)
 """
+
+SUGGESTION_COVERAGE_BY_CLIENT_SQL = CORPUS_CTES + """,
+typed AS (
+    SELECT DISTINCT event_id, client, typed FROM typed_inputs
+    WHERE action IN ('keystroke', 'accept') AND typed IS NOT NULL
+),
+keys AS (
+    SELECT event_id, client,
+           CASE WHEN len(tokens) > 0 THEN array_to_string(tokens[greatest(len(tokens) - 3, 1):], ' ') END AS key_phrase
+    FROM (SELECT event_id, client, regexp_extract_all(lower(typed), '[a-z]+') AS tokens FROM typed) t
+),
+phrases AS (SELECT DISTINCT starting_phrase FROM model)
+SELECT client, count(*) AS events,
+       CAST(count(p.starting_phrase) AS BIGINT) AS covered,
+       CAST(count(p.starting_phrase) AS DOUBLE) / count(*) AS coverage
+FROM keys k LEFT JOIN phrases p ON p.starting_phrase = k.key_phrase
+GROUP BY client
+"""
