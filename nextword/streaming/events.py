@@ -96,7 +96,12 @@ def session_stream(events: DataFrame) -> DataFrame:
 
 def start_sessions(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                    available_now: bool = True):
-    """Write final activity sessions of the events under ``source`` to a Parquet sink."""
+    """Write final activity sessions of the events under ``source`` to a Parquet sink.
+
+    Sessions are merged inside each partition before the shuffle, so a very
+    busy session id sends partial sessions rather than every event to its task.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     writer = (
         session_stream(read_stream(spark, source, schema))
         .writeStream.format("parquet")
