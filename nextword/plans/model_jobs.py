@@ -67,20 +67,16 @@ def top_k_boundary_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A separate top-five model for each document language.
 
-    The language joins the n-gram as part of the counting key, so all languages
-    are counted in the same single pass and the threshold applies per language.
+    The language is part of the counting key, so all languages are counted in
+    the same pass, the threshold applies per language, and rare bigrams prune
+    longer n-grams per language.
     """
     corpus = load_current_corpus(spark, tables_dir)
     lang = F.lower(T.strip_control(F.col("lang")))
     lang = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
     docs = corpus.select(lang.alias("lang"), "text")
-    sentences = docs.select("lang", F.explode(T.sentence_pieces(F.col("text"))).alias("sentence"))
-    tokenized = sentences.select("lang", T.token_string("sentence").alias("tokens_text"))
-    occurrences = tokenized.select(
-        "lang", F.explode(T.ngram_strings_of_token_string("tokens_text", 2, MAX_N)).alias("ngram")
-    )
-    library = occurrences.groupBy("lang", "ngram").agg(F.count(F.lit(1)).alias("count"))
-    candidates = M.split_phrase(M.filter_min_count(library, THRESHOLD))
+    library = P.frequent_library(docs, MAX_N, 2, THRESHOLD, keys=("lang",))
+    candidates = M.split_phrase(library)
     ranked = M.top_k_continuations(candidates, TOP_K, by=("lang", "starting_phrase"))
     return ranked.select("lang", *M.MODEL_COLUMNS)
 

@@ -40,18 +40,29 @@ def corpus_tokens(docs: DataFrame, text_col: str = "text", delimiter: str = ".")
     return sentences.select(T.tokens("sentence").alias("tokens"))
 
 
-def corpus_token_strings(docs: DataFrame, text_col: str = "text", delimiter: str = ".") -> DataFrame:
-    """Every sentence's tokens as one single-spaced string, column ``tokens_text``."""
-    sentences = docs.select(F.explode(T.sentence_pieces(F.col(text_col), delimiter)).alias("sentence"))
-    return sentences.select(T.token_string("sentence").alias("tokens_text"))
+def corpus_token_strings(
+    docs: DataFrame, text_col: str = "text", delimiter: str = ".", keys: tuple = ()
+) -> DataFrame:
+    """Every sentence's tokens as one single-spaced string, column ``tokens_text``.
+
+    ``keys`` are columns of ``docs`` carried along (such as a language).
+    """
+    sentences = docs.select(*keys, F.explode(T.sentence_pieces(F.col(text_col), delimiter)).alias("sentence"))
+    return sentences.select(*keys, T.token_string("sentence").alias("tokens_text"))
 
 
 def corpus_occurrences(
-    docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = "."
+    docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = ".", keys: tuple = ()
 ) -> DataFrame:
-    """Every n-gram occurrence (orders min_n..max_n) of every sentence: column ``ngram``."""
-    strings = corpus_token_strings(docs.select(text_col), text_col, delimiter)
-    return strings.select(F.explode(T.ngram_strings_of_token_string("tokens_text", min_n, max_n)).alias("ngram"))
+    """Every n-gram occurrence (orders min_n..max_n) of every sentence: ``keys`` and ``ngram``."""
+    strings = corpus_token_strings(docs.select(*keys, text_col), text_col, delimiter, keys)
+    return strings.select(
+        *keys, F.explode(T.ngram_strings_of_token_string("tokens_text", min_n, max_n)).alias("ngram")
+    )
+
+
+def _count(occurrences: DataFrame, keys: tuple) -> DataFrame:
+    return occurrences.groupBy(*keys, "ngram").agg(F.count(F.lit(1)).alias("count"))
 
 
 def build_library(
@@ -78,35 +89,39 @@ def frequent_library(
     threshold: int = 20,
     text_col: str = "text",
     broadcast_rows: int = PRUNE_BROADCAST_ROWS,
+    keys: tuple = (),
 ) -> DataFrame:
     """The library rows with ``count >= threshold``, without counting hopeless n-grams.
 
     Every occurrence of an n-gram contains an occurrence of each of its
     bigrams, so an n-gram of three or more words can only reach the threshold
-    if its first and last bigrams do. Orders up to two are counted in full; the
-    frequent bigrams are saved as a checkpoint (in the shared checkpoint folder)
-    and, when their number is within
-    ``broadcast_rows``, broadcast to drop longer occurrences before the shuffle.
-    Beyond that bound every occurrence is counted, as in ``build_library``.
+    if its first and last bigrams do. Orders up to two are counted in full and
+    the frequent ones saved as a checkpoint (in the shared checkpoint folder).
+    When the frequent bigrams number at most ``broadcast_rows`` they are
+    broadcast, and longer occurrences with a rare first or last bigram are
+    dropped before their shuffle; beyond that bound every occurrence is counted,
+    as in ``build_library``. With ``keys`` (columns of ``docs``, such as a
+    language) everything is counted and pruned per key.
     """
+    keys = tuple(keys)
     ensure_checkpoint_dir(docs.sparkSession)
-    low_max = min(max_n, 2)
     low = M.filter_min_count(
-        G.count_ngrams(corpus_occurrences(docs, low_max, min_n, text_col)), threshold
+        _count(corpus_occurrences(docs, min(max_n, 2), min_n, text_col, keys=keys), keys), threshold
     ).checkpoint(eager=True)
     if max_n <= 2:
         return low
-    high = corpus_occurrences(docs, max_n, max(3, min_n), text_col)
-    bigrams = low.where(F.size(F.split("ngram", " ")) == 2).select("ngram")
+    high = corpus_occurrences(docs, max_n, max(3, min_n), text_col, keys=keys)
+    bigrams = low.where(F.size(F.split("ngram", " ")) == 2).select(*keys, "ngram")
     if bigrams.count() <= broadcast_rows:
-        keys = F.broadcast(bigrams)
-        first = F.regexp_extract("ngram", r"^[a-z]+ [a-z]+", 0)
-        last = F.regexp_extract("ngram", r"[a-z]+ [a-z]+$", 0)
-        high = (
-            high.join(keys.withColumnRenamed("ngram", "_first"), first == F.col("_first"), "left_semi")
-            .join(keys.withColumnRenamed("ngram", "_last"), last == F.col("_last"), "left_semi")
-        )
-    return low.unionByName(M.filter_min_count(G.count_ngrams(high), threshold))
+        frequent = F.broadcast(bigrams)
+        for name, pattern in (("_first", r"^[a-z]+ [a-z]+"), ("_last", r"[a-z]+ [a-z]+$")):
+            side = frequent.withColumnRenamed("ngram", name)
+            for key in keys:
+                side = side.withColumnRenamed(key, f"{name}_{key}")
+            cond = [F.regexp_extract(high["ngram"], pattern, 0) == side[name]]
+            cond += [high[key] == side[f"{name}_{key}"] for key in keys]
+            high = high.join(side, cond, "left_semi")
+    return low.unionByName(M.filter_min_count(_count(high, keys), threshold))
 
 
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:

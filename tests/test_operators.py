@@ -195,3 +195,35 @@ def test_library_lines_round_trip(spark):
     lines = LL.format_library_lines(lib).withColumnRenamed("line", "line")
     parsed = LL.parse_library_lines(lines)
     assert rows(parsed.where("status = 'ok'"), "ngram", "count") == [("a", 1), ("a b", 20)]
+
+
+# --- text files ----------------------------------------------------------------
+
+
+def test_library_files_keep_leading_spaces(spark):
+    import tempfile
+
+    from nextword.sources.files import read_library_lines, write_library
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/library"
+    lib = spark.createDataFrame([(" a", 1), ("a b", 20)], "ngram STRING, count LONG")
+    write_library(lib, out)
+    assert sorted(r["line"] for r in read_library_lines(spark, out).collect()) == [" a\t1", "a b\t20"]
+    with pytest.raises(Exception):
+        write_library(lib, out)
+
+
+def test_records_per_delimiter_and_per_line(spark):
+    import tempfile
+
+    from nextword.plans.corpus_jobs import export_contents
+    from nextword.sources.files import scan_records, write_delimited_contents, write_document_files
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = spark.createDataFrame([(1, "a b. c\nd.. e."), (2, "x\r\ny\rz\n"), (3, "no period")], "doc_id LONG, text STRING")
+    write_delimited_contents(export_contents(docs), f"{root}/sentences")
+    got = rows(scan_records(spark, f"{root}/sentences", delimiter="."), "doc_id", "record_no", "record")
+    assert got == [(1, 1, "a b"), (1, 2, " c\nd"), (1, 3, ""), (1, 4, " e"), (2, 1, "x\r\ny\rz\n"), (3, 1, "no period")]
+    write_document_files(docs, f"{root}/lines")
+    got = rows(scan_records(spark, f"{root}/lines"), "doc_id", "record_no", "record")
+    assert got == [(1, 1, "a b. c"), (1, 2, "d.. e."), (2, 1, "x"), (2, 2, "y"), (2, 3, "z"), (3, 1, "no period")]
