@@ -48,6 +48,14 @@ def corpus_library(spark: SparkSession, tables_dir: str, max_n: int = MAX_N) ->
     return P.build_library(load_current_corpus(spark, tables_dir), max_n=max_n)
 
 
+def corpus_frequent(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """The library rows of the current corpus with ``count >= threshold`` (orders 2..5).
+
+    Rare n-grams are pruned before counting (see ``pipeline.frequent_library``).
+    """
+    return P.frequent_library(load_current_corpus(spark, tables_dir), MAX_N, 2, threshold)
+
+
 def corpus_model(
     spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD, k: int = TOP_K
 ) -> DataFrame:

@@ -44,7 +44,8 @@ def holdout_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_threshold_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out hit rate and model size for every threshold and K of the grid."""
     train, test = _split(spark, tables_dir)
-    library = P.build_library(train, MAX_N)
+    # Only n-grams reaching the lowest threshold of the grid can enter a model.
+    library = P.frequent_library(train, MAX_N, 2, min(GRID_THRESHOLDS))
     return V.grid_search(library, _test_trials(test), GRID_THRESHOLDS, GRID_KS).select(
         "threshold", "k", "model_rows", "trials", "hits", "hit_rate", "best"
     )

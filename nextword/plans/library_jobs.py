@@ -12,6 +12,7 @@ from nextword.plans.common import (
     MAX_N,
     THRESHOLD,
     TOP_K,
+    corpus_frequent,
     corpus_library,
     load_current_corpus,
 )
@@ -45,7 +46,7 @@ def ngram_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Library rows seen at least 20 times in the whole current corpus."""
-    return M.filter_min_count(corpus_library(spark, tables_dir), THRESHOLD)
+    return corpus_frequent(spark, tables_dir, THRESHOLD)
 
 
 def phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

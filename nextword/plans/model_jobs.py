@@ -13,6 +13,7 @@ from nextword.plans.common import (
     MAX_N,
     THRESHOLD,
     TOP_K,
+    corpus_frequent,
     corpus_library,
     corpus_model,
     load_current_corpus,
@@ -60,7 +61,7 @@ def suggestions_min_probability(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_k_boundary_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases where a tie in counts crosses the top-five cut."""
-    candidates = M.split_phrase(M.filter_min_count(corpus_library(spark, tables_dir), THRESHOLD))
+    candidates = M.split_phrase(corpus_frequent(spark, tables_dir, THRESHOLD))
     return M.boundary_ties(candidates.select(*M.MODEL_COLUMNS), TOP_K)
 
 
