@@ -46,7 +46,7 @@ def ranked_model(model: DataFrame) -> DataFrame:
     return model.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def prefix_index(model: DataFrame, top: int = 10) -> DataFrame:
+def prefix_index(model: DataFrame, top: int | None = 10) -> DataFrame:
     """For every character prefix of every phrase, its ``top`` best completions.
 
     A completion is ``starting_phrase || ' ' || following_word`` with its count;
@@ -68,20 +68,36 @@ def prefix_index(model: DataFrame, top: int = 10) -> DataFrame:
         "count",
     )
     w = Window.partitionBy("prefix").orderBy(F.col("count").desc(), F.col("completion").asc())
-    return (
-        expanded.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("prefix", F.col("rank").cast("int").alias("rank"), "completion", "count")
-    )
+    ranked = expanded.withColumn("rank", F.row_number().over(w))
+    if top is not None:
+        ranked = ranked.where(F.col("rank") <= top)
+    return ranked.select("prefix", F.col("rank").cast("int").alias("rank"), "completion", "count")
 
 
-def complete_prefix(queries: DataFrame, index: DataFrame, prefix_col: str = "prefix") -> DataFrame:
-    """Every completion of the index under the query's prefix: query columns plus
-    ``rank``, ``completion`` and ``count``."""
+def lookup_prefix(queries: DataFrame, index: DataFrame, prefix_col: str = "prefix") -> DataFrame:
+    """Every completion of a prefix index under the query's prefix: query columns
+    plus ``rank``, ``completion`` and ``count``. One equi-join on the prefix."""
     i = index.withColumnRenamed("prefix", "_prefix")
     return queries.join(i, queries[prefix_col] == i["_prefix"]).drop("_prefix")
 
 
+def complete_prefix(
+    queries: DataFrame, model: DataFrame, limit: int | None = None, prefix_col: str = "prefix"
+) -> DataFrame:
+    """Model rows whose phrase starts with the query's prefix, as multi-word completions.
+
+    ``limit`` keeps the best ones per query (count descending, then
+    completion); the limit is applied per distinct prefix before the join.
+    """
+    return lookup_prefix(queries, prefix_index(model, limit), prefix_col)
+
+
+def predict_from_last_word(queries: DataFrame, model: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Model rows for the query's last word alone: query columns plus the model's."""
+    keyed = queries.withColumn("_last", T.last_words(F.col(tokens_col), 1))
+    return predict_next_word(keyed, model, "_last").drop("_last")
+
+
 def context_trials(queries: DataFrame, max_context: int = 4, tokens_col: str = "tokens") -> DataFrame:
     """One trial per token after the first: the word and the words before it.
 

@@ -45,8 +45,8 @@ def next_word_for_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_word_from_last_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-word suggestions for every typing event, from its last word alone."""
-    queries = typed_events(spark, tables_dir).withColumn("last", T.last_words(T.tokens("typed"), 1))
-    return S.predict_next_word(queries, corpus_model(spark, tables_dir), "last").select(
+    queries = typed_events(spark, tables_dir).withColumn("tokens", T.tokens("typed"))
+    return S.predict_from_last_word(queries, corpus_model(spark, tables_dir)).select(
         "event_id", "following_word", "count"
     )
 
@@ -67,8 +67,9 @@ def prefix_completion_index(spark: SparkSession, tables_dir: str, output_table:
 def prefix_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best multi-word completions for every typing event's prefix."""
     queries = S.query_keys(typed_events(spark, tables_dir), "typed", MAX_N)
-    index = S.prefix_index(corpus_model(spark, tables_dir), 10)
-    return S.complete_prefix(queries, index).select("event_id", "rank", "completion", "count")
+    return S.complete_prefix(queries, corpus_model(spark, tables_dir), 10).select(
+        "event_id", "rank", "completion", "count"
+    )
 
 
 def conversation_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,10 +166,9 @@ def test_lookups(spark):
     keyed = S.query_keys(queries, "query", max_n=3)
     nxt = rows(S.predict_next_word(keyed, model), "query_id", "following_word", "count")
     assert nxt == [(1, "big", 2), (1, "tea", 1), (3, "cats", 1), (3, "data", 1), (4, "love", 4)]
-    last = keyed.withColumn("last", T.last_words("tokens", 1))
-    by_last = rows(S.predict_next_word(last, model, "last"), "query_id", "following_word")
+    by_last = rows(S.predict_from_last_word(keyed, model), "query_id", "following_word")
     assert by_last == [(1, "big"), (1, "tea"), (2, "big"), (2, "tea"), (3, "cats"), (3, "data"), (4, "love")]
-    done = rows(S.complete_prefix(keyed, S.prefix_index(model, 10)), "query_id", "completion", "count")
+    done = rows(S.complete_prefix(keyed, model), "query_id", "completion", "count")
     assert done == sorted([
         (1, "i love big", 2), (1, "i love tea", 1), (4, "i love", 4), (4, "i love big", 2), (4, "i love tea", 1),
         (5, "love big", 2), (5, "love big cats", 1), (5, "love big data", 1), (5, "love tea", 1),
@@ -227,3 +226,22 @@ def test_records_per_delimiter_and_per_line(spark):
     write_document_files(docs, f"{root}/lines")
     got = rows(scan_records(spark, f"{root}/lines"), "doc_id", "record_no", "record")
     assert got == [(1, 1, "a b. c"), (1, 2, "d.. e."), (2, 1, "x"), (2, 2, "y"), (2, 3, "z"), (3, 1, "no period")]
+
+
+def test_text_column_records(spark):
+    docs = spark.createDataFrame([(1, "a b. c\nd.. e."), (2, "x\r\ny\rz\n"), (3, "")], "doc_id LONG, text STRING")
+    by_period = rows(X.split_delimited_records(docs), "doc_id", "record_no", "record")
+    assert by_period == [(1, 1, "a b"), (1, 2, " c\nd"), (1, 3, ""), (1, 4, " e"), (2, 1, "x\r\ny\rz\n")]
+    by_line = rows(X.split_records(docs), "doc_id", "record_no", "record")
+    assert by_line == [(1, 1, "a b. c"), (1, 2, "d.. e."), (2, 1, "x"), (2, 2, "y"), (2, 3, "z")]
+
+
+def test_plain_text_scans(spark):
+    import tempfile
+
+    from nextword.sources.files import scan_lines, scan_sentences
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/corpus"
+    spark.createDataFrame([("a b. c",), ("d.. e.",)], "value STRING").coalesce(1).write.text(out)
+    assert rows(scan_lines(spark, out), "sentence") == [("a b. c",), ("d.. e.",)]
+    assert rows(scan_sentences(spark, out), "sentence") == sorted([("a b",), (" c\nd",), ("",), (" e",), ("\n",)])
