@@ -121,6 +121,21 @@ def line_record_library(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.build_line_library(load_current_corpus(spark, tables_dir), MAX_N)
 
 
+
+def library_shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per imported library file: lines, how many parse, are skipped or have bad
+    counts, and the largest parsed count, to trace which tool writes bad shards."""
+    parsed = L.parse_library_lines(imported_lines(spark, tables_dir))
+    status = F.col("status")
+    return parsed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(status == "ok", 1).otherwise(0)).cast("long").alias("ok"),
+        F.sum(F.when(status == "skipped", 1).otherwise(0)).cast("long").alias("skipped"),
+        F.sum(F.when(status == "bad_count", 1).otherwise(0)).cast("long").alias("bad_count"),
+        F.max("count").alias("max_count"),
+    )
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 WORD_COUNTS_SQL = CORPUS_CTES + """
@@ -208,3 +223,12 @@ runs AS (
 )
 SELECT array_to_string(tokens[start:start + n - 1], ' ') AS ngram, count(*) AS count FROM runs GROUP BY 1
 """
+
+LIBRARY_SHARD_REPORT_SQL = _PARSED_LINES + """
+SELECT file, count(*) AS lines,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status = 'skipped') AS BIGINT) AS skipped,
+       CAST(count(*) FILTER (WHERE status = 'bad_count') AS BIGINT) AS bad_count,
+       max(count) AS max_count
+FROM parsed GROUP BY file
+"""
