@@ -51,6 +51,38 @@ def suggest_stream(events: DataFrame, ranked_model: DataFrame, max_n: int = 5) -
     return S.predict_next_word(keyed, ranked_model).select("event_id", "following_word", "count", "rank")
 
 
+def completion_stream(events: DataFrame, index: DataFrame, max_n: int = 5) -> DataFrame:
+    """Multi-word completions for each typing event of a stream, answered once per id.
+
+    A stream-static equi-join of the typed prefix with a precomputed prefix
+    index (at most its top rows per prefix).
+    """
+    typing = events.where(F.col("action").isin("keystroke", "accept") & F.col("typed").isNotNull())
+    once = (
+        typing.withColumn("_arrived", as_instant("received_at"))
+        .withWatermark("_arrived", REDELIVERY_WINDOW)
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+    keyed = once.select("event_id", T.joined_or_null(T.tokens("typed")).alias("prefix"))
+    return S.lookup_prefix(keyed, index).select("event_id", "rank", "completion", "count")
+
+
+def start_completions(
+    spark: SparkSession, source: str, schema: StructType, index: DataFrame, sink: str, checkpoint: str,
+    available_now: bool = True,
+):
+    """Answer the typing events under ``source`` with completions into a Parquet sink."""
+    writer = (
+        completion_stream(read_stream(spark, source, schema), index)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(sink)
+
+
 def start_suggestions(
     spark: SparkSession, source: str, schema: StructType, ranked_model: DataFrame, sink: str, checkpoint: str,
     available_now: bool = True,
