@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions import text as T
 from nextword.operators import evaluate as V
+from nextword.operators import model as M
 from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, MAX_N, THRESHOLD, TOP_K, corpus_ctes, corpus_model, load_current_corpus
@@ -87,6 +88,54 @@ def beam_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.beam_paths(scored, depth=3, keep=3, max_context=MAX_N - 1)
 
 
+
+def _lang_tag() -> F.Column:
+    lang = F.lower(T.strip_control(F.col("lang")))
+    return F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
+
+
+def model_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language of the held-out documents: next-word hits of the single corpus
+    model and of that language's own model, to decide between one model and
+    per-language models.
+
+    Both models are built from the training documents (threshold 20, top 5);
+    trials are those of ``holdout_model_accuracy``.
+    """
+    corpus = load_current_corpus(spark, tables_dir).select("doc_id", _lang_tag().alias("lang"), "text")
+    is_test = F.col("doc_id") % HOLDOUT_MODULUS == 0
+    train, test = corpus.where(~is_test), corpus.where(is_test)
+    single = P.build_suggestions(train.select("text"), MAX_N, THRESHOLD, TOP_K)
+    per_lang = M.top_k_continuations(
+        M.split_phrase(P.frequent_library(train, MAX_N, 2, THRESHOLD, keys=("lang",))), TOP_K,
+        by=("lang", "starting_phrase"),
+    ).select(F.col("lang").alias("_lang"), *M.MODEL_COLUMNS)
+
+    sentences = test.select("lang", F.explode(T.sentence_pieces("text")).alias("sentence"))
+    trials = S.context_trials(sentences.select("lang", T.tokens("sentence").alias("tokens")), MAX_N - 1)
+    trials = S.mark_hits(trials, single).withColumnRenamed("hit", "single_hit")
+    own = per_lang.select(
+        "_lang", F.col("starting_phrase").alias("_phrase"), F.col("following_word").alias("_word"),
+        F.lit(True).alias("own_hit"),
+    )
+    scored = trials.join(
+        own,
+        (trials["lang"] == own["_lang"]) & (trials["context"] == own["_phrase"]) & (trials["word"] == own["_word"]),
+        "left",
+    )
+    per = scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.sum(F.when(F.col("single_hit"), 1).otherwise(0)).cast("long").alias("single_hits"),
+        F.sum(F.when(F.col("own_hit"), 1).otherwise(0)).cast("long").alias("own_hits"),
+    )
+    return per.select(
+        "lang", "trials", "single_hits",
+        (F.col("single_hits") / F.col("trials")).cast("double").alias("single_accuracy"),
+        "own_hits",
+        (F.col("own_hits") / F.col("trials")).cast("double").alias("own_accuracy"),
+    )
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 _TRAIN_CTES = corpus_ctes("SELECT doc_id, text FROM (" + CURRENT_CORPUS_SQL + ") c WHERE doc_id % 10 <> 0")
@@ -246,3 +295,48 @@ FROM g
 ORDER BY f1 DESC, cutoff
 LIMIT 1
 """
+
+MODEL_COVERAGE_BY_LANGUAGE_SQL = corpus_ctes(
+    """
+    SELECT doc_id, text,
+           CASE WHEN lang IS NULL OR lower(regexp_replace(lang, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = ''
+                THEN 'unknown'
+                ELSE lower(regexp_replace(lang, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) END AS lang
+    FROM (""" + CURRENT_CORPUS_SQL + """) c WHERE doc_id % 10 <> 0
+    """,
+    "lang",
+) + """,
+lang_library AS (SELECT lang, ngram, count(*) AS count FROM occurrences GROUP BY lang, ngram),
+lang_model AS (
+    SELECT lang, starting_phrase, following_word FROM (
+        SELECT lang, regexp_replace(ngram, ' [^ ]*$', '') AS starting_phrase,
+               regexp_extract(ngram, '[^ ]*$') AS following_word,
+               row_number() OVER (PARTITION BY lang, regexp_replace(ngram, ' [^ ]*$', '')
+                                  ORDER BY count DESC, regexp_extract(ngram, '[^ ]*$')) AS r
+        FROM lang_library WHERE count >= 20
+    ) x WHERE r <= 5
+),
+test_tokens AS (
+    SELECT CASE WHEN lang IS NULL OR lower(regexp_replace(lang, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = ''
+                THEN 'unknown'
+                ELSE lower(regexp_replace(lang, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) END AS lang,
+           regexp_extract_all(lower(unnest(string_split(text, '.'))), '[a-z]+') AS tokens
+    FROM (""" + CURRENT_CORPUS_SQL + """) c WHERE doc_id % 10 = 0
+),
+trials AS (
+    SELECT lang, array_to_string(tokens[greatest(i - 4, 1):i - 1], ' ') AS context, tokens[i] AS word
+    FROM (SELECT lang, tokens, unnest(generate_series(2, len(tokens))) AS i FROM test_tokens WHERE len(tokens) >= 2) p
+),
+scored AS (
+    SELECT t.lang, m.following_word IS NOT NULL AS single_hit, l.following_word IS NOT NULL AS own_hit
+    FROM trials t
+    LEFT JOIN model m ON m.starting_phrase = t.context AND m.following_word = t.word
+    LEFT JOIN lang_model l ON l.lang = t.lang AND l.starting_phrase = t.context AND l.following_word = t.word
+)
+SELECT lang, count(*) AS trials,
+       CAST(count(*) FILTER (WHERE single_hit) AS BIGINT) AS single_hits,
+       CAST(count(*) FILTER (WHERE single_hit) AS DOUBLE) / count(*) AS single_accuracy,
+       CAST(count(*) FILTER (WHERE own_hit) AS BIGINT) AS own_hits,
+       CAST(count(*) FILTER (WHERE own_hit) AS DOUBLE) / count(*) AS own_accuracy
+FROM scored GROUP BY lang
+"""
