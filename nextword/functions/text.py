@@ -93,7 +93,7 @@ def pieces_keeping_leading_empty(normalized: Column | str) -> Column:
 
     A sentence that began with a non-letter keeps an empty first piece, which makes
     its first n-grams start with a space; this matches libraries written by the
-    original line-record tokenizer.
+    legacy line-record tokenizer.
     """
     return F.split(F.rtrim(_col(normalized)), " +", -1)
 

@@ -57,7 +57,7 @@ def validation_report(crawl: DataFrame, sources: DataFrame, max_n: int = 5) -> D
         F.lit(0).cast("long"),
         lambda acc, x: acc + x,
     )
-    judged = (
+    classified = (
         latest.join(known, "source_id", "left")
         .withColumn("_occ", F.coalesce(occurrences, F.lit(0).cast("long")))
         .withColumn(
@@ -71,8 +71,8 @@ def validation_report(crawl: DataFrame, sources: DataFrame, max_n: int = 5) -> D
     )
     # Documents of unregistered sources still feed the model, so their n-grams count.
     contributes = F.col("status").isin("ok", "unknown_source")
-    judged = judged.withColumn("n_ngrams", F.when(contributes, F.col("_occ")).otherwise(F.lit(0)).cast("long"))
-    return rows.join(judged.select("doc_id", "status", "n_ngrams"), "doc_id").select(
+    classified = classified.withColumn("n_ngrams", F.when(contributes, F.col("_occ")).otherwise(F.lit(0)).cast("long"))
+    return rows.join(classified.select("doc_id", "status", "n_ngrams"), "doc_id").select(
         "doc_id", F.col("latest_version").cast("int"), "n_rows", "status", "n_ngrams"
     )
 

@@ -117,7 +117,7 @@ def merge_library_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_record_library(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The library as the original line-record job wrote it, quirks included."""
+    """The library in the legacy line-record format, for comparison with legacy outputs."""
     return P.build_line_library(load_current_corpus(spark, tables_dir), MAX_N)
 
 

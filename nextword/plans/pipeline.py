@@ -125,7 +125,7 @@ def frequent_library(
 
 
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
-    """The library the original line-record job wrote.
+    """The library in the legacy line-record format.
 
     Records are lines rather than sentences, and a line beginning with a
     non-letter keeps an empty first token, so some n-grams start with a space.
