@@ -146,19 +146,24 @@ def start_sessions(spark: SparkSession, source: str, schema: StructType, sink: s
 
 
 def sessionize(events: DataFrame) -> DataFrame:
-    """Batch sessions of distinct events: a gap over 30 minutes starts a new one."""
-    w = Window.partitionBy("session_id").orderBy("event_time", "event_id")
-    gap = F.expr("timestampdiff(MICROSECOND, _prev, event_time)")
-    marked = events.withColumn("_prev", F.lag("event_time").over(w)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (gap >= F.lit(SESSION_GAP_MICROS)), 1).otherwise(0)
-    )
-    numbered = marked.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("session_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.timestamp_add("MINUTE", F.lit(30), F.max("event_time")).alias("session_end"),
+    """Batch sessions of distinct events: a gap over 30 minutes starts a new one.
+
+    The same session window as the stream, run as a batch aggregation over the
+    events a finite replay left open (at most the watermark delay of events).
+    """
+    gap = f"{SESSION_GAP_MICROS} microseconds"
+    timed = events.select("session_id", "action", as_instant("event_time").alias("ts"))
+    sessions = timed.groupBy("session_id", F.session_window("ts", gap).alias("w")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum(F.when(F.col("action") == "submit", 1).otherwise(0)).cast("long").alias("submits"),
-    ).drop("_session")
+    )
+    return sessions.select(
+        "session_id",
+        as_wall_time(F.col("w.start")).alias("session_start"),
+        as_wall_time(F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        "n_events",
+        "submits",
+    )
 
 
 def finish_sessions(spark: SparkSession, emitted: DataFrame, events: DataFrame) -> DataFrame:
