@@ -245,3 +245,21 @@ def test_plain_text_scans(spark):
     spark.createDataFrame([("a b. c",), ("d.. e.",)], "value STRING").coalesce(1).write.text(out)
     assert rows(scan_lines(spark, out), "sentence") == [("a b. c",), ("d.. e.",)]
     assert rows(scan_sentences(spark, out), "sentence") == sorted([("a b",), (" c\nd",), ("",), (" e",), ("\n",)])
+
+
+def test_launcher_arguments(spark):
+    import tempfile
+
+    from nextword.plans import launch
+    from nextword.sources.files import read_library
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up corpus files, one record per period.
+    spark.createDataFrame([(t,) for _, t in CORPUS], "value STRING").coalesce(1).write.text(f"{root}/corpus")
+    db = f"launcher_{abs(hash(root)) % 10**8}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/warehouse'")
+    launch.main([f"{root}/corpus", f"{root}/library", "3", "2", "1", "--table", f"{db}.language_model"])
+    library = rows(read_library(spark, f"{root}/library"), "ngram", "count")
+    assert ("i love", 4) in library and ("love big", 2) in library
+    model = rows(spark.table(f"{db}.language_model"), *M.MODEL_COLUMNS)
+    assert model == sorted([("i", "love", 4), ("love", "big", 2), ("i love", "big", 2)])
