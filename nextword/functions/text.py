@@ -26,6 +26,13 @@ NGRAM_STRUCT = StructType(
         StructField("ngram", StringType(), False),
     ]
 )
+NGRAM_ROW = StructType(
+    [
+        StructField("start", IntegerType()),
+        StructField("n", IntegerType()),
+        StructField("ngram", StringType()),
+    ]
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -88,6 +95,28 @@ def ngram_strings_of_token_string(token_str: Column | str, min_n: int = 2, max_n
     return F.concat(*per_order) if len(per_order) > 1 else per_order[0]
 
 
+def ngram_structs_of_token_string(token_str: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
+    """Array of ``struct(start, n, ngram)`` of a single-spaced token string.
+
+    The k-th match of the order-n pattern starts at the k-th word, so the match
+    index is the start position; no higher-order function is needed.
+    """
+    s = _col(token_str)
+    empty = F.array().cast(ArrayType(NGRAM_ROW))
+    if max_n < min_n:
+        return empty
+    per_order = []
+    for n in range(min_n, max_n + 1):
+        found = F.regexp_extract_all(s, F.lit(r"(?<![a-z])(?=([a-z]+(?: [a-z]+){%d}))" % (n - 1)), 1)
+        zipped = F.arrays_zip(
+            F.sequence(F.lit(1), F.size(found)).alias("start"),
+            F.array_repeat(F.lit(n), F.size(found)).alias("n"),
+            found.alias("ngram"),
+        ).cast(ArrayType(NGRAM_ROW))
+        per_order.append(F.when(F.size(found) > 0, zipped).otherwise(empty))
+    return F.concat(*per_order) if len(per_order) > 1 else per_order[0]
+
+
 def pieces_keeping_leading_empty(normalized: Column | str) -> Column:
     """Split a normalized sentence at runs of spaces, dropping trailing empty pieces.
 

@@ -102,6 +102,6 @@ def bottom_k_fanout(candidates: DataFrame, k: int = 16384) -> DataFrame:
 def sampled_counts(sentences: DataFrame, fraction: float, seed: int, max_n: int = 5) -> DataFrame:
     """N-gram counts from a Bernoulli sample of sentences, scaled by 1 / fraction."""
     sample = sentences.sample(withReplacement=False, fraction=fraction, seed=seed)
-    tokens = sample.select(T.tokens("sentence").alias("tokens"))
-    occ = tokens.select(F.explode(T.ngram_strings("tokens", 2, max_n)).alias("ngram"))
+    strings = sample.select(T.token_string("sentence").alias("tokens_text"))
+    occ = strings.select(F.explode(T.ngram_strings_of_token_string("tokens_text", 2, max_n)).alias("ngram"))
     return occ.groupBy("ngram").agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("estimated_count"))

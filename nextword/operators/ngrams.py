@@ -22,7 +22,8 @@ def explode_ngrams(tokenized: DataFrame, max_n: int = 5, min_n: int = 2, col: st
     repeats included; ``start`` is the 1-based position of its first token.
     """
     others = [c for c in tokenized.columns if c != col]
-    return tokenized.select(*others, F.inline(T.ngram_array(F.col(col), min_n, max_n)))
+    joined = F.array_join(F.col(col), " ")
+    return tokenized.select(*others, F.inline(T.ngram_structs_of_token_string(joined, min_n, max_n)))
 
 
 def ngram_occurrences(tokenized: DataFrame, max_n: int = 5, min_n: int = 2, col: str = "tokens") -> DataFrame:
