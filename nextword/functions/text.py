@@ -19,13 +19,6 @@ TOKEN_PATTERN = "[a-z]+"
 # Characters above U+FFFF occupy two UTF-16 units and count as two characters.
 SUPPLEMENTARY_PATTERN = r"[\x{10000}-\x{10FFFF}]"
 
-NGRAM_STRUCT = StructType(
-    [
-        StructField("start", IntegerType(), False),
-        StructField("n", IntegerType(), False),
-        StructField("ngram", StringType(), False),
-    ]
-)
 NGRAM_ROW = StructType(
     [
         StructField("start", IntegerType()),
@@ -127,30 +120,6 @@ def pieces_keeping_leading_empty(normalized: Column | str) -> Column:
     return F.split(F.rtrim(_col(normalized)), " +", -1)
 
 
-def ngram_array(tok: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
-    """Array of ``struct(start, n, ngram)`` for every run of min_n..max_n tokens.
-
-    ``start`` is 1-based. Sentences shorter than ``min_n`` give an empty array.
-    """
-    t = _col(tok)
-    size = F.size(t)
-    empty = F.array().cast(ArrayType(NGRAM_STRUCT))
-    if max_n < min_n:
-        return empty
-    per_order = F.transform(
-        F.sequence(F.lit(min_n), F.least(F.lit(max_n), size)),
-        lambda n: F.transform(
-            F.sequence(F.lit(1), size - n + 1),
-            lambda s: F.struct(
-                s.cast("int").alias("start"),
-                n.cast("int").alias("n"),
-                F.array_join(F.slice(t, s, n), " ").alias("ngram"),
-            ),
-        ),
-    )
-    return F.when(size >= min_n, F.flatten(per_order)).otherwise(empty)
-
-
 def ngram_strings(tok: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
     """Array of the n-gram strings of every run of min_n..max_n tokens."""
     t = _col(tok)
