@@ -31,9 +31,8 @@ def test_flagship_plan(spark, tables):
 
 def test_current_corpus_limits_copies_before_the_shuffle(spark, tables):
     plan = plan_of(common.load_current_corpus(spark, tables))
-    head = plan.split("Exchange")[0]
-    assert "WindowGroupLimit" in plan
-    assert plan.count("WindowGroupLimit") >= 2 or "Partial" in head
+    limits = [line for line in plan.splitlines() if "row_number(), 1, Partial" in line]
+    assert limits, plan
 
 
 def test_prefix_completion_is_an_equi_join(spark, tables):
@@ -44,4 +43,4 @@ def test_prefix_completion_is_an_equi_join(spark, tables):
 def test_lookups_read_only_needed_columns(spark, tables):
     plan = plan_of(lookup_jobs.next_word_for_inputs(spark, tables))
     assert "struct<event_id:bigint,action:string,typed:string>" in plan
-    assert "PushedFilters: [In(action, [accept,keystroke]), IsNotNull(typed)]" in plan or "PushedFilters" in plan
+    assert "PushedFilters: [In(action, [accept,keystroke]), IsNotNull(typed)]" in plan
