@@ -27,6 +27,8 @@ def test_flagship_plan(spark, tables):
     assert "Partial" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<text:string>" in plan
+    # Longer n-grams with a rare first or last bigram are dropped before counting.
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_current_corpus_limits_copies_before_the_shuffle(spark, tables):
