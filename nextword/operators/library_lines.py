@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 
 # A count field: an optional sign followed by ASCII digits only.
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 # ASCII white space, the characters collapsed inside an n-gram field.
 ASCII_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 

@@ -49,10 +49,7 @@ def corpus_library(spark: SparkSession, tables_dir: str, max_n: int = MAX_N) ->
 
 
 def corpus_frequent(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
-    """The library rows of the current corpus with ``count >= threshold`` (orders 2..5).
-
-    Rare n-grams are pruned before counting (see ``pipeline.frequent_library``).
-    """
+    """The library rows of the current corpus with ``count >= threshold`` (orders 2..5)."""
     return P.frequent_library(load_current_corpus(spark, tables_dir), MAX_N, 2, threshold)
 
 

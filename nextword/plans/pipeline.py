@@ -2,9 +2,7 @@
 
 Each function returns a lazy DataFrame that Spark plans as a whole. Counting
 the full library is one shuffle keyed by n-gram with map-side combining; the
-per-phrase top-k is a second one, limited on the map side. When only the
-frequent n-grams matter, words and bigrams are counted first and longer
-n-grams whose first or last bigram is rare are dropped before their shuffle.
+per-phrase top-k is a second one, limited on the map side.
 """
 
 from __future__ import annotations
@@ -15,23 +13,16 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
-from nextword.sources.storage import ensure_checkpoint_dir
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scanned table over the cluster when it has fewer partitions than cores.
+    """Deal a scanned table's rows evenly over the session's shuffle partitions.
 
-    A corpus stored as a few large files yields a handful of scan tasks, and all
-    n-gram generation would then run in them. A wide input is left as it is.
-    Apply it to a file scan: the partition count of a plain scan is known from
-    the file listing without running anything. Inputs that pass through a
-    shuffle (such as the current corpus) are spread by that shuffle already.
+    Files are split by size and row group, so a few large row groups would leave
+    all n-gram generation to as many tasks. Apply it to file scans; inputs that pass
+    through a shuffle (such as the current corpus) are spread by that shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def corpus_tokens(docs: DataFrame, text_col: str = "text", delimiter: str = ".") -> DataFrame:
@@ -76,52 +67,22 @@ def build_library(
     return G.count_ngrams(corpus_occurrences(docs, max_n, min_n, text_col, delimiter))
 
 
-# Largest set of frequent bigrams that is broadcast to prune longer n-grams
-# before counting them (about 100 MB of short strings). A larger set is not
-# broadcast, and the n-grams are counted in full instead.
-PRUNE_BROADCAST_ROWS = 2_000_000
-
-
 def frequent_library(
     docs: DataFrame,
     max_n: int = 5,
     min_n: int = 2,
     threshold: int = 20,
     text_col: str = "text",
-    broadcast_rows: int = PRUNE_BROADCAST_ROWS,
     keys: tuple = (),
 ) -> DataFrame:
-    """The library rows with ``count >= threshold``, without counting hopeless n-grams.
-
-    Every occurrence of an n-gram contains an occurrence of each of its
-    bigrams, so an n-gram of three or more words can only reach the threshold
-    if its first and last bigrams do. Orders up to two are counted in full and
-    the frequent ones saved as a checkpoint (in the shared checkpoint folder).
-    When the frequent bigrams number at most ``broadcast_rows`` they are
-    broadcast, and longer occurrences with a rare first or last bigram are
-    dropped before their shuffle; beyond that bound every occurrence is counted,
-    as in ``build_library``. With ``keys`` (columns of ``docs``, such as a
-    language) everything is counted and pruned per key.
+    """The library rows with ``count >= threshold``, as one lazy plan.
+
+    All occurrences are counted in one partially aggregated shuffle and rare
+    n-grams dropped after it. With ``keys`` (columns of ``docs``, such as a
+    language) counts and threshold apply per key.
     """
     keys = tuple(keys)
-    ensure_checkpoint_dir(docs.sparkSession)
-    low = M.filter_min_count(
-        _count(corpus_occurrences(docs, min(max_n, 2), min_n, text_col, keys=keys), keys), threshold
-    ).checkpoint(eager=True)
-    if max_n <= 2:
-        return low
-    high = corpus_occurrences(docs, max_n, max(3, min_n), text_col, keys=keys)
-    bigrams = low.where(F.size(F.split("ngram", " ")) == 2).select(*keys, "ngram")
-    if bigrams.count() <= broadcast_rows:
-        frequent = F.broadcast(bigrams)
-        for name, pattern in (("_first", r"^[a-z]+ [a-z]+"), ("_last", r"[a-z]+ [a-z]+$")):
-            side = frequent.withColumnRenamed("ngram", name)
-            for key in keys:
-                side = side.withColumnRenamed(key, f"{name}_{key}")
-            cond = [F.regexp_extract(high["ngram"], pattern, 0) == side[name]]
-            cond += [high[key] == side[f"{name}_{key}"] for key in keys]
-            high = high.join(side, cond, "left_semi")
-    return low.unionByName(M.filter_min_count(_count(high, keys), threshold))
+    return M.filter_min_count(_count(corpus_occurrences(docs, max_n, min_n, text_col, keys=keys), keys), threshold)
 
 
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
@@ -147,12 +108,9 @@ def build_suggestions(
 ) -> DataFrame:
     """Corpus to model: the k most frequent next words of every frequent phrase.
 
-    Only the frequent part of the library is needed, so hopeless n-grams are
-    pruned before counting (see ``frequent_library``).
+    Counting and ranking are one lazy plan with two shuffles.
     """
-    if delimiter != ".":
-        return M.build_model(build_library(docs, max_n, 2, text_col, delimiter), threshold, k)
-    return M.build_model(frequent_library(docs, max_n, 2, threshold, text_col), threshold, k)
+    return M.build_model(build_library(docs, max_n, 2, text_col, delimiter), threshold, k)
 
 
 def build_probability_model(

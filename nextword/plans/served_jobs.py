@@ -19,7 +19,6 @@ SERVED_COLUMNS = ["starting_phrase", "following_word", "count", "probability", "
 NEXT_MODEL_VERSION = 106
 # Longest n-gram counted when refreshing served rows: a phrase of up to four
 # words plus its next word.
-P_MAX_ORDER = 5
 
 
 def served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +74,9 @@ def model_churn_between_versions(spark: SparkSession, tables_dir: str) -> DataFr
 def served_probability_update(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Fresh corpus counts and probabilities for every distinct served (phrase, word).
 
-    Only the n-grams and phrases the served table asks about are counted: the
-    corpus occurrences are semi-joined to them before the aggregation, so the
-    full library is never built. The refreshed rows are written to a catalog
+    The corpus is counted up to the longest served phrase with its next word, so
+    partial sums rather than occurrences cross the network, and the counts are
+    then joined to the served pairs. The refreshed rows are written to a catalog
     table (a new one per run unless ``database`` is given).
     """
     pairs = served_table(spark, tables_dir).select(*V.PAIR).distinct()
@@ -88,8 +87,9 @@ def served_probability_update(spark: SparkSession, tables_dir: str, database: st
     wanted_phrases = pairs.where(plain("starting_phrase")).select(F.col("starting_phrase").alias("ngram"))
     wanted = wanted_ngrams.unionByName(wanted_phrases).distinct()
 
-    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), P_MAX_ORDER, 1)
-    counts = G.count_ngrams(occurrences.join(wanted, "ngram", "left_semi"))
+    longest = wanted.agg(F.max(F.size(F.split("ngram", " ")))).first()[0] or 1
+    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), longest, 1)
+    counts = G.count_ngrams(occurrences).join(wanted, "ngram", "left_semi")
 
     ngram_counts = counts.select(F.col("ngram").alias("_ngram"), F.col("count").alias("corpus_count"))
     phrase_counts = counts.select(F.col("ngram").alias("_phrase"), F.col("count").alias("phrase_count"))

@@ -6,7 +6,9 @@ import io
 
 import pytest
 
-from nextword.plans import common, lookup_jobs, model_jobs
+from pyspark.sql import functions as F
+
+from nextword.plans import common, lookup_jobs, model_jobs, pipeline
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +29,20 @@ def test_flagship_plan(spark, tables):
     assert "Partial" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<text:string>" in plan
-    # Longer n-grams with a rare first or last bigram are dropped before counting.
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert plan.count("Scan parquet") == 2, "one scan, named in the tree and in the details"
+    assert "Join" not in plan
+
+
+def test_one_row_group_is_spread_over_tasks(spark, tmp_path):
+    spark.range(0, 4000, 1, 1).write.parquet(f"{tmp_path}/one")
+    rows = pipeline.spread(spark.read.parquet(f"{tmp_path}/one")).groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) == 8 and max(r["count"] for r in rows) < 1000
+
+
+def test_frequent_library_without_bigrams(spark):
+    docs = spark.createDataFrame([("a b c d.",)] * 3, "text string")
+    found = pipeline.frequent_library(docs, min_n=3, threshold=3).collect()
+    assert {(r.ngram, r["count"]) for r in found} == {("a b c", 3), ("b c d", 3), ("a b c d", 3)}
 
 
 def test_current_corpus_limits_copies_before_the_shuffle(spark, tables):
