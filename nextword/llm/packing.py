@@ -14,10 +14,12 @@ Breeding stops as soon as a block uses no more sequences than its tokens need.
 from __future__ import annotations
 
 import os
+import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import partial
 from random import Random
+from types import ModuleType
 from zlib import crc32
 
 import numpy as np
@@ -44,7 +46,7 @@ class WordTokens:
     identifiers of up to ``limit`` distinct words.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
@@ -83,8 +85,18 @@ class WordTokens:
         return np.append(self.pool[picked], np.uint32(END)).astype("<u4")
 
 
+def _word_tokens(path: str) -> WordTokens:
+    """The worker process's tokenizer for ``path``: words learned in one task serve the next ones.
+
+    Functions sent with a job get new globals in every task; a module lasts as long
+    as the process.
+    """
+    kept = vars(sys.modules.setdefault("nextword_word_tokens", ModuleType("nextword_word_tokens")))
+    return kept.get(path) or kept.setdefault(path, WordTokens(path))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    tokens = WordTokens(path)
+    tokens = _word_tokens(path)
     for batch in batches:
         rows = []
         for at, text in enumerate(batch.column(1)):
