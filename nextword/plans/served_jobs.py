@@ -17,8 +17,6 @@ from nextword.sources.tables import read_table
 SERVED_COLUMNS = ["starting_phrase", "following_word", "count", "probability", "model_version", "loaded_at"]
 # The load number given to rows of a freshly built model when merged into the served table.
 NEXT_MODEL_VERSION = 106
-# Longest n-gram counted when refreshing served rows: a phrase of up to four
-# words plus its next word.
 
 
 def served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
