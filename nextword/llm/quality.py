@@ -21,7 +21,7 @@ from nextword.llm.shared import text_or_empty, words_of
 from nextword.sources.tables import read_table
 
 BUCKETS = 16_384
-# Labelled good documents score above -0.10, nineteen in twenty labelled bad ones below -0.15.
+# Good documents score around 0; text full of unknown words or sequences falls below this.
 MIN_SCORE = -0.12
 # The trusted multinomial is fitted on at most this many labelled documents, the first by hash of their identifier.
 TRUSTED_ROWS = 20_000
