@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import sys
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, islice
 from random import Random
 from types import ModuleType
 from zlib import crc32
@@ -42,47 +44,65 @@ OPENED_BLOCKS = 64
 class WordTokens:
     """Token identifiers of texts, tokenising each distinct word once.
 
-    For tokenizers that drop white space and never join words across it. Holds the
-    identifiers of up to ``limit`` distinct words.
+    For tokenizers that lower-case texts, drop white space and keep runs of letters
+    together. Holds the identifiers of about ``limit`` distinct words.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 2_000_000):
         from tokenizers import Tokenizer
 
+        # Spark runs a worker per core: threads of the tokenizer would only compete with each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.model = self.tokenizer.model
+        self.marks = {mark.encode(): self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,;:!?"}
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.starts, self.sizes, self.pool, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
-
-    def learn(self, words: list[bytes]) -> None:
-        """Tokenise words seen for the first time."""
-        for word, found in zip(words, self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False), strict=True):
-            ids, number = found.ids, len(self.numbers)
-            if number == len(self.starts):
-                self.starts, self.sizes = np.resize(self.starts, 2 * number), np.resize(self.sizes, 2 * number)
-            while self.used + len(ids) > len(self.pool):
-                self.pool = np.resize(self.pool, 2 * len(self.pool))
-            self.starts[number], self.sizes[number] = self.used, len(ids)
-            self.pool[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.numbers[word] = number
+        # Looking a new word up gives it the next free number.
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ends, self.pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.known, self.used = 0, 0
+
+    def tokenise(self, word: bytes) -> list[int]:
+        """The identifiers of a word; ASCII letters need no normalising and go straight to the model.
+
+        So do those in front of a mark, which is always a token of its own.
+        """
+        letters, mark = (word[:-1], word[-1:]) if word[-1:] in self.marks else (word, b"")
+        if letters.isalpha():
+            return [token.id for token in self.model.tokenize(letters.lower().decode())] + self.marks.get(mark, [])
+        return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+
+    def learn(self) -> None:
+        """Tokenise the words numbered since the last call."""
+        new = list(islice(reversed(self.numbers), len(self.numbers) - self.known))[::-1]
+        found = list(map(self.tokenise, new))
+        ends = self.used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        if len(self.numbers) >= len(self.ends):
+            self.ends = np.resize(self.ends, 2 * len(self.numbers) + 1)
+        if ends[-1] > len(self.pool):
+            self.pool = np.resize(self.pool, 2 * ends[-1])
+        self.ends[self.known + 1 : len(self.numbers) + 1] = ends
+        self.pool[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - self.used)
+        self.known, self.used = len(self.numbers), int(ends[-1])
 
     def encode(self, text: str) -> np.ndarray:
         """The identifiers of the text followed by the end mark."""
         words = text.encode("utf-8", "replace").split()
-        if len(self.numbers) > self.limit:
+        if self.known > self.limit:
             self.forget()
-        new = list(dict.fromkeys(w for w in words if w not in self.numbers))
-        if new:
-            self.learn(new)
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(words) else 0
-        picked = np.arange(total) + np.repeat(self.starts[at] - ends + sizes, sizes)
-        return np.append(self.pool[picked], np.uint32(END)).astype("<u4")
+        if len(self.numbers) > self.known:
+            self.learn()
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        placed = np.cumsum(sizes)
+        total = int(placed[-1]) if len(words) else 0
+        ids = np.full(total + 1, END, "<u4")
+        ids[:total] = self.pool[np.arange(total) + np.repeat(starts - placed + sizes, sizes)]
+        return ids
 
 
 def _word_tokens(path: str) -> WordTokens:
