@@ -8,8 +8,10 @@
    skipped, and texts with fewer than ``matches`` shared postings drop out.
 3. Texts under a common posting fall into one cell. Within a cell, agreeing
    coordinates are counted for all texts at once and links are confirmed on the
-   full shingle sets. Large cells are cut into parts, each pair of parts a task of
-   its own, and a task returns at most one link per text, never all pairs.
+   full shingle sets. Large cells are cut into parts, and some texts visit every part.
+   What this has joined needs no more comparing: only the texts outside the cell's
+   largest group then meet all others. Tasks return links between groups, never all
+   pairs.
 4. Links are followed to the smallest identifier reachable.
 
 With 32 coordinates and 14 matches, two texts of similarity 0.75 are missed with
@@ -25,7 +27,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.llm.components import components
@@ -36,6 +38,8 @@ from nextword.sources.tables import read_table
 # A task compares at most about twice this many texts, and twice this many shingles.
 PART_TEXTS = 256
 PART_SHINGLES = 2_000_000
+# One in so many texts of an average part visits all other parts of its cell.
+VISITOR_SHARE = 32
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, coordinates: int) -> Iterator[pa.RecordBatch]:
@@ -60,8 +64,8 @@ def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             part = batch.slice(at, 64)
             sets = [shingle_set(text.as_py(), hashes, words).view(np.int64) for text in part.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("doc_id", "cell", "parts")), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "cell", "parts", "shingles"],
+                [*(part.column(c) for c in ("label", "cell", "tasks")), pa.array(sets, pa.list_(pa.int64()))],
+                ["label", "cell", "tasks", "shingles"],
             )
 
 
@@ -83,17 +87,55 @@ def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
 
 
 def _links(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Each text of a task with the smallest one it is linked to, directly or through others."""
-    sets, ids = list(texts["shingles"]), texts["doc_id"].to_numpy()
+    """Each label in a task with the smallest one that its texts are linked to, directly or through others."""
+    sets, labels = list(texts["shingles"]), texts["label"].to_numpy()
     sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(linked, True)
-    label, before = ids.copy(), None
-    while before is None or (label != before).any():
-        before = label
-        label = np.where(linked, label[None, :], ids.max()).min(axis=1)
-    moved = label != ids
-    return pd.DataFrame({"a": ids[moved], "b": label[moved]})
+    low, before = labels.copy(), None
+    while before is None or (low != before).any():
+        before = low
+        low = np.where(linked, low[None, :], labels.max()).min(axis=1)
+    moved = low != labels
+    return pd.DataFrame({"a": labels[moved], "b": low[moved]}).drop_duplicates()
+
+
+def _compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found where texts meet: ``members`` lists the ``tasks`` in a ``cell`` that each text goes to, and its ``label``."""
+    return settle(
+        texts.join(members, "doc_id")
+        .mapInArrow(partial(_shingles, words=words), "label long, cell long, tasks array<int>, shingles array<bigint>")
+        .select("label", "cell", "shingles", F.explode("tasks").alias("task"))
+        .groupBy("cell", "task")
+        .applyInPandas(lambda met: _links(met, percent), "a long, b long")
+    )
+
+
+def _parts() -> Column:
+    """How many parts a group of texts is cut into."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+
+
+def _groups(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Groups of linked texts (``node, component``) among ``placed`` ones: ``doc_id, cell, n_shingles``."""
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    dealt = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    members = settle(placed.join(placed.groupBy("cell").agg(_parts().alias("parts")), "cell").withColumn("part", dealt("parts")))
+    visits = (F.col("doc_id") == F.col("cell")) | (F.pmod(F.xxhash64("doc_id", "cell"), F.col("parts") * VISITOR_SHARE) == 0)
+    tasks = F.when(visits, every("parts")).otherwise(F.array("part"))
+    joined = components(_compare(texts, members.select("doc_id", F.col("doc_id").alias("label"), "cell", tasks.alias("tasks")), words, percent))
+
+    large = members.where("parts > 1").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = settle(large.select("*", F.coalesce("component", "doc_id").alias("label")))
+    main = large.groupBy("cell", "label").agg(F.count(F.lit(1)).alias("texts")).groupBy("cell").agg(F.max(F.struct("texts", "label"))["label"].alias("main"))
+    marked = large.join(main, "cell").withColumn("outside", F.col("label") != F.col("main"))
+    blocks = marked.where("outside").groupBy("cell").agg(_parts().alias("blocks"))
+    # Task (block, part): the outside texts of a block meet all texts of a part.
+    own = F.when(F.col("outside"), F.transform(every("parts"), lambda part: dealt("blocks") * F.col("parts") + part)).otherwise(F.array().cast("array<int>"))
+    met = F.transform(every("blocks"), lambda block: block * F.col("parts") + F.col("part"))
+    rest = marked.join(blocks, "cell").select("doc_id", "label", "cell", F.array_union(own, met).alias("tasks"))
+    more = _compare(texts, rest, words, percent)
+    return joined if more.isEmpty() else components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def _cells(sets: DataFrame, matches: int) -> DataFrame:
@@ -153,20 +195,8 @@ def find_near_copies(
     placed = cells.select(F.col("node").alias("doc_id"), F.col("component").alias("cell")).join(
         sets.select("doc_id", "n_shingles"), "doc_id"
     )
-    sizes = placed.groupBy("cell").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")
-    )
-    members = placed.join(sizes, "cell").select("doc_id", "cell", "parts")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    compared = (
-        texts.join(members, "doc_id")
-        .mapInArrow(partial(_shingles, words=words), "doc_id long, cell long, parts int, shingles array<bigint>")
-        .select("doc_id", "cell", "shingles", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-        .groupBy("cell", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
-        .applyInPandas(lambda texts: _links(texts, percent), "a long, b long")
-    )
-    found = components(compared)
+    found = _groups(texts, placed, words, percent)
     classes = (
         sets.select("set_digest", F.col("doc_id").alias("node"))
         .join(found, "node", "left")
@@ -180,7 +210,6 @@ def find_near_copies(
     )
 
 
-
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, with all its columns."""
     kept = find_near_copies(docs, id_col, text_col).where("kept").select(id_key("doc_id").alias("key"))

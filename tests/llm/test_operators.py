@@ -43,7 +43,13 @@ def test_exact_copies(docs):
     assert left.columns == docs.columns and left.count() == len(groups)
 
 
-def test_near_copies_match_brute_force(docs):
+@pytest.mark.parametrize("part_texts", [256, 3])
+def test_near_copies_match_brute_force(spark, docs, monkeypatch, part_texts):
+    # Small parts make cells meet in several tasks. The added texts drift apart: neighbours are linked, ends are not.
+    monkeypatch.setattr(near_dedup, "PART_TEXTS", part_texts)
+    drift = [(100 + i * 7 % 30, " ".join(f"d{k}" for k in range(i * 4, i * 4 + 60))) for i in range(30)]
+    docs = docs.unionByName(spark.createDataFrame(drift, "doc_id long, text string"), allowMissingColumns=True)
+
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
