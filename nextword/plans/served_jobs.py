@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,13 @@ def model_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_served_model(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Merge the new corpus model into the served rows, phrase by phrase.
 
-    The merged table is written in full to a new catalog table and only then
+    Every run writes the merged rows in full to a catalog table of its own and only then
     exposed under the view ``served_model`` of ``database``, so readers switch
     from the old rows to the new ones in one catalog operation.
     """
     merged = V.upsert(served_table(spark, tables_dir), corpus_model(spark, tables_dir), NEXT_MODEL_VERSION)
     db = database or fresh_database(spark, "served_upsert")
-    table = f"{db}.served_model_v{NEXT_MODEL_VERSION}"
+    table = f"{db}.served_model_v{NEXT_MODEL_VERSION}_{uuid4().hex[:12]}"
     write_catalog_table(merged, table)
     spark.sql(f"CREATE OR REPLACE VIEW {db}.served_model AS SELECT * FROM {table}")
     return spark.table(f"{db}.served_model")
