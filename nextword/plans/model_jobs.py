@@ -22,7 +22,7 @@ from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, PARSED_LINES_
 from nextword.operators import library_lines as L
 from nextword.sources.sql import write_catalog_table
 from nextword.plans.launch import run_suggestions_job
-from nextword.sources.storage import fresh_database, fresh_location
+from nextword.sources.storage import ensure_checkpoint_dir, fresh_database, fresh_location
 from nextword.sources.tables import read_table
 
 
@@ -104,9 +104,11 @@ def language_model_job(
         f"{db}.bad_count_lines",
     )
     candidates = M.filter_min_count(L.line_candidates(parsed), threshold)
-    model = M.top_k_continuations(candidates, k).select(*M.MODEL_COLUMNS)
+    # Stored once: the rows returned are those appended, without earlier runs' rows in the table.
+    ensure_checkpoint_dir(spark)
+    model = M.top_k_continuations(candidates, k).select(*M.MODEL_COLUMNS).checkpoint()
     write_catalog_table(model, f"{db}.language_model", mode="append")
-    return spark.table(f"{db}.language_model")
+    return model
 
 
 def combined_library_model(spark: SparkSession, tables_dir: str) -> DataFrame:

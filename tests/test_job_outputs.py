@@ -1,7 +1,7 @@
 """What jobs leave behind: files that keep texts as they are, tables that survive a second run."""
 
 from nextword.operators.text import split_records
-from nextword.plans import served_jobs
+from nextword.plans import model_jobs, served_jobs
 from nextword.sources.files import read_whole_files, write_document_files
 from nextword.sources.storage import fresh_database, fresh_location
 from pyspark.sql import functions as F
@@ -22,3 +22,10 @@ def test_second_merge_into_a_database_replaces_the_first(spark, data_root):
     database = fresh_database(spark, "merged_twice")
     first = served_jobs.upsert_served_model(spark, str(data_root / "sf0.001"), database).count()
     assert served_jobs.upsert_served_model(spark, str(data_root / "sf0.001"), database).count() == first > 0
+
+
+def test_second_load_returns_its_own_rows(spark, data_root):
+    database = fresh_database(spark, "loaded_twice")
+    first = model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count()
+    assert model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count() == first > 0
+    assert spark.table(f"{database}.language_model").count() == 2 * first
