@@ -1,14 +1,18 @@
 """Licence scan: passages of documents compared with licence texts by shared word pairs.
 
-A passage is a line, or a block of several lines between blank ones. Passages and
-licence templates are reduced to lower-case words of letters and digits and compared
-by Dice coefficient: twice the distinct word pairs in common over the pairs of both.
-As that can't exceed twice the smaller size over the sum, a passage is compared only
-with templates of similar length, and most passages with none.
+A passage is any run of words, whatever lines or paragraphs it spans. Documents and
+licence templates are reduced to lower-case words of letters and digits. A passage and
+a template are compared by Dice coefficient: twice the distinct word pairs in common
+over the pairs of both. To reach the limit, a passage must hold most of a template's
+pairs, so only documents that do are searched for the passage's place, and most
+documents are compared with no template.
 """
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +62,78 @@ TEMPLATES = (
 )
 
 
+# Passages of long templates begin at every so many-th part of the template's length.
+STARTS = 32
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: str) -> Column:
-    """Distinct neighbouring words."""
-    both = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
-    return F.array_distinct(F.slice(both, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+    """Hashes of all neighbouring words in order, and one of the last word alone."""
+    return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+
+
+def _table(pairs: list[int]) -> list[list[int]]:
+    """The pairs by remainder, so that one is found without searching them all."""
+    table = [[] for _ in pairs]
+    for pair in pairs:
+        table[pair % len(table)].append(pair)
+    return table
+
+
+def _in_table(table: Column, pair: Column) -> Column:
+    return F.array_contains(F.get(table, F.pmod(pair, F.size(table)).cast("int")), pair)
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A nested value as one literal."""
+    return F.from_json(F.lit(json.dumps({"value": value})), f"value {kind}")["value"]
+
+
+def _passage(hits: str, start: Column) -> Column:
+    """The most similar passage that begins with the shared pair of index ``start``.
+
+    A pair is new to the passage if it last occurred before its beginning; pairs that
+    aren't shared count each time.
+    """
+    begin = F.get(hits, start)["at"]
+    none = F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("common"), F.lit(0).alias("last"))
+    empty = F.struct(F.lit(0).alias("common"), F.lit(0).alias("seen"), none.alias("best"))
+
+    def longer(state: Column, hit: Column) -> Column:
+        common = state["common"] + F.when(hit["before"] < begin, 1).otherwise(0)
+        others = hit["at"] - begin - state["seen"]
+        similarity = (2 * common / (common + others + F.col("size"))).cast("double")
+        here = F.struct(similarity.alias("similarity"), common.alias("common"), hit["at"].alias("last"))
+        return F.struct(common.alias("common"), (state["seen"] + 1).alias("seen"), F.greatest(state["best"], here).alias("best"))
+
+    def placed(state: Column) -> Column:
+        best = state["best"]
+        return F.struct(begin.alias("first"), best["last"].alias("last"), best["common"].alias("common"), best["similarity"].alias("similarity"), "licence")
+
+    return F.aggregate(F.slice(hits, start + 1, 2 * F.col("length")), empty, longer, placed)
+
+
+def _apart(passages: str) -> Column:
+    """Of overlapping passages, in order of their beginnings, the one with most in common, then the most similar one."""
+    kind = "struct<first:int,last:int,common:int,similarity:double,licence:string>"
+    start = F.struct(F.array().cast(f"array<{kind}>").alias("done"), F.lit(None).cast(kind).alias("open"))
+
+    def follow(state: Column, new: Column) -> Column:
+        old = state["open"]
+        apart = old.isNotNull() & (new["first"] > old["last"])
+        better = (new["common"] > old["common"]) | (
+            (new["common"] == old["common"])
+            & ((new["similarity"] > old["similarity"]) | ((new["similarity"] == old["similarity"]) & (new["licence"] < old["licence"])))
+        )
+        return F.struct(
+            F.when(apart, F.array_append(state["done"], old)).otherwise(state["done"]).alias("done"),
+            F.when(old.isNull() | apart | better, new).otherwise(old).alias("open"),
+        )
+
+    return F.aggregate(passages, start, follow, lambda state: F.array_append(state["done"], state["open"]))
 
 
 def find_licences(
@@ -78,34 +146,46 @@ def find_licences(
     """Licences stated in documents, one row per document and licence found.
 
     Returns ``doc_id, licence, similarity, passages``: the best similarity and how many
-    passages reach the limit. A passage counts for its most similar template, the first
-    identifier among equals. Documents without a licence, null and empty texts give no
-    row; rows sharing an identifier are reported together. Other columns are ignored.
+    passages reach the limit. Of overlapping passages, the one with most word pairs in
+    common with its template counts, then the most similar one, then the first
+    identifier. Documents without a licence, null and empty texts give no row; rows
+    sharing an identifier are reported together. Other columns are ignored.
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame(templates, "licence string, text string").select("licence", _words(F.col("text")).alias("words"))
-    rows = listed.select("licence", (F.size("words") - 1).alias("size"), _pairs("words").alias("pairs")).collect()
-    known = F.array(*(F.struct(F.lit(r.licence).alias("licence"), F.lit(r.size).alias("size"), F.lit(r.pairs).alias("pairs")) for r in rows))
-    reach = similarity / (2 - similarity)  # the smaller size over the larger one is at least this
-    low, high = reach * min(r.size for r in rows), max(r.size for r in rows) / reach
-
-    text = F.regexp_replace(text_or_empty(text_col), r"\r\n?", "\n")
-    blocks = F.filter(F.split("text", r"\n[\t ]*\n"), lambda block: F.contains(block, F.lit("\n")))
-    passages = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).select(
-        "doc_id", F.explode(F.concat(F.split("text", "\n"), blocks)).alias("passage")
+    own = F.array_distinct(F.slice(_pairs("words"), F.lit(1), F.size("words") - 1))
+    rows = listed.select("licence", F.size("words").alias("length"), own.alias("pairs")).collect()
+    # A passage can't reach the limit with a smaller share of a template's pairs.
+    need = lambda r: math.ceil(similarity / (2 - similarity) * len(r.pairs) - 1e-9)
+    known = _constant(
+        [{"licence": r.licence, "length": r.length, "need": need(r), "table": _table(r.pairs)} for r in rows],
+        "array<struct<licence:string,length:int,need:int,table:array<array<bigint>>>>",
+    )
+    common = _constant(_table(sorted({pair for r in rows for pair in r.pairs})), "array<array<bigint>>")
+
+    paired = docs.select(F.col(id_col).alias("doc_id"), _words(text_or_empty(text_col)).alias("words")).select("doc_id", _pairs("words").alias("pairs"))
+    met = paired.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "pairs",
+        F.array_distinct(F.filter("pairs", lambda pair: _in_table(common, pair))).alias("met"),
     )
-    sized = passages.select("doc_id", _words(F.col("passage")).alias("words")).select(
-        "doc_id", (F.size("words") - 1).alias("size"), F.when((F.size("words") - 1).between(low, high), _pairs("words")).alias("pairs")
+    near = F.filter(
+        known, lambda t: (F.size("met") >= t["need"]) & (F.size(F.array_intersect("met", F.flatten(t["table"]))) >= t["need"])
     )
-    near = F.filter(known, lambda t: F.least(t["size"], F.col("size")) >= reach * F.greatest(t["size"], F.col("size")))
-    score = lambda t: F.struct(
-        (-2 * F.size(F.array_intersect("pairs", t["pairs"])) / (F.col("size") + t["size"])).alias("distance"), t["licence"].alias("licence")
+    # Generating the templates, unlike filtering for them, computes the comparison once.
+    compared = met.select("row", "doc_id", "pairs", F.explode(near).alias("t"))
+    shared = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: _in_table(F.col("t.table"), hit["pair"]))
+    grouped = compared.select("row", "doc_id", "t.licence", "t.length", F.size("t.table").alias("size"), F.sort_array(shared).alias("shared"))
+    before = lambda hit, i: F.when(F.get("shared", i - 1)["pair"] == hit["pair"], F.get("shared", i - 1)["at"]).otherwise(-1)
+    hits = F.sort_array(F.transform("shared", lambda hit, i: F.struct(hit["at"].alias("at"), before(hit, i).alias("before"))))
+    starts = F.sequence(F.lit(0), F.size("hits") - 1, F.greatest(F.lit(1), F.floor(F.col("size") / STARTS).cast("int")))
+    tried = grouped.select("row", "doc_id", "licence", "length", "size", hits.alias("hits")).select(
+        "row", "doc_id", F.transform(starts, lambda start: _passage("hits", start)).alias("tried")
     )
-    scored = sized.select("doc_id", F.when(F.col("pairs").isNotNull(), F.array_min(F.transform(near, score))).alias("best"))
-    # Generating the matches, unlike filtering for them, computes the comparison once.
-    found = scored.select("doc_id", F.explode(F.when(F.col("best.distance") <= -similarity, F.array("best"))).alias("best"))
-    return found.groupBy("doc_id", F.col("best.licence").alias("licence")).agg(
-        F.max(-F.col("best.distance")).alias("similarity"), F.count(F.lit(1)).alias("passages")
+    alike = tried.select("row", "doc_id", F.explode(F.filter("tried", lambda passage: passage["similarity"] >= similarity)).alias("passage"))
+    passages = alike.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    found = passages.select("doc_id", F.explode(_apart("passages")).alias("found"))
+    return found.groupBy("doc_id", F.col("found.licence").alias("licence")).agg(
+        F.max("found.similarity").alias("similarity"), F.count(F.lit(1)).alias("passages")
     )
 
 

@@ -1,6 +1,8 @@
 """Corpus operators on small made-up rows, against brute-force versions and round trips."""
 
 import gzip
+import re
+import textwrap
 from collections import defaultdict
 from hashlib import sha1, sha256
 
@@ -84,6 +86,21 @@ def test_licences(docs):
     assert [(r.doc_id, r.licence, r.passages) for r in licences.find_licences(docs).collect()] == [(11, "MIT", 1)]
 
 
+def test_licences_in_their_usual_layout(spark):
+    # Made-up documents around real licence texts, laid out in lines and paragraphs.
+    full = {name: text for name, text in licences.TEMPLATES if len(text) > 500}
+    wrap = lambda text, width: "\n".join(textwrap.wrap(text, width))
+    laid = {name: "\n\n".join(wrap(part, 70) for part in re.split(r"(?<=[.:]) (?=[A-Z])", text)) for name, text in full.items()}
+    sentence = "This project is released under the MIT License. See the file LICENSE for details."
+    texts = {name: f"Some words first.\n\nCopyright (c) 2020 A. Nobody\n\n{text}\n\nAnd some after." for name, text in laid.items()}
+    rows = [*texts.items(), ("line", sentence), ("twice", f"{sentence}\nOther words stand between the two notices here.\n{sentence}"),
+            ("none", "the mit the mit the mit license under review by the people of the state")]
+    found = {(r.doc_id, r.licence): r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert set(found) == {(name, name) for name in texts} | {("line", "MIT"), ("twice", "MIT")}
+    assert all(found[name, name].similarity > 0.95 and found[name, name].passages == 1 for name in texts)
+    assert found["line", "MIT"].similarity == 1 and found["twice", "MIT"].passages == 2
+
+
 def test_mix_keeps_sources_near_their_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 13 % 40)), (None, "a", "b", "c")[i % 4]) for i in range(1200)] + [(None, None, None)]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
