@@ -89,14 +89,17 @@ def test_licences(docs):
 def test_licences_in_their_usual_layout(spark):
     # Made-up documents around real licence texts, laid out in lines and paragraphs.
     full = {name: text for name, text in licences.TEMPLATES if len(text) > 500}
-    wrap = lambda text, width: "\n".join(textwrap.wrap(text, width))
-    laid = {name: "\n\n".join(wrap(part, 70) for part in re.split(r"(?<=[.:]) (?=[A-Z])", text)) for name, text in full.items()}
+    assert {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(full)
+    wrap = lambda text: "\n".join(textwrap.wrap(text, 70))
+    laid = {name: "\n\n".join(wrap(part) for part in re.split(r"\n\s*\n|(?<=[.:]) (?=[A-Z])", text)) for name, text in full.items()}
     sentence = "This project is released under the MIT License. See the file LICENSE for details."
     texts = {name: f"Some words first.\n\nCopyright (c) 2020 A. Nobody\n\n{text}\n\nAnd some after." for name, text in laid.items()}
-    rows = [*texts.items(), ("line", sentence), ("twice", f"{sentence}\nOther words stand between the two notices here.\n{sentence}"),
+    notices = {"BSD": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+               "GPL": "You can use it as it is licensed under the GNU General Public License, version 2. Have fun."}
+    rows = [*texts.items(), *notices.items(), ("line", sentence), ("twice", f"{sentence}\nOther words stand between the two notices here.\n{sentence}"),
             ("none", "the mit the mit the mit license under review by the people of the state")]
     found = {(r.doc_id, r.licence): r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
-    assert set(found) == {(name, name) for name in texts} | {("line", "MIT"), ("twice", "MIT")}
+    assert set(found) == {(name, name) for name in texts} | {("line", "MIT"), ("twice", "MIT"), ("BSD", "BSD-3-Clause"), ("GPL", "GPL-2.0")}
     assert all(found[name, name].similarity > 0.95 and found[name, name].passages == 1 for name in texts)
     assert found["line", "MIT"].similarity == 1 and found["twice", "MIT"].passages == 2
 
