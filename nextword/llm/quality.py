@@ -4,8 +4,10 @@ Words and word pairs are hashed into ``buckets``. Two multinomials over the
 buckets are counted, one from documents labelled as trusted and one from the
 whole corpus. A document's score is the mean log ratio of the two over all its
 words and pairs: near zero for text like the trusted one, far below for text made
-of words and sequences that trusted documents don't use. Documents below a fixed
-score, or failing the base rules on length and repetition, are rejected.
+of words and sequences that trusted documents don't use. How far good documents fall
+below depends on how much trusted text there is, so some are held out of the
+counts and the limit follows from their scores. Documents below it, or failing the base
+rules on length and repetition, are rejected.
 
 Everything runs as built-in expressions. The bucket weights are one array of a
 fixed length that reaches each task as a scalar subquery, so documents are never
@@ -17,14 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextword.llm.shared import text_or_empty, words_of
+from nextword.llm.shared import settle, text_or_empty, words_of
 from nextword.sources.tables import read_table
 
-BUCKETS = 16_384
-# Good documents score around 0; text full of unknown words or sequences falls below this.
-MIN_SCORE = -0.12
-# The trusted multinomial is fitted on at most this many labelled documents, the first by hash of their identifier.
+BUCKETS = 65_536
+# At most this many labelled documents are used, the first by hash of their identifier.
 TRUSTED_ROWS = 20_000
+# One in so many of them is held out of the trusted multinomial.
+HELD_OUT = 4
+# The limit lies so many standard deviations below the mean score of the held-out documents.
+DEVIATIONS = 3.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -67,14 +71,31 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     return listed.select(F.when(F.col("goods") > 0, F.transform("all", weight)).otherwise(F.transform("all", lambda b: F.lit(0.0))).alias("weights"))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``weights, min_score``: the bucket weights and the lowest score that passes.
 
-def measured(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    The limit comes from labelled good documents that the weights weren't fitted on and
+    that pass the base rules. With fewer than two of them no score is too low.
+    """
+    trusted = settle(trusted_ids(labels).select("trusted_id", (F.pmod(F.xxhash64("trusted_id"), F.lit(HELD_OUT)) == 0).alias("held")))
+    weights = settle(bucket_weights(docs, trusted.where("NOT held").select("trusted_id"), id_col, text_col))
+    held = docs.select(F.col(id_col).alias("key"), text_or_empty(text_col).alias("text")).join(
+        F.broadcast(trusted.where("held").select(F.col("trusted_id").alias("key"))), "key", "left_semi"
+    )
+    scores = measured(held, weights.select("weights", F.lit(None).cast("double").alias("min_score")))
+    # Filtering the scores would compute the statistics anew for every word.
+    passing = F.when(~F.col("base_failed"), F.col("score"))
+    limit = scores.agg((F.mean(passing) - DEVIATIONS * F.stddev(passing)).alias("min_score"))
+    return settle(weights.crossJoin(limit))
+
+
+def measured(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Statistics, score and verdict for rows of ``key, text``."""
     words = rows.select("*", words_of(F.col("text")).alias("words"))
     hashed = words.select("*", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     # Position i holds the pair of words i and i+1; the last one has no successor and is left out where it matters.
     pairs = F.transform("hashes", lambda value, at: F.xxhash64(value, F.get("hashes", at + 1)))
-    paired = hashed.select("*", pairs.alias("pairs"), weights.scalar().alias("weights"))
+    paired = hashed.select("*", pairs.alias("pairs"), model.select("weights").scalar().alias("weights"))
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # Three-word windows in order of their hashes: equal ones are neighbours.
@@ -117,7 +138,7 @@ def measured(rows: DataFrame, weights: DataFrame) -> DataFrame:
     judged = complete.select("*", failed.alias("base_failed"), score.alias("score"))
     return judged.select(
         "key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score",
-        (~F.col("base_failed") & (F.col("score") >= MIN_SCORE)).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(F.col("score") >= model.select("min_score").scalar(), F.lit(True))).alias("kept"),
     )
 
 
@@ -128,7 +149,7 @@ def _total(grams: str, count: Column) -> Column:
     )
 
 
-def judge(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics and verdict of every document, one row per input row.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -136,21 +157,21 @@ def judge(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col:
     inside three-word sequences that occur at least twice in the text. The base
     rules fail texts under 50 words or with over half of their words repeated. A
     null text counts as empty: no words, score 0, rejected. An empty table gives no
-    rows; other columns are ignored. ``weights`` is what ``bucket_weights`` returns.
+    rows; other columns are ignored. ``model`` is what ``quality_model`` returns.
     """
     rows = docs.select(F.col(id_col).alias("key"), text_or_empty(text_col).alias("text"))
-    return measured(rows, weights).withColumnRenamed("key", "doc_id")
+    return measured(rows, model).withColumnRenamed("key", "doc_id")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that pass, with all their columns; they are filtered where they are read."""
-    weights = bucket_weights(docs, trusted_ids(labels), id_col, text_col)
+    model = quality_model(docs, labels, id_col, text_col)
     rows = docs.select(F.struct("*").alias("key"), text_or_empty(text_col).alias("text"))
     # Generating the kept rows, unlike filtering for them, computes the statistics once.
-    return measured(rows, weights).select(F.explode(F.when(F.col("kept"), F.array("key"))).alias("key")).select("key.*")
+    return measured(rows, model).select(F.explode(F.when(F.col("kept"), F.array("key"))).alias("key")).select("key.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's statistics and verdict, with trust taken from the labels table."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    return judge(docs, bucket_weights(docs, trusted_ids(read_table(spark, tables_dir, "labels"))))
+    return judge(docs, quality_model(docs, read_table(spark, tables_dir, "labels")))

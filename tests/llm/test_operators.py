@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against brute-force versions and round trips."""
 
 import gzip
+import random
 import re
 import textwrap
 from collections import defaultdict
@@ -75,13 +76,23 @@ def test_near_copies_match_brute_force(spark, docs, monkeypatch, part_texts):
 def test_quality_statistics_and_verdict(spark, docs):
     labels = [(i, 1, 0) for i in (1, 2, 3, 4, 9, 10)] + [(12, 0, 0), (None, None, None)]
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
-    found = {r.doc_id: r for r in quality.judge(docs, quality.bucket_weights(docs, quality.trusted_ids(labels))).collect()}
+    found = {r.doc_id: r for r in quality.judge(docs, quality.quality_model(docs, labels)).collect()}
     assert (found[12].n_words, found[12].word_chars, found[12].n_repeat_words, found[12].base_failed) == (120, 120, 120, True)
     assert found[5].n_words == found[7].n_words == 0 and not found[5].kept
     assert found[1].kept and found[1].n_repeat_words == 0 and found[9].kept
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_quality_limit_fits_small_tables(spark):
+    # Made-up texts: 0-119 draw on one vocabulary, half of them labelled good; the last 20 are junk of other words.
+    draw = random.Random(5)
+    texts = [" ".join(f"{'w' if i < 120 else '#x'}{draw.randrange(2000 if i < 120 else 300)}" for _ in range(80)) for i in range(140)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_good(docs, labels).collect()}
+    assert len(kept & set(range(60, 120))) >= 57 and not kept & set(range(120, 140))
+
+
 def test_licences(docs):
     assert [(r.doc_id, r.licence, r.passages) for r in licences.find_licences(docs).collect()] == [(11, "MIT", 1)]
 
