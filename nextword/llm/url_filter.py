@@ -18,6 +18,15 @@ from nextword.sources.tables import read_table
 
 # (verdict, host and path): the rule holds for the host, its subdomains and paths starting with its path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+# Second-level names under which sites register in country domains, and countries that have them.
+SECOND_LEVEL = {
+    "ac": "at cn id il in ir jp ke kr nz rs th tz ug uk za zw", "co": "at cr hu id il in ir jp ke kr mz nz rs th tz ug uk uz ve za zm zw",
+    "com": "ar au bd bo br cn co cy do ec eg es gh gr gt hk hn kh kw lb lk mm mt mx my na ng ni np om pa pe ph pk pl pr pt py qa ro sa sg sv tr tw ua uy ve vn",
+    "edu": "ar au bd br cn co ec eg gr hk in mx my ng pe ph pk pl sa sg tr tw ua vn", "gov": "ar au bd br cn co eg gr hk il in my ng ph pk pl sa sg tr tw ua uk vn za",
+    "net": "ar au br cn co in my nz pk pl tr tw ua uk vn za", "org": "ar au bd br cn co eg es gr hk il in mx my ng nz pe ph pk pl pt sa sg tr tw ua uk vn za",
+    "go": "id jp ke kr th tz ug", "or": "at id jp ke kr th tz ug", "ne": "jp ke kr tz ug", "me": "uk", "ltd": "uk", "plc": "uk", "gob": "ar es mx pe", "govt": "nz",
+}
+PUBLIC_SUFFIXES = tuple(f"{name}.{country}" for name, countries in SECOND_LEVEL.items() for country in countries.split())
 ACCEPTED_SHARE = 0.5
 BOUND_DEVIATIONS = 1.645
 
@@ -59,14 +68,25 @@ def _shrink(members: DataFrame) -> DataFrame:
     return fitted.select("*", ((F.col("k") + F.col("strength") * prior) / weight).alias("mean"), weight.alias("weight"))
 
 
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Adds each host's ``suffix``, one name or a listed pair, and ``domain``, the suffix and one name more; without the port."""
+    name = F.regexp_replace("host", r":[0-9]*$", "")
+    two = F.substring_index(name, ".", -2)
+    pair = two.isin(*PUBLIC_SUFFIXES)
+    return hosts.select(
+        "*", F.when(pair, F.substring_index(name, ".", -3)).otherwise(two).alias("domain"),
+        F.when(pair, two).otherwise(F.substring_index(name, ".", -1)).alias("suffix"),
+    )
+
+
 def reputations(outcomes: DataFrame) -> DataFrame:
     """Estimated share of good pages per host, from rows of ``host, good`` (1, 0 or null for unlabelled pages).
 
-    Returns ``host, mean, upper``. The registered domain is the host's last two
-    names, the suffix its last one.
+    Returns ``host, mean, upper``. Hosts of one registered
+    domain share its reputation.
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
-    hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"))
+    hosts = with_domain(hosts)
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     share = suffixes.agg((F.sum("k") + 1) / (F.sum("n") + 2)).scalar()

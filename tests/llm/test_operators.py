@@ -165,6 +165,12 @@ def test_url_rules_and_odd_urls(spark):
     assert found[5][2] == "org/fr/" and found[6][:3] == ("net", "", None)
 
 
+def test_registered_domains(spark):
+    hosts = {"a.site.co.uk": ("site.co.uk", "co.uk"), "www.example.com:8080": ("example.com", "com"), "b.shop.com.au:80": ("shop.com.au", "com.au"), "net": ("net", "net"), "": ("", "")}
+    found = url_filter.with_domain(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in found} == hosts
+
+
 def test_warc_round_trip(spark, tmp_path):
     # Made-up payloads: one longer than a chunk, one that looks like the end of a record.
     html = {1: "é" * 70_000, 2: "x\r\n\r\nWARC/1.1\r\n", 3: None, 4: "", 5: "same", 6: "same", None: "same"}
