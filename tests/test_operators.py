@@ -216,15 +216,17 @@ def test_records_per_delimiter_and_per_line(spark):
     import tempfile
 
     from nextword.plans.corpus_jobs import export_contents
-    from nextword.sources.files import scan_records, write_delimited_contents, write_document_files
+    from nextword.sources.files import read_whole_files, write_delimited_contents, write_document_files
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     docs = spark.createDataFrame([(1, "a b. c\nd.. e."), (2, "x\r\ny\rz\n"), (3, "no period")], "doc_id LONG, text STRING")
     write_delimited_contents(export_contents(docs), f"{root}/sentences")
-    got = rows(scan_records(spark, f"{root}/sentences", delimiter="."), "doc_id", "record_no", "record")
+    got = rows(X.split_delimited_records(read_whole_files(spark, f"{root}/sentences"), "content"), "doc_id", "record_no", "record")
     assert got == [(1, 1, "a b"), (1, 2, " c\nd"), (1, 3, ""), (1, 4, " e"), (2, 1, "x\r\ny\rz\n"), (3, 1, "no period")]
     write_document_files(docs, f"{root}/lines")
-    got = rows(scan_records(spark, f"{root}/lines"), "doc_id", "record_no", "record")
+    # The writer ends every file with one more line feed.
+    texts = read_whole_files(spark, f"{root}/lines").select("doc_id", F.regexp_replace("content", r"\n\z", "").alias("text"))
+    got = rows(X.split_records(texts), "doc_id", "record_no", "record")
     assert got == [(1, 1, "a b. c"), (1, 2, "d.. e."), (2, 1, "x"), (2, 2, "y"), (2, 3, "z"), (3, 1, "no period")]
 
 
