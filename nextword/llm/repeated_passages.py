@@ -33,7 +33,7 @@ from nextword.sources.storage import fresh_location
 from nextword.sources.tables import read_table
 
 LENGTH = 400
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 # Bytes parsed at a time; longer texts are parsed in overlapping pieces.
 PIECE_BYTES = 1 << 20
 _STEP, _HIGH, _LOW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -125,7 +125,7 @@ def _signed(*columns: np.ndarray) -> list[pa.Array]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Each bucket's phrases with how often they occur."""
+    """Each bucket's phrases, and whether they occur once or more (2) there."""
     for batch in batches:
         buckets = batch.column("bucket").to_numpy()
         for pieces in pieces_of((body.as_py() for body in batch.column("body")), length):
@@ -136,7 +136,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> Iterat
             new = np.flatnonzero(np.r_[True, (np.diff(found.text[order]) != 0) | (np.diff(bucket[order]) != 0)])
             kept, copies = order[new], np.diff(np.r_[new, len(order)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[kept]), *_signed(found.tail[kept], found.text[kept], copies)], ["bucket", "tail", "phrase", "copies"]
+                [pa.array(bucket[kept]), *_signed(found.tail[kept], found.text[kept], np.minimum(copies, 2))], ["bucket", "tail", "phrase", "copies"]
             )
 
 
@@ -152,7 +152,7 @@ def _list_starts(texts: pa.Table, listed: pa.Table, length: int, reach: int) ->
         chosen = once[(entry[once] >= 0) & ~done[entry[once]]]
         done[entry[chosen]] = True
         phrase, _, key = found.starts(chosen)
-        out.append(pa.table(_signed(found.tail[phrase], key, copies[entry[phrase]]), ["tail", "start", "copies"]))
+        out.append(pa.table(_signed(found.tail[phrase], key, np.minimum(copies[entry[phrase]], 2)), ["tail", "start", "copies"]))
     rows = pa.concat_tables(out) if out else pa.table(_signed(*[np.empty(0)] * 3), ["tail", "start", "copies"])
     return rows.add_column(0, "bucket", pa.array(np.full(len(rows), texts["bucket"][0].as_py() if len(texts) else 0, np.int32)))
 
@@ -211,7 +211,7 @@ def remove_repeats(
     texts. An empty table gives no rows; other columns are ignored. ``length`` is at
     least 32; ``reach`` changes speed, not results.
     """
-    reach = length * 3 // 10 if reach is None else reach
+    reach = length // 5 if reach is None else reach
     text = text_or_empty(text_col)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     # Rows alike in identifier and text share a bucket, so that a retry deals them as before.
