@@ -158,6 +158,11 @@ def last_words(tok: Column | str, count: int) -> Column:
     return F.when(size > 0, joined)
 
 
+def language_tag(lang: Column | str) -> Column:
+    """A language tag without surrounding white space, in lower case; ``unknown`` if null or empty."""
+    return F.coalesce(F.nullif(F.lower(strip_control(lang)), F.lit("")), F.lit("unknown"))
+
+
 def joined_or_null(tok: Column | str) -> Column:
     """All tokens joined by single spaces; null for an empty list."""
     t = _col(tok)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextword.functions import text as T
+from nextword.operators import model as M
 
 PAIR = ["starting_phrase", "following_word"]
 
@@ -56,6 +57,16 @@ def latest_version_rows(served: DataFrame) -> DataFrame:
     return served.where(F.col("model_version") == top)
 
 
+def latest_load(served: DataFrame, k: int = 5) -> DataFrame:
+    """The model that the newest load serves: at most ``k`` next words per phrase, each once.
+
+    Strings are taken as stored, rows with a null one left out. A repeated pair has its
+    highest count; unknown counts rank last.
+    """
+    rows = latest_version_rows(served).where(F.col("starting_phrase").isNotNull() & F.col("following_word").isNotNull())
+    return M.top_k_continuations(rows.groupBy(*PAIR).agg(F.max("count").alias("count")), k)
+
+
 def diff(new_model: DataFrame, served: DataFrame) -> DataFrame:
     """Rows added, removed or with changed counts between the served and the new model.
 

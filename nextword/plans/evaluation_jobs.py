@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 from nextword.operators import evaluate as V
 from nextword.operators import model as M
+from nextword.operators import smoothing as Q
 from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, MAX_N, THRESHOLD, TOP_K, corpus_ctes, corpus_model, load_current_corpus
+from nextword.sources.storage import stored
 from nextword.sources.tables import read_table
 
 # One document in this many is held out for testing.
@@ -42,6 +44,13 @@ def holdout_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.accuracy_by_context(S.mark_hits(_test_trials(test), model), MAX_N - 1)
 
 
+def holdout_perplexity_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well models of order 1 to 5 predict each word of held-out documents, to choose N."""
+    train, test = _split(spark, tables_dir)
+    library = stored(P.build_library(train, MAX_N, 1), "training-library")
+    return Q.perplexity_by_order(P.corpus_token_strings(test), library, MAX_N)
+
+
 def tune_threshold_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out hit rate and model size for every threshold and K of the grid."""
     train, test = _split(spark, tables_dir)
@@ -164,6 +173,32 @@ SELECT CAST(l.context_len AS INTEGER) AS context_len, CAST(coalesce(p.trials, 0)
 FROM (SELECT unnest([1, 2, 3, 4]) AS context_len) l LEFT JOIN per_len p USING (context_len)
 """
 
+HOLDOUT_PERPLEXITY_BY_ORDER_SQL = _TRAIN_CTES + _TRIALS + """,
+words AS (SELECT word, count(*) AS count FROM (SELECT unnest(tokens) AS word FROM tokenized) w GROUP BY word),
+contexts AS (
+    SELECT regexp_replace(ngram, ' [^ ]*$', '') AS context, sum(count) AS f, count(*) AS d FROM library GROUP BY 1
+),
+places AS (SELECT tokens, unnest(generate_series(1, len(tokens))) AS i FROM test_tokens),
+tested AS (
+    SELECT tokens[i] AS word, CASE WHEN i > 1 THEN tokens[i - 1] END AS c2, CASE WHEN i > 2 THEN array_to_string(tokens[i - 2:i - 1], ' ') END AS c3,
+           CASE WHEN i > 3 THEN array_to_string(tokens[i - 3:i - 1], ' ') END AS c4,
+           CASE WHEN i > 4 THEN array_to_string(tokens[i - 4:i - 1], ' ') END AS c5
+    FROM places
+),
+o1 AS (SELECT t.*, w.count / (SELECT CAST(sum(count) AS DOUBLE) FROM words) AS p1 FROM tested t JOIN words w USING (word)),
+o2 AS (SELECT o.*, coalesce((coalesce(g.count, 0) + x.d * p1) / (x.f + x.d), p1) AS p2
+       FROM o1 o LEFT JOIN contexts x ON x.context = c2 LEFT JOIN library g ON g.ngram = c2 || ' ' || word),
+o3 AS (SELECT o.*, coalesce((coalesce(g.count, 0) + x.d * p2) / (x.f + x.d), p2) AS p3
+       FROM o2 o LEFT JOIN contexts x ON x.context = c3 LEFT JOIN library g ON g.ngram = c3 || ' ' || word),
+o4 AS (SELECT o.*, coalesce((coalesce(g.count, 0) + x.d * p3) / (x.f + x.d), p3) AS p4
+       FROM o3 o LEFT JOIN contexts x ON x.context = c4 LEFT JOIN library g ON g.ngram = c4 || ' ' || word),
+o5 AS (SELECT o.*, coalesce((coalesce(g.count, 0) + x.d * p4) / (x.f + x.d), p4) AS p5
+       FROM o4 o LEFT JOIN contexts x ON x.context = c5 LEFT JOIN library g ON g.ngram = c5 || ' ' || word),
+means AS (SELECT count(*) AS scored, unnest([avg(ln(p1)), avg(ln(p2)), avg(ln(p3)), avg(ln(p4)), avg(ln(p5))]) AS mean, unnest([1, 2, 3, 4, 5]) AS n FROM o5)
+SELECT CAST(n AS INTEGER) AS n, scored AS scored_tokens, (SELECT count(*) FROM tested) - scored AS unknown_tokens, exp(-mean) AS perplexity
+FROM means
+"""
+
 TUNE_THRESHOLD_K_SQL = _TRAIN_CTES + _TRIALS + """,
 all_candidates AS (
     SELECT regexp_replace(ngram, ' [^ ]*$', '') AS starting_phrase, regexp_extract(ngram, '[^ ]*$') AS following_word, count

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextword.operators import growth as W
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
 from nextword.plans import pipeline as P
@@ -22,6 +23,7 @@ from nextword.sources.files import read_library, write_library
 from nextword.sources.sql import write_catalog_table
 from nextword.sources.storage import fresh_database, fresh_location
 from nextword.sources.tables import read_table
+from nextword.streaming import refresh as R
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +73,13 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def library_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct and frequent n-grams in the library after each crawl day."""
+    crawl = R.dated_rows(read_table(spark, tables_dir, "corpus_docs", "doc_id", "version", "removed", "text", "fetched_at"))
+    totals = R.running_totals(R.day_deltas(R.document_changes(crawl), MAX_N))
+    return W.sizes_by_day(totals, crawl, THRESHOLD)
+
+
 # --- library files ---------------------------------------------------------
 
 
@@ -232,3 +241,27 @@ SELECT file, count(*) AS lines,
        max(count) AS max_count
 FROM parsed GROUP BY file
 """
+
+LIBRARY_GROWTH_BY_DAY_SQL = """
+WITH log AS (SELECT DISTINCT doc_id, version, coalesce(removed, false) AS removed, text, CAST(fetched_at AS DATE) AS day FROM corpus_docs),
+days AS (SELECT DISTINCT day FROM log),
+-- The corpus as of each day, counted anew every time.
+corpora AS (
+    SELECT d.day, l.doc_id, l.removed, l.text FROM days d JOIN log l ON l.day <= d.day
+    QUALIFY row_number() OVER (PARTITION BY d.day, l.doc_id ORDER BY l.version DESC) = 1
+),
+texts AS (SELECT text, row_number() OVER () AS t FROM (SELECT DISTINCT text FROM corpora WHERE NOT removed AND text IS NOT NULL) u),
+sentences AS (SELECT t, regexp_extract_all(lower(unnest(string_split(text, '.'))), '[a-z]+') AS tokens FROM texts),
+occurrences AS (
+    SELECT t, array_to_string(tokens[start:start + n - 1], ' ') AS ngram
+    FROM (
+        SELECT t, tokens, n, unnest(generate_series(1, len(tokens) - n + 1)) AS start
+        FROM sentences JOIN (SELECT unnest([2, 3, 4, 5]) AS n) orders ON len(tokens) >= n
+    ) runs
+),
+per_text AS (SELECT t, ngram, count(*) AS times FROM occurrences GROUP BY t, ngram),
+used AS (SELECT c.day, x.t, count(*) AS docs FROM corpora c JOIN texts x USING (text) WHERE NOT c.removed GROUP BY c.day, x.t),
+libraries AS (SELECT u.day, p.ngram, sum(p.times * u.docs) AS count FROM used u JOIN per_text p USING (t) GROUP BY u.day, p.ngram)
+SELECT d.day, count(l.ngram) AS distinct_ngrams, count(*) FILTER (WHERE l.count >= 20) AS frequent_ngrams
+FROM days d LEFT JOIN libraries l USING (day) GROUP BY d.day
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +28,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/nextword/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder and return it as read from there.
+
+    Whatever uses the result several times then computes it only once, also after an
+    executor is lost.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared directory when it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():

@@ -1,17 +1,7 @@
-"""Shared pieces of the streaming jobs: sources, event time, versioned tables.
-
-Streaming results that a serving system reads (the served model, session and
-trend tables) are kept as versioned Parquet tables: every micro-batch writes a
-complete new version into a fresh folder and then records a commit for its
-batch id. A batch that is replayed after a restart finds its commit and does
-nothing, so restarts never duplicate rows, and a reader always sees a whole
-version.
-"""
+"""Shared pieces of the streaming jobs: sources, event time, finite runs."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,58 +43,3 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-# --- versioned tables --------------------------------------------------------
-
-
-def _commits(root: str) -> str:
-    return f"{root}/commits"
-
-
-def init_version(spark: SparkSession, root: str, schema: StructType) -> None:
-    """Create the table at ``root`` with an empty first version, unless it exists.
-
-    Writing with mode ``ignore`` leaves an existing table (a restart) untouched.
-    """
-    folder = f"{root}/data/initial"
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
-    record = spark.createDataFrame([(-1, folder)], "batch_id LONG, folder STRING")
-    record.coalesce(1).write.mode("ignore").json(f"{_commits(root)}/initial")
-
-
-def _commit_records(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").schema("batch_id LONG, folder STRING").json(_commits(root))
-
-
-def last_committed_batch(spark: SparkSession, root: str) -> int:
-    """The highest committed batch id of the table at ``root`` (-1 for the empty version)."""
-    return int(_commit_records(spark, root).agg(F.max("batch_id")).first()[0])
-
-
-def read_version(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The latest committed version of the table at ``root``.
-
-    With ``before``, the latest version committed for a batch id below it: the
-    state a replayed batch must start from, whatever it committed already.
-    """
-    records = _commit_records(spark, root)
-    if before is not None:
-        records = records.where(F.col("batch_id") < before)
-    batch = records.agg(F.max("batch_id")).first()[0]
-    folder = records.where(F.col("batch_id") == batch).select("folder").first()[0]
-    return spark.read.schema(schema).parquet(folder)
-
-
-def commit_version(spark: SparkSession, root: str, batch_id: int, rows: DataFrame) -> None:
-    """Write ``rows`` as the version of ``batch_id`` and commit it.
-
-    The rows go to a new folder; the commit record names it. Batches at or
-    below the last commit were applied before and are skipped.
-    """
-    if batch_id <= last_committed_batch(spark, root):
-        return
-    folder = f"{root}/data/b{batch_id:012d}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(folder)
-    record = spark.createDataFrame([(int(batch_id), folder)], "batch_id LONG, folder STRING")
-    record.coalesce(1).write.mode("errorifexists").json(f"{_commits(root)}/b{batch_id:012d}")

@@ -14,6 +14,7 @@ TABLES = [
     "ngram_lines",
     "served_model",
     "typed_inputs",
+    "session_languages",
     "documents",
     "conversations",
 ]

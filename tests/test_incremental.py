@@ -5,11 +5,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from nextword.operators import corpus as C
 from nextword.plans import library_jobs as LJ
 from nextword.plans import model_jobs as MJ
+from nextword.plans import pipeline as P
 from nextword.sources.tables import read_table
 from nextword.streaming import library as L
+from nextword.streaming import refresh as R
 from nextword.streaming.common import run_available
+from nextword.streaming.kept import KeptTables
 from nextword.streaming.refresh import refresh_by_day
 
 
@@ -32,6 +36,87 @@ def test_refresh_resumes_without_double_counting(spark, tables):
     assert same_rows(got, expected)
 
 
+class Stopped(Exception):
+    """Stands for a lost driver."""
+
+
+def stop_at_commit(monkeypatch, number, leave_half=False):
+    """Let the run stop instead of making its ``number``-th commit, maybe with a half-written record left."""
+    commit, made = KeptTables.commit, []
+
+    def stopping(self, batch, folder, label="", whole=False):
+        made.append(batch)
+        if len(made) == number:
+            if leave_half:
+                half = f"{self.root}/commits/half/_temporary/0/task_0"
+                self.spark.createDataFrame([(batch, folder)], "batch LONG, folder STRING").write.json(half)
+            raise Stopped
+        commit(self, batch, folder, label, whole)
+
+    monkeypatch.setattr(KeptTables, "commit", stopping)
+
+
+def test_refresh_stopped_between_two_days(spark, tables, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/refresh"
+    crawl = read_table(spark, tables, "corpus_docs")
+    with monkeypatch.context() as patched:
+        stop_at_commit(patched, 5)
+        with pytest.raises(Stopped):
+            refresh_by_day(spark, crawl, root, stop_after=12)
+    kept = KeptTables(spark, root, R.TABLES)
+    committed = [row["label"] for row in kept.records()]
+    days = sorted(row[0].isoformat() for row in crawl.select(F.to_date("fetched_at")).distinct().collect())
+    assert committed == days[:4]
+    so_far = crawl.where(F.to_date("fetched_at") <= F.lit(days[3]).cast("date"))
+    assert same_rows(kept.read("library"), P.build_library(C.current_corpus(so_far)))
+    assert same_rows(refresh_by_day(spark, crawl, root), MJ.build_suggestions(spark, tables))
+
+
+def test_refresh_applies_late_rows_of_committed_days(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/refresh"
+    # Made-up crawl rows; the last three arrive after their day was committed.
+    rows = [(1, 1, "2026-09-01", None, "a b. a b."), (2, 1, "2026-09-02", None, "a b c."), (1, 2, "2026-09-03", None, "a c.")]
+    late = [(3, 1, "2026-09-01", None, "a b."), (2, 2, "2026-09-02", True, None), (1, 1, "2026-09-01", None, "a b. a b.")]
+    schema = "doc_id long, version int, fetched_at string, removed boolean, text string"
+    crawl = lambda data: spark.createDataFrame(data, schema).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    assert refresh_by_day(spark, crawl(rows), root, threshold=1).count() == 4
+    got = refresh_by_day(spark, crawl(rows + late), root, threshold=1)
+    assert sorted(map(tuple, got.collect())) == [("a", "b", 1), ("a", "c", 1)]
+
+
+def test_model_publisher_survives_a_half_written_commit(spark, monkeypatch):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish = lambda: run_available(L.start_model_publisher(spark, f"{scratch}/deltas/*", f"{scratch}/serving", f"{scratch}/checkpoint", threshold=2))
+    deliver = lambda part, rows: spark.createDataFrame(rows, L.DELTA_ROW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/deltas/{part}")
+    served = lambda: sorted(map(tuple, L.served_model(spark, f"{scratch}/serving").collect()))
+    deliver(1, [("a b", 1), ("a b", 1), ("a c", 1), ("x y", 2)])
+    publish()
+    assert served() == [("a", "b", 2), ("x", "y", 2)]
+    deliver(2, [("a c", 2), ("x y", -1), ("a b", 1)])
+    with monkeypatch.context() as patched:
+        stop_at_commit(patched, 1, leave_half=True)
+        with pytest.raises(Exception):
+            publish()
+    assert served() == [("a", "b", 2), ("x", "y", 2)]
+    publish()
+    assert served() == [("a", "b", 3), ("a", "c", 3)]
+
+
+def test_kept_tables_after_many_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/kept"
+    kept = KeptTables(spark, root, {"library": R.TABLES["library"]})
+    assert kept.read("library").count() == 0 and kept.last_batch() == -1
+    for batch in range(10):
+        folder, rows = kept.new_folder(), [(f"n{batch % 4}", batch, batch == 9, batch), (f"only {batch}", 1, False, batch)]
+        kept.write("library", spark.createDataFrame(rows, "ngram string, count long, gone boolean, batch long"), folder)
+        kept.commit(batch, folder)
+        kept.compact()
+    assert [row["batch"] for row in kept.records() if row["whole"]] == [7]
+    assert sorted(map(tuple, kept.read("library").where("ngram LIKE 'n%'").collect())) == [("n0", 8), ("n2", 6), ("n3", 7)]
+    assert kept.read("library").count() == 13
+    assert sorted(map(tuple, kept.read("library", before=2).collect())) == [("n0", 0), ("n1", 1), ("only 0", 1), ("only 1", 1)]
+
+
 def test_stream_library_in_any_order_and_after_restart(spark, tables):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     crawl = read_table(spark, tables, "corpus_docs")
