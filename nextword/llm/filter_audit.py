@@ -128,7 +128,9 @@ def judge_documents(docs: DataFrame, part_col: str = "source") -> DataFrame:
     judged = settle(texts.mapInArrow(_judge, f"doc_id {id_type}, part string, text_hash long, mask int"))
 
     repeats = texts.where(possible_copies(judged)).select("doc_id", "text_hash", "text")
-    first = repeats.groupBy("text_hash", "text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    spread = repeats.groupBy("text_hash", "text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Stored, so that the join can split a text with very many copies over tasks.
+    first = settle(spread.where("first_id < last_id").drop("last_id"))
     copies = repeats.join(first, ["text_hash", "text"]).where("doc_id > first_id").select("doc_id", "text_hash").distinct()
     return judged.join(copies.withColumn("copy", F.lit(_COPY)), ["doc_id", "text_hash"], "left").select(
         "doc_id", "part", F.col("mask").bitwiseOR(F.coalesce("copy", F.lit(0))).alias("mask")
