@@ -35,7 +35,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        # Sums in another order differ in the last digits, so large values keep eleven of them.
+        return round(v, 9) if abs(v) < 100 else float(f"{v:.11g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
