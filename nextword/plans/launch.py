@@ -20,6 +20,7 @@ from nextword.operators import model as M
 from nextword.plans import pipeline as P
 from nextword.sources.files import read_library, write_library
 from nextword.sources.sql import write_catalog_table, write_model_jdbc
+from nextword.sources.storage import stored
 
 
 def read_corpus(spark: SparkSession, path: str, delimiter: str = ".") -> DataFrame:
@@ -49,7 +50,8 @@ def run_suggestions_job(
     """
     library = P.build_library(corpus, max_n=max_n)
     write_library(library, output_dir)
-    model = M.build_model(read_library(spark, output_dir), threshold, k)
+    # Stored once: the rows returned are those appended, without earlier runs' rows in the table.
+    model = stored(M.build_model(read_library(spark, output_dir), threshold, k), "model")
     if jdbc_url:
         write_model_jdbc(model, jdbc_url, table, jdbc_properties)
     else:

@@ -34,13 +34,12 @@ def build_suggestions(
     Runs the whole job on the current corpus: the library is written as text
     lines to ``output_dir`` (a new folder by default) and the model, built from
     those lines, is appended to SQL table ``language_model`` of ``database`` (a
-    new catalog database by default). Returns the model rows.
+    new catalog database by default). Returns the rows this run appended.
     """
     out = output_dir or fresh_location(spark, "suggestions-library")
     db = database or fresh_database(spark, "suggestions")
     corpus = load_current_corpus(spark, tables_dir).select("text")
-    run_suggestions_job(spark, corpus, out, MAX_N, THRESHOLD, TOP_K, table=f"{db}.language_model")
-    return spark.table(f"{db}.language_model")
+    return run_suggestions_job(spark, corpus, out, MAX_N, THRESHOLD, TOP_K, table=f"{db}.language_model")
 
 
 def documents_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
+from nextword.sources.storage import stored
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -122,12 +123,12 @@ def build_probability_model(
 ) -> DataFrame:
     """The model with ``phrase_count`` and ``probability = count / phrase_count``.
 
-    Words and n-grams are counted in one pass (orders 1..max_n). A phrase's count
-    is at least the count of any n-gram extending it, so only phrases that reach
-    the threshold can meet the model, and both sides are thresholded before the
-    join.
+    Words and n-grams are counted in one pass (orders 1..max_n), whose frequent rows are
+    stored and then used for both sides of the join. A phrase's count is at least the
+    count of any n-gram extending it, so only phrases that reach the threshold can meet
+    the model.
     """
-    frequent = frequent_library(docs, max_n, 1, threshold, text_col)
+    frequent = stored(frequent_library(docs, max_n, 1, threshold, text_col), "frequent-ngrams")
     is_ngram = F.instr(F.col("ngram"), " ") > 0
     model = M.build_model(frequent.where(is_ngram), threshold, k)
     return M.conditional_probability(model, M.phrase_counts(frequent, max_n - 1))

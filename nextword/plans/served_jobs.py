@@ -12,8 +12,8 @@ from nextword.operators import served as V
 from nextword.plans import pipeline as P
 from nextword.plans.common import CORPUS_CTES, corpus_model, load_current_corpus
 from nextword.operators import ngrams as G
-from nextword.sources.sql import write_catalog_table
-from nextword.sources.storage import fresh_database
+from nextword.sources.sql import read_catalog_partitions, write_catalog_table
+from nextword.sources.storage import fresh_database, stored
 from nextword.sources.tables import read_table
 
 SERVED_COLUMNS = ["starting_phrase", "following_word", "count", "probability", "model_version", "loaded_at"]
@@ -25,13 +25,16 @@ def served_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "served_model", *SERVED_COLUMNS)
 
 
-def read_served_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_served_model(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Every served row exactly as stored, repeats and nulls included.
 
-    The snapshot is read in parallel by file splits; a live database table is
-    read with ``nextword.sources.sql.read_jdbc_split`` split by model_version.
+    The snapshot is loaded into the table ``served_model`` of ``database`` (a new catalog
+    database by default), partitioned by load, and read partition by partition. A
+    database reached over JDBC is read alike by ``nextword.sources.sql.read_jdbc_split``.
     """
-    return served_table(spark, tables_dir)
+    table = f"{database or fresh_database(spark, 'served')}.served_model"
+    write_catalog_table(served_table(spark, tables_dir), table, mode="errorifexists", split_by="model_version")
+    return read_catalog_partitions(spark, table, "model_version").select(*SERVED_COLUMNS)
 
 
 def dedupe_served_model(spark: SparkSession, tables_dir: str, quarantine_table: str | None = None) -> DataFrame:
@@ -74,12 +77,13 @@ def model_churn_between_versions(spark: SparkSession, tables_dir: str) -> DataFr
 def served_probability_update(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Fresh corpus counts and probabilities for every distinct served (phrase, word).
 
-    The corpus is counted up to the longest served phrase with its next word, so
-    partial sums rather than occurrences cross the network, and the counts are
-    then joined to the served pairs. The refreshed rows are written to a catalog
-    table (a new one per run unless ``database`` is given).
+    Only n-grams of the lengths that occur in the served table are counted, and partial
+    sums rather than occurrences cross the network. All served rows are then written
+    anew with the fresh count and probability, and the view ``served_model`` of
+    ``database`` (a new catalog database by default) is switched to them.
     """
-    pairs = served_table(spark, tables_dir).select(*V.PAIR).distinct()
+    served = served_table(spark, tables_dir)
+    pairs = served.select(*V.PAIR).distinct()
     plain = T.is_plain_phrase
     wanted_ngrams = pairs.where(plain("starting_phrase") & plain("following_word")).select(
         F.concat("starting_phrase", F.lit(" "), "following_word").alias("ngram")
@@ -87,29 +91,32 @@ def served_probability_update(spark: SparkSession, tables_dir: str, database: st
     wanted_phrases = pairs.where(plain("starting_phrase")).select(F.col("starting_phrase").alias("ngram"))
     wanted = wanted_ngrams.unionByName(wanted_phrases).distinct()
 
-    longest = wanted.agg(F.max(F.size(F.split("ngram", " ")))).first()[0] or 1
-    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), longest, 1)
-    counts = G.count_ngrams(occurrences).join(wanted, "ngram", "left_semi")
+    # One entry per number of words.
+    orders = sorted(row[0] for row in wanted.select(F.size(F.split("ngram", " "))).distinct().collect()) or [1]
+    strings = P.corpus_token_strings(load_current_corpus(spark, tables_dir).select("text"))
+    found = [T.ngram_strings_of_token_string("tokens_text", n, n) for n in orders]
+    occurrences = strings.select(F.explode(F.concat(*found)).alias("ngram"))
+    counts = stored(G.count_ngrams(occurrences).join(wanted, "ngram", "left_semi"), "served-counts")
 
     ngram_counts = counts.select(F.col("ngram").alias("_ngram"), F.col("count").alias("corpus_count"))
     phrase_counts = counts.select(F.col("ngram").alias("_phrase"), F.col("count").alias("phrase_count"))
     keyed = pairs.withColumn("_ngram", F.concat("starting_phrase", F.lit(" "), "following_word"))
-    result = (
+    scored = (
         keyed.join(ngram_counts, "_ngram", "left")
         .join(phrase_counts, keyed["starting_phrase"] == phrase_counts["_phrase"], "left")
-        .select(
-            *V.PAIR,
-            F.coalesce("corpus_count", F.lit(0)).cast("long").alias("corpus_count"),
-            F.coalesce("phrase_count", F.lit(0)).cast("long").alias("phrase_count"),
-        )
-        .withColumn(
-            "probability",
-            F.when(F.col("phrase_count") > 0, F.col("corpus_count") / F.col("phrase_count")).cast("double"),
-        )
+        .select(*V.PAIR, *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("corpus_count", "phrase_count")))
     )
+    probability = F.when(F.col("phrase_count") > 0, F.col("corpus_count") / F.col("phrase_count")).cast("double")
+    fresh = stored(scored.withColumn("probability", probability), "served-probabilities")
+
+    old, new = served.drop("count", "probability").alias("old"), fresh.alias("new")
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in V.PAIR]
+    updated = old.join(new, same).select("old.*", F.col("new.corpus_count").alias("count"), "new.probability").select(*SERVED_COLUMNS)
     db = database or fresh_database(spark, "served_refresh")
-    write_catalog_table(result, f"{db}.served_probabilities")
-    return spark.table(f"{db}.served_probabilities")
+    table = f"{db}.served_model_{uuid4().hex[:12]}"
+    write_catalog_table(updated, table)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.served_model AS SELECT * FROM {table}")
+    return fresh
 
 
 # --- SQL statements of the same results (see nextword.plans.common) ---------

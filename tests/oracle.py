@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 from pathlib import Path
@@ -58,3 +60,11 @@ def assert_same(df, sql: str, tables_dir: Path, check_columns: bool = True):
         f"{len(expected)} expected rows, {len(got)} rows; "
         f"missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"
     )
+
+
+def plan_of(df) -> str:
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

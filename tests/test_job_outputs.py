@@ -1,9 +1,13 @@
 """What jobs leave behind: files that keep texts as they are, tables that survive a second run."""
 
+import re
+
 from nextword.operators.text import split_records
-from nextword.plans import model_jobs, served_jobs
+from nextword.plans import corpus_jobs, model_jobs, served_jobs
 from nextword.sources.files import read_whole_files, write_document_files
+from nextword.sources.sql import read_catalog_partitions, write_catalog_table
 from nextword.sources.storage import fresh_database, fresh_location
+from oracle import plan_of
 from pyspark.sql import functions as F
 
 
@@ -24,6 +28,52 @@ def test_second_merge_into_a_database_replaces_the_first(spark, data_root):
     assert served_jobs.upsert_served_model(spark, str(data_root / "sf0.001"), database).count() == first > 0
 
 
+def test_served_rows_are_read_partition_by_partition(spark, data_root):
+    database = fresh_database(spark, "served_parts")
+    got = served_jobs.read_served_model(spark, str(data_root / "odd"), database)
+    source = served_jobs.served_table(spark, str(data_root / "odd"))
+    versions = source.select("model_version").distinct().count()
+    assert len(spark.sql(f"SHOW PARTITIONS {database}.served_model").collect()) == versions > 1
+    assert len(re.findall(r"PartitionFilters: \[[^\n]*model_version#", plan_of(got))) == versions
+    assert got.exceptAll(source).isEmpty() and source.exceptAll(got).isEmpty()
+
+
+def test_partitions_with_and_without_a_value(spark):
+    table = f"{fresh_database(spark, 'parts')}.numbers"
+    rows = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
+    write_catalog_table(spark.createDataFrame(rows, "part long, name string"), table, split_by="part")
+    assert sorted(map(tuple, read_catalog_partitions(spark, table, "part").select("part", "name").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_rejected_documents_are_set_aside(spark, data_root):
+    database = fresh_database(spark, "validated")
+    report = corpus_jobs.corpus_validation_report(spark, str(data_root / "odd"), database)
+    rejected = {r.doc_id: r.status for r in spark.table(f"{database}.rejected_documents").collect()}
+    assert rejected == {r.doc_id: r.status for r in report.collect() if r.n_ngrams == 0} and {"removed", "no_words"} <= set(rejected.values())
+
+
+def test_served_table_gets_fresh_counts(spark, data_root):
+    database = fresh_database(spark, "rescored")
+    for _ in range(2):
+        fresh = served_jobs.served_probability_update(spark, str(data_root / "odd"), database)
+    served = served_jobs.served_table(spark, str(data_root / "odd"))
+    table = spark.table(f"{database}.served_model")
+    keys = ["starting_phrase", "following_word", "model_version", "loaded_at"]
+    assert table.select(*keys).exceptAll(served.select(*keys)).isEmpty() and table.count() == served.count()
+    known = {(r.starting_phrase, r.following_word): (r.corpus_count, r.probability) for r in fresh.collect()}
+    assert {(r.starting_phrase, r.following_word): (r["count"], r.probability) for r in table.collect()} == known
+
+
+def test_second_build_returns_its_own_rows(spark, data_root):
+    database = fresh_database(spark, "built_twice")
+    first = model_jobs.build_suggestions(spark, str(data_root / "odd"), database=database).count()
+    assert model_jobs.build_suggestions(spark, str(data_root / "odd"), database=database).count() == first > 0
+
+
+def test_probabilities_count_the_corpus_once(spark, data_root):
+    assert "corpus_docs" not in plan_of(model_jobs.probability_model(spark, str(data_root / "sf0.001")))
+
+
 def test_second_load_returns_its_own_rows(spark, data_root):
     database = fresh_database(spark, "loaded_twice")
     first = model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count()

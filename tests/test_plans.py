@@ -1,14 +1,12 @@
 """The physical plans Spark picks for the main jobs: limits before shuffles, no Python
 in the hot path, no nested-loop joins, only the needed columns read."""
 
-import contextlib
-import io
-
 import pytest
 
 from pyspark.sql import functions as F
 
 from nextword.plans import common, lookup_jobs, model_jobs, pipeline
+from oracle import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -16,13 +14,6 @@ def tables(data_root):
     return str(data_root / "sf0.001")
 
 
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def test_flagship_plan(spark, tables):
     plan = plan_of(model_jobs.documents_suggestions(spark, tables))
     assert "WindowGroupLimit" in plan
