@@ -84,7 +84,7 @@ def _templates() -> tuple[tuple[str, str], ...]:
 
 
 TEMPLATES = _templates()
-# Passages of long templates begin at every so many-th part of the template's length.
+# Passages of long templates are first tried from every so many-th part of the template's length.
 STARTS = 32
 
 
@@ -196,12 +196,28 @@ def find_licences(
     # Generating the templates, unlike filtering for them, computes the comparison once.
     compared = met.select("row", "doc_id", "pairs", F.explode(near).alias("t"))
     shared = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: _in_table(F.col("t.table"), hit["pair"]))
-    grouped = compared.select("row", "doc_id", "t.licence", "t.length", F.size("t.table").alias("size"), F.sort_array(shared).alias("shared"))
+    grouped = compared.select("row", "doc_id", "t.licence", "t.length", "t.need", F.size("t.table").alias("size"), F.sort_array(shared).alias("shared"))
     before = lambda hit, i: F.when(F.get("shared", i - 1)["pair"] == hit["pair"], F.get("shared", i - 1)["at"]).otherwise(-1)
     hits = F.sort_array(F.transform("shared", lambda hit, i: F.struct(hit["at"].alias("at"), before(hit, i).alias("before"))))
-    starts = F.sequence(F.lit(0), F.size("hits") - 1, F.greatest(F.lit(1), F.floor(F.col("size") / STARTS).cast("int")))
-    tried = grouped.select("row", "doc_id", "licence", "length", "size", hits.alias("hits")).select(
-        "row", "doc_id", F.transform(starts, lambda start: _passage("hits", start)).alias("tried")
+    step = F.greatest(F.lit(1), F.floor(F.col("size") / STARTS).cast("int"))
+    rough = grouped.select("row", "doc_id", "licence", "length", "size", "need", step.alias("step"), hits.alias("hits")).select(
+        "*", F.transform(F.sequence(F.lit(0), F.size("hits") - 1, F.col("step")), lambda start: _passage("hits", start)).alias("rough")
+    )
+    # From the next start tried, a passage at the limit lacks less than a step of its pairs
+    # and stays above this. Where no start around a near miss reaches the limit, all
+    # starts before it are tried.
+    lacking = F.col("step") - 1
+    least = 2 * (F.col("need") - lacking) / (2 * F.col("need") / similarity - lacking) - 1e-9
+    reaches = lambda at: F.coalesce(F.get("rough", at)["similarity"] >= similarity, F.lit(False))
+    missed = F.filter(
+        F.transform("rough", lambda passage, at: F.struct(passage["similarity"].alias("similarity"), at.alias("at"))),
+        lambda one: (one["similarity"] >= F.col("least")) & ~reaches(one["at"] - 1) & ~reaches(one["at"]) & ~reaches(one["at"] + 1),
+    )
+    between = F.when(F.col("step") > 1, F.flatten(F.transform(
+        missed, lambda one: F.sequence(F.greatest(F.lit(0), (one["at"] - 1) * F.col("step") + 1), one["at"] * F.col("step"))
+    ))).otherwise(F.array().cast("array<int>"))
+    tried = rough.withColumn("least", least).select(
+        "row", "doc_id", F.concat("rough", F.transform(between, lambda start: _passage("hits", start))).alias("tried")
     )
     alike = tried.select("row", "doc_id", F.explode(F.filter("tried", lambda passage: passage["similarity"] >= similarity)).alias("passage"))
     passages = alike.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
