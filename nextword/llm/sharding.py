@@ -1,40 +1,60 @@
 """Sharding by longest-processing-time scheduling: large groups first, each to the lightest shard.
 
-Documents with equal texts form a group that stays in one shard. Groups above a
-fixed fraction of all bytes are scheduled one by one; there can be only a bounded
-number of them. All smaller groups are gathered into a fixed number of bundles by
-hash and the bundles are scheduled like groups. The schedule is therefore made
-from at most ``PIECES`` groups and ``PIECES`` bundles at any table size, and shards
-differ by less than about one part in ``PIECES`` of all bytes, unless a single
-group is larger than a shard's share.
+Documents with equal texts form a group that stays in one shard. Groups of equal size are
+interchangeable, so the schedule is made for runs of them: how many of a run's groups each
+shard takes follows from the loads before the run. The driver sees one entry per distinct
+group size, of which ``t`` bytes hold at most the square root of ``2 t``; groups are
+numbered within their run by the cluster and take the shard of their number.
 """
 
 from __future__ import annotations
 
 from heapq import heapify, heapreplace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.llm.shared import id_key, settle, text_or_empty
 from nextword.sources.tables import read_table
 
 SHARDS = 16
-PIECES = 8192
-# Rows of a shard are numbered in this many chunks, so that no task numbers a whole shard.
+# Rows that are numbered together go to this many tasks.
 CHUNKS = 256
 
 
-def schedule(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int]]:
-    """Place ``(name, size)`` items, largest first, in the shard with the least so far: ``(name, shard)``."""
-    load = [(0, shard) for shard in range(shards)]
-    heapify(load)
-    placed = []
-    for name, size in sorted(sizes, key=lambda item: (-item[1], item[0])):
-        least, shard = load[0]
-        heapreplace(load, (least + size, shard))
-        placed.append((name, shard))
-    return placed
+def schedule(runs: list[tuple[int, int]], shards: int) -> np.ndarray:
+    """Place runs of ``(size, groups)``, largest size first, each group in the shard with the least so far.
+
+    Returns for every run how many groups the shards up to each one take together.
+    """
+    loads, taken = np.zeros(shards, np.int64), np.zeros((len(runs), shards), np.int64)
+    for run, (size, groups) in enumerate(runs):
+        if groups > shards:
+            # Up to a common level every shard has taken all it can; the last groups go one by one.
+            low, high = int(loads.min()), int(loads.min()) + size * groups
+            while low < high:
+                level = (low + high + 1) // 2
+                low, high = (level, high) if np.maximum(-((loads - level) // size), 0).sum() <= groups else (low, level - 1)
+            taken[run] = np.maximum(-((loads - low) // size), 0)
+        heap = [(int(load), shard) for shard, load in enumerate(loads + taken[run] * size)]
+        heapify(heap)
+        for _ in range(groups - int(taken[run].sum())):
+            least, shard = heap[0]
+            heapreplace(heap, (least + size, shard))
+            taken[run, shard] += 1
+        loads += taken[run] * size
+    return taken.cumsum(axis=1)
+
+
+def _numbered(rows: DataFrame, by: str, within: list[Column | str], name: str) -> DataFrame:
+    """Number the rows that share ``by`` from 0 without gaps, spread over tasks by ``chunk``."""
+    counts = rows.groupBy(by, "chunk").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy(by).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = settle(counts.select(by, "chunk", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
+    place = F.row_number().over(Window.partitionBy(by, "chunk").orderBy(*within)) - 1
+    return rows.select("*", place.alias("place")).join(starts, [by, "chunk"]).withColumn(name, F.col("start") + F.col("place")).drop("chunk", "start", "place")
 
 
 def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS) -> DataFrame:
@@ -46,7 +66,7 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal sizes and not stable places. A null text counts as empty. Repeated rows
     get a slot each. An empty table gives no rows; other columns are ignored.
     """
-    text = text_or_empty(text_col)
+    text, spark = text_or_empty(text_col), docs.sparkSession
     rows = settle(
         docs.select(
             F.col(id_col).alias("doc_id"),
@@ -56,38 +76,19 @@ def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    groups = settle(rows.groupBy("group").agg(F.sum("size").alias("bytes")))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    large = F.col("bytes") * PIECES >= total
-    spark = docs.sparkSession
-
-    # At most PIECES groups hold a PIECES-th of all bytes each; bundles number PIECES by construction.
-    alone = [(r["group"], r["bytes"]) for r in groups.where(large).collect()]
-    bundle = F.pmod("group", F.lit(PIECES))
-    bundles = [(r["name"], r["bytes"]) for r in groups.where(~large).groupBy(bundle.alias("name")).agg(F.sum("bytes").alias("bytes")).collect()]
-    names = [("group", *item) for item in alone] + [("bundle", *item) for item in bundles]
-    placed = [(*names[at][:2], shard) for at, shard in schedule([(at, item[2]) for at, item in enumerate(names)], shards)]
-    places = spark.createDataFrame(placed, "kind string, name long, shard int")
-
-    def of(kind: str, name: str, shard: str) -> DataFrame:
-        return F.broadcast(places.where(F.col("kind") == kind).select(F.col("name").alias(name), F.col("shard").alias(shard)))
-
-    located = (
-        rows.withColumn("bundle", bundle)
-        .join(of("group", "group", "own"), "group", "left")
-        .join(of("bundle", "bundle", "shared"), "bundle", "left")
-        .select("doc_id", "size", "text_crc32", "row", F.coalesce("own", "shared").alias("shard"), F.pmod(F.xxhash64("row"), F.lit(CHUNKS)).alias("chunk"))
-    )
-    # A slot is the rows in earlier chunks of the shard plus the place within the chunk.
-    counts = located.groupBy("shard", "chunk").agg(F.count(F.lit(1)).alias("rows"))
-    earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "chunk", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy(id_key("doc_id"), "row")) - 1
-    # One row per shard and chunk: at most shards * CHUNKS.
-    numbered = located.select("*", place.alias("place")).join(F.broadcast(starts), ["shard", "chunk"])
-    return numbered.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("start") + F.col("place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    chunk = lambda key: F.pmod(F.xxhash64(key, F.lit(1)), F.lit(CHUNKS)).alias("chunk")
+    groups = settle(rows.groupBy("group").agg(F.sum("size").alias("bytes")).select("*", chunk("group")))
+    runs = groups.groupBy("bytes").agg(F.count(F.lit(1)).alias("groups")).orderBy(F.desc("bytes")).toArrow()
+    upto = schedule(list(zip(runs["bytes"].to_pylist(), runs["groups"].to_pylist())), shards)
+    ends = pa.ListArray.from_arrays(np.arange(0, upto.size + 1, shards, dtype=np.int32), upto.ravel())
+    places = spark.createDataFrame(pa.table([runs["bytes"].combine_chunks(), ends], ["bytes", "upto"]))
+
+    shard = F.size(F.filter("upto", lambda end: end <= F.col("number"))).alias("shard")
+    # Stored, so that the join can split a group with very many rows over tasks.
+    placed = settle(_numbered(groups, "bytes", ["group"], "number").join(places, "bytes").select("group", shard))
+    located = rows.join(placed, "group").select("doc_id", "size", "text_crc32", "row", "shard", chunk("row"))
+    return _numbered(located, "shard", [id_key("doc_id"), "row"], "slot").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
