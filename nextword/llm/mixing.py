@@ -6,8 +6,8 @@ probabilities two at a time: words move from one document to the other until one
 of them has probability 0 or 1, so the source's expected words never change. A
 task settles up to ``GROUP_ROWS`` documents and passes on the one left open; the
 open ones of many tasks meet in the next level of a tree, until one document per
-source remains and is rounded alone. A source therefore misses its target by less
-than its largest document, however many rows it has.
+source remains and goes to the nearer side. A source therefore misses its target by at
+most half of a document, however many rows it has.
 """
 
 from __future__ import annotations
@@ -116,15 +116,16 @@ def mix_sources(
     )
     rounded, left = [], named.agg(F.max("groups")).first()[0] or 1
     while True:
-        seen = settle(level.groupBy("name", "group").applyInPandas(_round_group, level.schema))
+        # Dealt by both columns, so that a large source's groups go to many tasks.
+        dealt = level.repartition("name", "group").groupBy("name", "group")
+        seen = settle(dealt.applyInPandas(_round_group, level.schema))
         rounded.append(seen.where("chance IN (0, 1)"))
         level = seen.where("chance NOT IN (0, 1)").withColumn("group", F.floor(F.col("group") / GROUP_ROWS))
         if left == 1:
             break
         left = -(-left // GROUP_ROWS)
-    # One document per source is still open: a draw fixed by its identifier decides.
-    draw = F.pmod(F.xxhash64("order"), F.lit(1_000_003)) / 1_000_003
-    rounded.append(level.withColumn("chance", (draw < F.col("chance")).cast("double")))
+    # One document per source is still open, and no other can make up for it.
+    rounded.append(level.withColumn("chance", (F.col("chance") >= 0.5).cast("double")))
     decided = rounded[0]
     for more in rounded[1:]:
         decided = decided.unionByName(more)

@@ -6,6 +6,8 @@ import re
 import textwrap
 from collections import defaultdict
 from hashlib import sha1, sha256
+from heapq import heapify, heapreplace
+from itertools import accumulate
 
 import pytest
 from pyarrow.fs import FileSystem
@@ -123,7 +125,7 @@ def test_mix_keeps_sources_near_their_targets(spark):
         taken[row.source] += row.taken
         target[row.source] = row.target
         assert row.taken <= 2 * row.size
-    assert len(found) == len(rows) and all(abs(taken[s] - target[s]) <= 40 for s in target)
+    assert len(found) == len(rows) and all(abs(taken[s] - target[s]) <= 20 for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(r.size for r in found)) < 1e-6
 
 
@@ -152,7 +154,48 @@ def test_shards_are_even_and_gapless(docs):
         slots[row.shard].append(row.slot)
         places[row.text_crc32, row.size].add(row.shard)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and all(len(p) == 1 for p in places.values())
-    assert sharding.schedule([(1, 5), (2, 4), (3, 3), (4, 3)], 2) == [(1, 0), (2, 1), (3, 1), (4, 0)]
+
+
+def test_runs_are_scheduled_like_single_groups():
+    draw = random.Random(2)
+    for _ in range(50):
+        runs = sorted({draw.randint(1, 60): draw.choice([1, 2, 5, 40, 300]) for _ in range(12)}.items(), reverse=True)
+        loads, counts = [0] * 5, []
+        for size, groups in runs:
+            counts.append([0] * 5)
+            for _ in range(groups):
+                shard = loads.index(min(loads))
+                loads[shard] += size
+                counts[-1][shard] += 1
+        assert sharding.schedule(runs, 5).tolist() == [list(accumulate(row)) for row in counts]
+
+
+def test_shards_hold_what_a_heap_of_single_groups_gives(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id * id % 997)) AS text")
+    loads, groups, expected = defaultdict(int), defaultdict(int), [0] * 7
+    for row in sharding.shard_documents(docs, shards=7).collect():
+        loads[row.shard] += row.size
+        groups[row.text_crc32] += row.size
+    heapify(expected)
+    for size in sorted(groups.values(), reverse=True):
+        heapreplace(expected, expected[0] + size)
+    assert sorted(loads.values()) == sorted(expected)
+
+
+def test_long_passages_just_above_the_limit_are_found_anywhere(spark):
+    text = dict(licences.TEMPLATES)["Apache-2.0"].split()
+    pairs = lambda words: set(zip(words, words[1:]))
+    words = lambda part: re.findall("[a-z0-9]+", " ".join(part).lower())
+    whole = len(pairs(words(text)))
+    length = next(n for n in range(len(text)) if 2 * (got := len(pairs(words(text[250 : 250 + n])))) / (got + whole) > 0.803)
+    part = " ".join(text[250 : 250 + length])
+    # Single word pairs of the licence stand before the passage, so that it begins at another shared pair each time.
+    before = lambda n: " ".join(f"{text[7 * i]} {text[7 * i + 1]} filler{i} " + "word " * 30 for i in range(n))
+    rows = [(n, f"{before(n)} {part} and nothing more") for n in range(14)]
+    found = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.licence == "Apache-2.0"}
+    alone = found[0].similarity
+    assert 0.8 <= alone < 0.83 and set(found) == set(range(14))
+    assert all(0.8 <= r.similarity <= alone + 1e-9 and r.passages == 1 for r in found.values())
 
 
 def test_url_rules_and_odd_urls(spark):
