@@ -6,9 +6,10 @@
    on at least ``matches`` coordinates must share one of the rarest
    ``shared - matches + 1`` postings of either, so the most frequent postings are
    skipped, and texts with fewer than ``matches`` shared postings drop out.
-3. Texts under a common posting fall into one cell. Within a cell, agreeing
-   coordinates are counted for all texts at once and links are confirmed on the
-   full shingle sets. Large cells are cut into parts, and some texts visit every part.
+3. Texts under a common posting fall into one cell. Within a cell, the coordinates that
+   two texts agree on are counted for all pairs at once. Only pairs with at least
+   ``matches`` of them are compared on their full shingle sets. Large cells are cut into
+   parts, and some texts visit every part.
    What this has joined needs no more comparing: only the texts outside the cell's
    largest group then meet all others. Tasks return links between groups, never all
    pairs.
@@ -46,14 +47,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, coordinates: int) ->
     hashes, (multipliers, offsets) = WordHashes(), permutations(coordinates)
     for batch in batches:
         sizes, digests, signatures = [], [], []
-        for text in batch.column(1):
+        for text in batch.column("text"):
             found = shingle_set(text.as_py(), hashes, words)
             sizes.append(len(found))
             digests.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            signatures.append(signature(found, multipliers, offsets).view(np.int32) if len(found) else None)
+            signatures.append(signature(found, multipliers, offsets).view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-            ["doc_id", "n_shingles", "set_digest", "signature"],
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
+            ["doc_id", "text_hash", "n_shingles", "set_digest", "signature"],
         )
 
 
@@ -64,8 +65,8 @@ def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             part = batch.slice(at, 64)
             sets = [shingle_set(text.as_py(), hashes, words).view(np.int64) for text in part.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("label", "cell", "tasks")), pa.array(sets, pa.list_(pa.int64()))],
-                ["label", "cell", "tasks", "shingles"],
+                [*(part.column(c) for c in ("label", "cell", "tasks", "signature")), pa.array(sets, pa.list_(pa.int64()))],
+                ["label", "cell", "tasks", "signature", "shingles"],
             )
 
 
@@ -86,11 +87,24 @@ def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     return common
 
 
-def _links(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
+def agreeing(signatures: np.ndarray) -> np.ndarray:
+    """On how many coordinates every two signatures agree."""
+    count = np.zeros((len(signatures), len(signatures)), np.int16)
+    for values in signatures.T:
+        count += values[:, None] == values[None, :]
+    return count
+
+
+def _links(texts: pd.DataFrame, percent: int, matches: int) -> pd.DataFrame:
     """Each label in a task with the smallest one that its texts are linked to, directly or through others."""
+    met = agreeing(np.stack(texts["signature"])) >= matches
+    partnered = met.sum(axis=1) > 1
+    if not partnered.any():
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    texts, met = texts[partnered], met[partnered][:, partnered]
     sets, labels = list(texts["shingles"]), texts["label"].to_numpy()
     sizes, common = np.array([len(s) for s in sets]), common_counts(sets)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = met & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
     np.fill_diagonal(linked, True)
     low, before = labels.copy(), None
     while before is None or (low != before).any():
@@ -100,14 +114,14 @@ def _links(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": labels[moved], "b": low[moved]}).drop_duplicates()
 
 
-def _compare(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found where texts meet: ``members`` lists the ``tasks`` in a ``cell`` that each text goes to, and its ``label``."""
+def _compare(texts: DataFrame, members: DataFrame, words: int, percent: int, matches: int) -> DataFrame:
+    """Links found where texts meet: ``members`` lists the ``tasks`` in a ``cell`` that each text goes to, its ``label`` and ``signature``."""
     return settle(
         texts.join(members, "doc_id")
-        .mapInArrow(partial(_shingles, words=words), "label long, cell long, tasks array<int>, shingles array<bigint>")
-        .select("label", "cell", "shingles", F.explode("tasks").alias("task"))
+        .mapInArrow(partial(_shingles, words=words), "label long, cell long, tasks array<int>, signature array<bigint>, shingles array<bigint>")
+        .select("label", "cell", "signature", "shingles", F.explode("tasks").alias("task"))
         .groupBy("cell", "task")
-        .applyInPandas(lambda met: _links(met, percent), "a long, b long")
+        .applyInPandas(lambda met: _links(met, percent, matches), "a long, b long")
     )
 
 
@@ -116,14 +130,14 @@ def _parts() -> Column:
     return F.greatest(F.ceil(F.count(F.lit(1)) / PART_TEXTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int")
 
 
-def _groups(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """Groups of linked texts (``node, component``) among ``placed`` ones: ``doc_id, cell, n_shingles``."""
+def _groups(texts: DataFrame, placed: DataFrame, words: int, percent: int, matches: int) -> DataFrame:
+    """Groups of linked texts (``node, component``) among ``placed`` ones: ``doc_id, cell, n_shingles, signature``."""
     every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
     dealt = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
     members = settle(placed.join(placed.groupBy("cell").agg(_parts().alias("parts")), "cell").withColumn("part", dealt("parts")))
     visits = (F.col("doc_id") == F.col("cell")) | (F.pmod(F.xxhash64("doc_id", "cell"), F.col("parts") * VISITOR_SHARE) == 0)
     tasks = F.when(visits, every("parts")).otherwise(F.array("part"))
-    joined = components(_compare(texts, members.select("doc_id", F.col("doc_id").alias("label"), "cell", tasks.alias("tasks")), words, percent))
+    joined = components(_compare(texts, members.select("doc_id", F.col("doc_id").alias("label"), "cell", tasks.alias("tasks"), "signature"), words, percent, matches))
 
     large = members.where("parts > 1").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     large = settle(large.select("*", F.coalesce("component", "doc_id").alias("label")))
@@ -133,15 +147,15 @@ def _groups(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> Da
     # Task (block, part): the outside texts of a block meet all texts of a part.
     own = F.when(F.col("outside"), F.transform(every("parts"), lambda part: dealt("blocks") * F.col("parts") + part)).otherwise(F.array().cast("array<int>"))
     met = F.transform(every("blocks"), lambda block: block * F.col("parts") + F.col("part"))
-    rest = marked.join(blocks, "cell").select("doc_id", "label", "cell", F.array_union(own, met).alias("tasks"))
-    more = _compare(texts, rest, words, percent)
+    rest = marked.join(blocks, "cell").select("doc_id", "label", "cell", F.array_union(own, met).alias("tasks"), "signature")
+    more = _compare(texts, rest, words, percent, matches)
     return joined if more.isEmpty() else components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def _cells(sets: DataFrame, matches: int) -> DataFrame:
     """Texts that share a posting they can't do without: ``node, component``."""
     posts = sets.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
-        "doc_id", (F.col("coordinate").cast("long") * 2**32 + F.col("value")).alias("posting")
+        "doc_id", F.shiftleft("value", 5).bitwiseXOR(F.col("coordinate").cast("long")).alias("posting")
     )
     shared = posts.groupBy("posting").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     ranked = (
@@ -170,7 +184,7 @@ def find_near_copies(
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` % of their union.
 
-    Returns one row per input row: ``doc_id, n_shingles, component_id, kept``.
+    Returns one row per input row: ``doc_id, n_shingles, component_id, kept, text_hash``.
     ``component_id`` is the smallest identifier reachable over links; the document
     of that identifier is kept. Identifiers are whole numbers.
 
@@ -181,9 +195,9 @@ def find_near_copies(
     columns are ignored.
     """
     sketch = settle(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(text_col).alias("text_hash")).mapInArrow(
             partial(_sketch, words=words, coordinates=coordinates),
-            "doc_id long, n_shingles long, set_digest binary, signature array<int>",
+            "doc_id long, text_hash long, n_shingles long, set_digest binary, signature array<bigint>",
         )
     )
     sets = (
@@ -193,10 +207,10 @@ def find_near_copies(
     )
     cells = _cells(sets.select("doc_id", "signature"), matches)
     placed = cells.select(F.col("node").alias("doc_id"), F.col("component").alias("cell")).join(
-        sets.select("doc_id", "n_shingles"), "doc_id"
+        sets.select("doc_id", "n_shingles", "signature"), "doc_id"
     )
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = _groups(texts, placed, words, percent)
+    found = _groups(texts, placed, words, percent, matches)
     classes = (
         sets.select("set_digest", F.col("doc_id").alias("node"))
         .join(found, "node", "left")
@@ -204,17 +218,21 @@ def find_near_copies(
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
-        sketch.select("doc_id", "n_shingles", "set_digest")
+        sketch.select("doc_id", "text_hash", "n_shingles", "set_digest")
         .join(classes, "set_digest", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
     )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    kept = find_near_copies(docs, id_col, text_col).where("kept").select(id_key("doc_id").alias("key"))
+    """One document of each group of near-duplicates, with all its columns.
+
+    Different texts under the identifier that stays all stay.
+    """
+    key = lambda identifier, text_hash: F.concat_ws("/", id_key(identifier), text_hash.cast("string"))
+    kept = find_near_copies(docs, id_col, text_col).where("kept").select(key("doc_id", F.col("text_hash")).alias("key"))
     numbered = docs.where(F.col(id_col).isNotNull())
-    return keep_rows(numbered, id_key(id_col), kept).unionByName(docs.where(F.col(id_col).isNull()))
+    return keep_rows(numbered, key(id_col, F.xxhash64(text_col)), kept).unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

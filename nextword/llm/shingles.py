@@ -53,14 +53,16 @@ def shingle_set(text: str | None, hashes: WordHashes, words: int = 5) -> np.ndar
 def permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """Multipliers and offsets of the signature's hash functions, always the same ones."""
     rng = np.random.default_rng(20_111)
-    odd = rng.integers(0, 2**31, coordinates, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    return odd[:, None], rng.integers(0, 2**32, coordinates, dtype=np.uint32)[:, None]
+    odd = rng.integers(0, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return odd[:, None], rng.integers(0, 2**64, coordinates, dtype=np.uint64)[:, None]
 
 
-def signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray, block: int = 4096) -> np.ndarray:
-    """Smallest 32-bit value per hash function over a non-empty shingle set, ``block`` shingles at a time."""
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(len(multipliers), np.iinfo(np.uint32).max, np.uint32)
-    for at in range(0, len(short), block):
-        np.minimum(low, (short[at : at + block] * multipliers + offsets).min(axis=1), out=low)
+def signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray, block: int = 1024) -> np.ndarray:
+    """Smallest value per hash function over a non-empty shingle set, ``block`` shingles at a time.
+
+    Values have 64 bits, so that texts agree by a common shingle and hardly ever by chance.
+    """
+    low = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), block):
+        np.minimum(low, (shingles[at : at + block] * multipliers + offsets).min(axis=1), out=low)
     return low

@@ -9,6 +9,8 @@ from hashlib import sha1, sha256
 from heapq import heapify, heapreplace
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyarrow.fs import FileSystem
 
@@ -36,7 +38,7 @@ def _bare(text):
 
 
 def test_exact_copies(docs):
-    found = exact_dedup.find_copies(docs, runs=8, fan_in=2).collect()
+    found = exact_dedup.find_copies(docs, run_rows=1, fan_in=2).collect()
     groups = defaultdict(list)
     for row in docs.collect():
         groups[sha256(_bare(row.text).encode()).hexdigest()].append((-len(row.text or ""), row.doc_id is None, row.doc_id))
@@ -117,6 +119,24 @@ def test_licences_in_their_usual_layout(spark):
     assert found["line", "MIT"].similarity == 1 and found["twice", "MIT"].passages == 2
 
 
+def test_texts_that_agree_by_chance_are_not_compared(monkeypatch):
+    signatures = np.arange(96).reshape(3, 32)
+    signatures[1, :13] = signatures[0, :13]
+    texts = pd.DataFrame({"label": [1, 2, 3], "signature": list(signatures), "shingles": [np.arange(4)] * 3})
+    monkeypatch.setattr(near_dedup, "common_counts", None)
+    assert near_dedup._links(texts, 75, 14).empty
+    monkeypatch.undo()
+    assert near_dedup._links(texts, 75, 13).to_dict("list") == {"a": [2], "b": [1]}
+
+
+def test_different_texts_with_one_identifier_all_stay(spark):
+    rows = [(1, "one text of its own here"), (1, "quite another text than that"), (1, "one text of its own here"), (2, "One text of its own here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.drop_near_copies(docs).collect())) == [rows[0], rows[1]]
+    same = spark.createDataFrame([(1, "a b"), (1, " a b "), (2, "a b")], "doc_id long, text string")
+    assert list(map(tuple, exact_dedup.drop_copies(same).collect())) == [(1, " a b ")]
+
+
 def test_mix_keeps_sources_near_their_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i * 13 % 40)), (None, "a", "b", "c")[i % 4]) for i in range(1200)] + [(None, None, None)]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
