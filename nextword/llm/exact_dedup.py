@@ -27,11 +27,11 @@ def normalised(text):
 
 
 def find_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = 64, fan_in: int = 8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_rows: int = 50_000, fan_in: int = 8
 ) -> DataFrame:
     """Group documents with the same text up to white space; one row per input row.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``. The longest
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256, n_chars``. The longest
     original text of a group stays, then the smallest identifier; among repeated
     rows exactly one stays. A null text counts as empty, and all texts without
     visible characters are copies of each other. A null identifier loses ties
@@ -51,7 +51,10 @@ def find_copies(
             F.xxhash64(bare).alias("proof"),
             F.monotonically_increasing_id().alias("row"),
         )
-    ).withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)))
+    )
+    # Runs of about equal size, so that a text copied into a third of all rows is spread at any size.
+    runs = max(64, -(-rows.count() // run_rows))
+    rows = rows.withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)))
 
     best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
     first = rows.groupBy("run", "digest", "proof").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("copies"))
@@ -73,18 +76,19 @@ def find_copies(
         F.col("copies").alias("group_size"),
         (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "n_chars",
     )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
 
-    def key(digest):
-        return F.concat(id_key(id_col), F.lit("/"), digest)
+    def key(identifier, digest, n_chars):
+        return F.concat_ws("/", id_key(identifier), digest, n_chars.cast("string"))
 
-    kept = find_copies(docs, id_col, text_col).where("kept")
-    chosen = kept.select(F.concat(id_key("doc_id"), F.lit("/"), "text_sha256").alias("key"))
-    return keep_rows(docs, key(F.sha2(normalised(text_or_empty(text_col)), 256)), chosen)
+    kept, text = find_copies(docs, id_col, text_col).where("kept"), text_or_empty(text_col)
+    chosen = kept.select(key("doc_id", F.col("text_sha256"), F.col("n_chars")).alias("key"))
+    return keep_rows(docs, key(id_col, F.sha2(normalised(text), 256), F.char_length(text)), chosen)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
