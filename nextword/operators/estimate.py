@@ -1,20 +1,16 @@
 """Cheap estimates of library size and frequent n-grams.
 
 These answer sizing questions without building the full library: distinct
-counts from HyperLogLog sketches, heavy hitters from mergeable frequent-item
-summaries, and counts from a Bernoulli sample of sentences.
+counts from HyperLogLog sketches, heavy hitters from a frequent-items sketch,
+and counts from a Bernoulli sample of sentences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextword.functions import text as T
-from nextword.sources.storage import ensure_checkpoint_dir
 
 
 def approx_distinct_by_order(occurrences: DataFrame, orders, rsd: float = 0.01) -> DataFrame:
@@ -31,72 +27,30 @@ def approx_distinct_by_order(occurrences: DataFrame, orders, rsd: float = 0.01)
     )
 
 
-def misra_gries(counters: int):
-    """A ``mapInPandas`` function keeping a Misra-Gries summary of one partition.
-
-    Input batches hold a column ``ngram``. At most ``counters`` n-grams are
-    tracked; each estimate undercounts by at most (partition rows) / (counters
-    + 1). The partition's row total is emitted as a row with a null n-gram, so
-    the caller gets the total from the same pass.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            summary = summary.add(batch["ngram"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters + 1)-th largest count and drop what falls to zero.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"ngram": summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-        totals = pd.DataFrame({"ngram": [None], "count": [total]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(occurrences: DataFrame, support: float = 0.001, error: float = 0.00002) -> DataFrame:
+def heavy_hitters(occurrences: DataFrame, support: float = 0.001, tracked: int = 200_000) -> DataFrame:
     """N-grams occurring at least ``support`` * T times, T being all occurrences.
 
-    One pass: each partition keeps a Misra-Gries summary of 1 / ``error``
-    counters (bounded memory) and its row total; the summaries are summed per
-    n-gram with one shuffle of at most (partitions x counters) rows and saved as
-    a checkpoint. A summed estimate undercounts by at most ``error`` * T.
-    Reporting estimates of at least 0.75 * ``support`` * T keeps every n-gram
-    with a count of at least ``support`` * T (for ``error`` < support / 4) and no
-    n-gram below half of it. Returns (ngram, estimated_count).
+    One pass with a frequent-items sketch of ``tracked`` n-grams, whose estimates are off
+    by at most about 4 T / ``tracked``. Reporting estimates of at least 0.75 * ``support``
+    * T keeps every n-gram that reaches ``support`` * T and none below half of it. Returns
+    (ngram, estimated_count).
     """
-    spark = occurrences.sparkSession
-    ensure_checkpoint_dir(spark)
-    counters = int(round(1 / error))
-    summaries = occurrences.select("ngram").mapInPandas(misra_gries(counters), "ngram string, count long")
-    merged = summaries.groupBy("ngram").agg(F.sum("count").alias("estimated_count")).checkpoint()
-    total = merged.where(F.col("ngram").isNull()).select(F.max("estimated_count")).scalar()
     floor = 0.75 * support
-    return merged.where(F.col("ngram").isNotNull() & (F.col("estimated_count") >= F.lit(floor) * total)).select(
-        "ngram", F.col("estimated_count").cast("double").alias("estimated_count")
+    # No more than 1 / floor n-grams can have a share of floor.
+    found = occurrences.agg(F.expr(f"approx_top_k(ngram, {int(1 / floor) + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= floor * F.col("total")).select(
+        F.col("item").alias("ngram"), F.col("count").cast("double").alias("estimated_count")
     )
 
 
-def bottom_k_fanout(candidates: DataFrame, k: int = 16384) -> DataFrame:
-    """Per phrase, the number of distinct next words, estimated with a bottom-k sketch.
+def approx_fanout(candidates: DataFrame, precision: int = 14) -> DataFrame:
+    """Per phrase, the number of distinct next words, estimated with a HyperLogLog sketch.
 
-    Each next word is hashed to [0, 1); per phrase only the k smallest hashes are
-    kept, so what one phrase holds is bounded by k. A phrase with fewer than k
-    distinct next words is counted exactly; otherwise the estimate is
-    (k - 1) / (k-th smallest hash), with a relative error of about 1 / sqrt(k).
+    The relative error is about 1.04 / 2^(``precision`` / 2); small sets are counted
+    almost exactly, and their sketches are small.
     """
-    hashed = candidates.select(
-        "starting_phrase",
-        ((F.xxhash64("following_word").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)).alias("h"),
-    )
-    w = Window.partitionBy("starting_phrase").orderBy("h")
-    kept = hashed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    per_phrase = kept.groupBy("starting_phrase").agg(F.count(F.lit(1)).alias("m"), F.max("h").alias("kth"))
-    estimate = F.when(F.col("m") < k, F.col("m").cast("double")).otherwise((F.lit(k) - 1) / F.col("kth"))
-    return per_phrase.select("starting_phrase", estimate.alias("fanout_estimate"))
+    sketch = F.hll_sketch_agg("following_word", precision)
+    return candidates.groupBy("starting_phrase").agg(F.hll_sketch_estimate(sketch).cast("double").alias("fanout_estimate"))
 
 
 def sampled_counts(sentences: DataFrame, fraction: float, seed: int, max_n: int = 5) -> DataFrame:

@@ -28,12 +28,12 @@ def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N-grams with at least a thousandth of all occurrences, from one bounded-memory pass."""
-    return E.heavy_hitters(_occurrences(spark, tables_dir), support=0.001, error=0.00002)
+    return E.heavy_hitters(_occurrences(spark, tables_dir), support=0.001)
 
 
 def approx_phrase_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct next words of every phrase of the library."""
-    return E.bottom_k_fanout(M.split_phrase(corpus_library(spark, tables_dir)))
+    return E.approx_fanout(M.split_phrase(corpus_library(spark, tables_dir)))
 
 
 def sampled_ngram_counts(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:

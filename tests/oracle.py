@@ -23,7 +23,7 @@ TABLES = [
 
 
 def duckdb_rows(sql: str, tables_dir: Path):
-    con = duckdb.connect()
+    con = duckdb.connect(config={"memory_limit": "8GB"})
     for name in TABLES:
         path = Path(tables_dir) / f"{name}.parquet"
         if path.exists():
