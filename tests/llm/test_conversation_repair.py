@@ -2,30 +2,27 @@
 
 import random
 import re
+from heapq import heappop, heappush
 
 from nextword.llm import conversation_repair as C
 
 
 def brute_force(initials, found):
-    """Every string of edits with at most two insertions in a row, tried out."""
-    best = None
-    stack = [(0, 0, "", "")]
-    while stack:
-        at, cost, audit, roles = stack.pop()
-        if best and cost > best[0]:
-            continue
+    """All strings of edits in order of cost and then of text, until one repairs the turns."""
+    heap = [(0, "", 0, "")]
+    while True:
+        cost, audit, at, roles = heappop(heap)
         if at == len(initials) and re.fullmatch("(s?(ua)+)?", roles):
-            best = min(best or (cost, audit), (cost, audit))
-        if not audit.endswith("II"):
-            stack += [(at, cost + 3, audit + "I", roles + role) for role in "ua"]
-        if at == len(initials):
-            continue
-        stack.append((at + 1, cost + 4, audit + "D", roles))
-        if found[at] in ("", "truncated"):
-            kept = cost + 3 * (found[at] == "truncated")
-            stack.append((at + 1, kept, audit + "K", roles + (initials[at] or "-")))
-            stack += [(at + 1, kept + 3, audit + "R", roles + role) for role in "ua"]
-    return best
+            return cost, audit
+        ways = [(cost + 3, audit + "I", at, roles + role) for role in "ua"]
+        if at < len(initials):
+            ways.append((cost + 4, audit + "D", at + 1, roles))
+            if found[at] in ("", "truncated"):
+                kept = cost + 3 * (found[at] == "truncated")
+                ways.append((kept, audit + "K", at + 1, roles + (initials[at] or "-")))
+                ways += [(kept + 3, audit + "R", at + 1, roles + role) for role in "ua"]
+        for way in ways:
+            heappush(heap, way)
 
 
 def test_cheapest_edits_match_brute_force():
