@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextword.llm.shared import settle
 from nextword.sources.tables import read_table
 
 # (verdict, host and path): the rule holds for the host, its subdomains and paths starting with its path.
@@ -45,7 +46,7 @@ def path_of(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RULES) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
-    choice = F.lit(None)
+    choice = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule in sorted(rules, key=lambda r: (len(r[1]), r[1])):
         name, slash, start = rule.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + start)
@@ -86,7 +87,8 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     domain share its reputation.
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
-    hosts = with_domain(hosts)
+    # Stored, as every level is fitted to these counts.
+    hosts = settle(with_domain(hosts))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     share = suffixes.agg((F.sum("k") + 1) / (F.sum("n") + 2)).scalar()

@@ -15,6 +15,7 @@ import pytest
 from pyarrow.fs import FileSystem
 
 from nextword.llm import chat, exact_dedup, licences, mixing, near_dedup, packing, quality, sharding, url_filter, warc
+from oracle import plan_of
 
 SCHEMA = "doc_id long, text string, source string, row string, key string, kept string"
 LONG = " ".join(f"w{i}" for i in range(6000))
@@ -218,6 +219,22 @@ def test_long_passages_just_above_the_limit_are_found_anywhere(spark):
     assert all(0.8 <= r.similarity <= alone + 1e-9 and r.passages == 1 for r in found.values())
 
 
+def test_hosts_with_bad_pages_are_blocked(spark, tmp_path):
+    # Made-up hosts: one bad, one good, and two hardly labelled ones that share a domain with many bad or good pages.
+    hosts = {"bad.test": (40, 0), "good.test": (40, 40), "new.spam.com": (1, 0), "old.spam.com": (60, 0), "new.fine.com": (1, 0), "old.fine.com": (60, 60)}
+    rows = [(f"http://{host}/{i}", int(i < good)) for host, (pages, good) in hosts.items() for i in range(pages)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(rows)] + [(9999, "http://unseen.test/")], "page_id long, url string")
+    labels = spark.createDataFrame([(i, quality, 0) for i, (_, quality) in enumerate(rows)], "doc_id long, quality int, toxic int")
+    pages.write.parquet(f"{tmp_path}/pages")
+    judged = url_filter.judge_urls(spark.read.parquet(f"{tmp_path}/pages"), labels, rules=())
+    # Once hosts are counted, pages are read once more, named in the plan's tree and in its details.
+    assert plan_of(judged).count("Scan parquet") == 2
+    found = {r.host: (r.verdict, r.good_share) for r in judged.collect()}
+    assert {host for host, (verdict, _) in found.items() if verdict == "block"} == {"bad.test", "new.spam.com", "old.spam.com"}
+    assert found["new.fine.com"][1] > 0.5 > found["new.spam.com"][1]
+    assert url_filter.judge_urls(pages.limit(0), labels).collect() == []
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://A.net/x", "https://example.net/en/1", "ftp://s.example.com/de/?q", "no scheme", None, "http://x.org/fr/#a", "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
