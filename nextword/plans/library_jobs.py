@@ -113,10 +113,10 @@ def parse_library_lines(spark: SparkSession, tables_dir: str, quarantine_table:
     Lines with a bad count are written to a quarantine table of the session
     catalog (a new one per run unless ``quarantine_table`` is given).
     """
-    parsed = L.parse_library_lines(imported_lines(spark, tables_dir))
+    parsed = L.parse_library_lines(imported_lines(spark, tables_dir).withColumn("raw", F.col("line")))
     table = quarantine_table or f"{fresh_database(spark, 'library_lines')}.bad_count_lines"
-    bad = parsed.where(F.col("status") == "bad_count").join(imported_lines(spark, tables_dir), ["file", "line_no"])
-    write_catalog_table(bad.select("file", "line_no", "line"), table)
+    bad = parsed.where(F.col("status") == "bad_count")
+    write_catalog_table(bad.select("file", "line_no", F.col("raw").alias("line")), table)
     return parsed.select("file", "line_no", "status", "ngram", "count")
 
 

@@ -97,11 +97,9 @@ def language_model_job(
     """
     db = database or fresh_database(spark, "language_model_job")
     lines = read_table(spark, tables_dir, "ngram_lines", "file", "line_no", "line")
-    parsed = L.parse_library_lines(lines)
-    write_catalog_table(
-        parsed.where(F.col("status") == "bad_count").join(lines, ["file", "line_no"]).select("file", "line_no", "line"),
-        f"{db}.bad_count_lines",
-    )
+    parsed = L.parse_library_lines(lines.withColumn("raw", F.col("line")))
+    bad = parsed.where(F.col("status") == "bad_count").select("file", "line_no", F.col("raw").alias("line"))
+    write_catalog_table(bad, f"{db}.bad_count_lines")
     candidates = M.filter_min_count(L.line_candidates(parsed), threshold)
     # Stored once: the rows returned are those appended, without earlier runs' rows in the table.
     ensure_checkpoint_dir(spark)

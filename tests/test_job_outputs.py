@@ -3,7 +3,7 @@
 import re
 
 from nextword.operators.text import split_records
-from nextword.plans import corpus_jobs, model_jobs, served_jobs
+from nextword.plans import corpus_jobs, library_jobs, model_jobs, served_jobs
 from nextword.sources.files import read_whole_files, write_document_files
 from nextword.sources.sql import read_catalog_partitions, write_catalog_table
 from nextword.sources.storage import fresh_database, fresh_location
@@ -74,6 +74,16 @@ def test_probabilities_count_the_corpus_once(spark, data_root):
     assert "corpus_docs" not in plan_of(model_jobs.probability_model(spark, str(data_root / "sf0.001")))
 
 
+def test_lines_with_bad_counts_are_kept_as_they_were(spark, data_root):
+    database, tables = fresh_database(spark, "bad_lines"), str(data_root / "odd")
+    parsed = library_jobs.parse_library_lines(spark, tables, f"{database}.bad_lines").where("status = 'bad_count'")
+    lines = spark.read.parquet(f"{tables}/ngram_lines.parquet").join(parsed.select("file", "line_no"), ["file", "line_no"]).select("file", "line_no", "line")
+    kept = spark.table(f"{database}.bad_lines")
+    model_jobs.language_model_job(spark, tables, database=database)
+    for table in (kept, spark.table(f"{database}.bad_count_lines")):
+        assert table.exceptAll(lines.distinct()).isEmpty() and table.count() == parsed.count() > 0
+
+
 def test_second_load_returns_its_own_rows(spark, data_root):
     database = fresh_database(spark, "loaded_twice")
     first = model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count()
