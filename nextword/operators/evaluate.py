@@ -11,11 +11,14 @@ from nextword.operators import model as M
 
 
 def accuracy_by_context(trials: DataFrame, max_context: int = 4) -> DataFrame:
-    """Per context length 1..max_context: trials, hits and their ratio (null when no trials)."""
+    """Per context length 1..max_context: trials, hits and their ratio (null when no trials).
+
+    ``trials`` has one row per different trial, with its ``times``.
+    """
     spark = trials.sparkSession
     lengths = spark.createDataFrame([(n,) for n in range(1, max_context + 1)], "context_len INT")
     per_len = trials.groupBy("context_len").agg(
-        F.count(F.lit(1)).alias("trials"), F.sum(F.when(F.col("hit"), 1).otherwise(0)).cast("long").alias("hits")
+        F.sum("times").alias("trials"), F.sum(F.when(F.col("hit"), F.col("times")).otherwise(0)).cast("long").alias("hits")
     )
     return lengths.join(per_len, "context_len", "left").select(
         "context_len",
@@ -32,7 +35,7 @@ def grid_search(library: DataFrame, trials: DataFrame, thresholds, ks) -> DataFr
     threshold (all candidates ranked before it are at least as frequent), so the
     candidates are ranked once, up to the largest K, and every grid point is a
     conditional count over the ranked candidates and over the trials joined to
-    them. ``best`` marks the highest hit rate, then fewest model rows, then the
+    them. ``trials`` has one row per different trial, with its ``times``. ``best`` marks the highest hit rate, then fewest model rows, then the
     highest threshold, then the smallest K.
     """
     thresholds = [int(t) for t in thresholds]
@@ -52,8 +55,8 @@ def grid_search(library: DataFrame, trials: DataFrame, thresholds, ks) -> DataFr
     )
     scored = trials.join(m, (trials["context"] == m["_phrase"]) & (trials["word"] == m["_word"]), "left")
     hits = scored.agg(
-        F.count(F.lit(1)).alias("trials"),
-        *[F.sum(F.when(kept(t, k), 1).otherwise(0)).alias(f"h_{t}_{k}") for t, k in grid],
+        F.sum("times").alias("trials"),
+        *[F.sum(F.when(kept(t, k), F.col("times")).otherwise(0)).alias(f"h_{t}_{k}") for t, k in grid],
     )
     rows_m = sizes.select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("threshold"), F.lit(k).alias("k"), F.col(f"m_{t}_{k}").alias("model_rows"))

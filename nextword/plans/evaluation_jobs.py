@@ -33,8 +33,9 @@ def _split(spark: SparkSession, tables_dir: str):
 
 
 def _test_trials(test_docs: DataFrame) -> DataFrame:
-    tokens = P.corpus_tokens(test_docs)
-    return S.context_trials(tokens, MAX_N - 1)
+    """Every word after its context; equal ones are counted, so each is looked up once."""
+    trials = S.context_trials(P.corpus_tokens(test_docs), MAX_N - 1)
+    return trials.groupBy("context", "context_len", "word").agg(F.count(F.lit(1)).alias("times"))
 
 
 def holdout_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
