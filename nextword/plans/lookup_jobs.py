@@ -95,9 +95,11 @@ def model_hit_rate_on_sessions(spark: SparkSession, tables_dir: str) -> DataFram
     submits = events.where(F.col("action") == "submit").select("event_id", "client", "typed").distinct()
     clients = submits.select("client").distinct()
     queries = submits.where(F.col("typed").isNotNull()).select("client", T.tokens("typed").alias("tokens"))
-    trials = S.mark_hits(S.context_trials(queries, MAX_N - 1), corpus_model(spark, tables_dir))
+    # Equal words after equal contexts are counted, so each is looked up once.
+    asked = S.context_trials(queries, MAX_N - 1).groupBy("client", "context", "word").agg(F.count(F.lit(1)).alias("times"))
+    trials = S.mark_hits(asked, corpus_model(spark, tables_dir))
     per_client = trials.groupBy("client").agg(
-        F.count(F.lit(1)).alias("trials"), F.sum(F.when(F.col("hit"), 1).otherwise(0)).cast("long").alias("hits")
+        F.sum("times").alias("trials"), F.sum(F.when(F.col("hit"), F.col("times")).otherwise(0)).cast("long").alias("hits")
     )
     return clients.join(per_client, "client", "left").select(
         "client",
