@@ -9,10 +9,22 @@ from pyspark.sql import functions as F
 
 from nextword.functions import text as T
 from nextword.operators import model as M
+from nextword.operators import query_log as L
 from nextword.operators import served as V
 from nextword.operators import suggest as S
 from nextword.operators import typing as Y
-from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, MAX_N, THRESHOLD, TOP_K, corpus_ctes, corpus_frequent, corpus_model
+from nextword.plans import pipeline as P
+from nextword.plans.common import (
+    CORPUS_CTES,
+    CURRENT_CORPUS_SQL,
+    MAX_N,
+    THRESHOLD,
+    TOP_K,
+    corpus_ctes,
+    corpus_frequent,
+    corpus_model,
+    load_current_corpus,
+)
 from nextword.plans.library_jobs import word_counts
 from nextword.plans.model_jobs import model_per_language
 from nextword.sources.sql import write_catalog_table
@@ -102,6 +114,28 @@ def release_better_model(spark: SparkSession, tables_dir: str, database: str | N
     return publish_better(corpus_model(spark, tables_dir), served, trials, database or fresh_database(spark, "release"))
 
 
+# What one n-gram in a submitted query may weigh, in corpus occurrences.
+QUERY_WEIGHTS = [0, 1, 2, 5, 10]
+
+
+def query_log_model(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """One model from the corpus and submitted queries, with the weight of a query learnt.
+
+    A tenth of the sessions is held out: the weight whose model suggests most of their
+    words wins, and its model is then built with every query. Its rows are appended to the
+    table ``language_model`` of ``database`` (a new catalog database by default).
+    """
+    queries = submitted_queries(spark, tables_dir, "session_id").select("tokens", (F.col("session_id") % 10 != 0).alias("train"))
+    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), MAX_N)
+    counts = L.count_both(occurrences, queries, MAX_N).where(L.weighted(F.lit(max(QUERY_WEIGHTS))) >= THRESHOLD)
+    candidates = stored(M.split_phrase(counts), "weighted-candidates")
+    trials = S.context_trials(queries.where("NOT train"), MAX_N - 1).groupBy("context", "word").agg(F.count(F.lit(1)).alias("times"))
+    weight = L.best_weight(L.hits_by_weight(candidates, trials, QUERY_WEIGHTS, THRESHOLD, TOP_K), QUERY_WEIGHTS)
+    model = stored(L.weighted_model(candidates, weight, THRESHOLD, TOP_K), "query-log-model")
+    write_catalog_table(model.select(*M.MODEL_COLUMNS), f"{database or fresh_database(spark, 'query_log')}.language_model")
+    return model
+
+
 # --- SQL statements of the same results (see nextword.plans.common) ---------
 
 _SUBMITS = """
@@ -188,3 +222,34 @@ SELECT *, CAST(hits AS DOUBLE) / nullif(trials, 0) AS hit_rate,
        (model = 'new') = (max(hits) FILTER (WHERE model = 'new') OVER () > max(hits) FILTER (WHERE model = 'served') OVER ()) AS published
 FROM compared
 """
+
+QUERY_LOG_MODEL_SQL = CORPUS_CTES + "," + _TYPED_TRIALS + """,
+typed AS (
+    SELECT session_id, array_to_string(words[start:start + n - 1], ' ') AS ngram
+    FROM (
+        SELECT session_id, words, n, unnest(generate_series(1, len(words) - n + 1)) AS start
+        FROM queries JOIN (SELECT unnest([2, 3, 4, 5]) AS n) orders ON len(words) >= n
+    ) runs
+),
+typed_counts AS (SELECT ngram, count(*) AS typed, count(*) FILTER (WHERE session_id % 10 <> 0) AS trained FROM typed GROUP BY ngram),
+counts AS (
+    SELECT regexp_replace(ngram, ' [^ ]*$', '') AS starting_phrase, regexp_extract(ngram, '[^ ]*$') AS following_word,
+           coalesce(l.count, 0) AS corpus_count, coalesce(t.typed, 0) AS query_count, coalesce(t.trained, 0) AS trained
+    FROM library l FULL JOIN typed_counts t USING (ngram)
+),
+weights AS (SELECT unnest([0, 1, 2, 5, 10]) AS weight),
+trained_models AS (
+    SELECT weight, starting_phrase, following_word FROM counts, weights WHERE corpus_count + weight * trained >= 20
+    QUALIFY row_number() OVER (PARTITION BY weight, starting_phrase ORDER BY corpus_count + weight * trained DESC, following_word) <= 5
+),
+held_out AS (SELECT context, word FROM trials WHERE session_id % 10 = 0),
+hits AS (
+    SELECT weight, (SELECT count(*) FROM held_out h JOIN trained_models m
+                    ON m.weight = w.weight AND m.starting_phrase = h.context AND m.following_word = h.word) AS hits
+    FROM weights w
+),
+best AS (SELECT weight FROM hits ORDER BY hits DESC, weight LIMIT 1)
+SELECT starting_phrase, following_word, CAST(corpus_count + weight * query_count AS BIGINT) AS count, corpus_count, query_count, weight
+FROM counts, best WHERE corpus_count + weight * query_count >= 20
+QUALIFY row_number() OVER (PARTITION BY starting_phrase ORDER BY corpus_count + weight * query_count DESC, following_word) <= 5
+"""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from nextword.operators import growth as W
+from nextword.operators import query_log as L
 from nextword.operators import smoothing as Q
 from nextword.operators import typing as Y
 from nextword.plans import pipeline as P
@@ -90,3 +91,25 @@ def test_only_the_better_model_is_released(spark, new_words, winner):
     assert {r.model: r.published for r in report.collect()} == {name: name == winner for name in models}
     assert {(r.trials, r.hits) for r in report.where("model = 'served'").collect()} == {(7, 2)}
     assert sorted(map(tuple, spark.table(f"{database}.language_model").collect())) == models[winner]
+
+
+def test_queries_weigh_what_predicts_held_out_words_best(spark):
+    corpus = spark.createDataFrame([("a b",)] * 24 + [("a c",)] * 5 + [("d e",)] * 21, "ngram string")
+    queries = [(["a", "c"], True)] * 8 + [(["a", "c", "a", "c"], False), (["x"], False), ([], True)]
+    counts = L.count_both(corpus, spark.createDataFrame(queries, "tokens array<string>, train boolean"), 3)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("a b", 24, 0, 0), ("a c", 5, 10, 8), ("d e", 21, 0, 0), ("c a", 0, 1, 0), ("a c a", 0, 1, 0), ("c a c", 0, 1, 0),
+    }
+    candidates = L.M.split_phrase(counts)
+    weights = [0, 1, 2, 5]
+
+    def hits(trials, k):
+        table = spark.createDataFrame(trials, "context string, word string, times long")
+        return L.hits_by_weight(candidates, table, weights, 20, k)
+
+    # "a c" counts 5, 13, 21 and 45 by weight: frequent from 2 on, before "a b" only at 5.
+    assert {tuple(r) for r in hits([("a", "c", 3), ("d", "e", 1)], 5).collect()} == {(0, 1), (1, 1), (2, 4), (5, 4)}
+    assert L.best_weight(hits([("a", "c", 3)], 5), weights) == 2
+    assert L.best_weight(hits([("a", "c", 3)], 1), weights) == 5
+    assert L.best_weight(hits([("a", "z", 3)], 5), weights) == 0
+    assert {tuple(r) for r in L.weighted_model(candidates, 2, 20, 1).collect()} == {("a", "c", 25, 5, 10, 2), ("d", "e", 21, 21, 0, 2)}
