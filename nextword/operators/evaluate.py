@@ -141,7 +141,8 @@ def greedy_extension(model: DataFrame, steps: int = 4, max_context: int = 4) ->
     )
     for _ in range(steps):
         ctx = F.array_join(F.slice("_words", F.greatest(F.size("_words") - max_context + 1, F.lit(1)), max_context), " ")
-        probe = state.withColumn("_key", F.when(F.col("_open"), ctx))
+        # A finished phrase gets a key of its own that no context equals: one shared key would gather them in one task.
+        probe = state.withColumn("_key", F.when(F.col("_open"), ctx).otherwise(F.concat(F.lit("."), "starting_phrase")))
         joined = probe.join(best, probe["_key"] == best["_ctx"], "left")
         grown = F.col("_next").isNotNull()
         state = joined.select(

@@ -4,7 +4,7 @@ sessions and trending first words.
 Event times are wall-clock timestamps without time zone; they are turned into
 instants for watermarks and back for output. Repeated deliveries of an event
 are dropped with ``dropDuplicatesWithinWatermark`` on the event id, which keeps
-ids only as long as a copy can still arrive.
+ids only for a limited time.
 
 Append-mode results are final once emitted. A replay of a finite log ends with
 the watermark short of the last events, so ``finish_*`` computes the sessions
@@ -22,9 +22,8 @@ from nextword.functions import text as T
 from nextword.operators import suggest as S
 from nextword.streaming.common import as_instant, as_wall_time, read_stream
 
-# Copies of an event are delivered with the same arrival time; a day covers any
-# redelivery while keeping the dedupe state small.
-REDELIVERY_WINDOW = "1 day"
+# How long after an event was read a copy of it is still recognised.
+REDELIVERY_WINDOW = "7 days"
 # Events arrive up to about three days after they happen.
 MAX_LATENESS = "4 days"
 # A session ends after 30 minutes without events. A gap of exactly 30 minutes
@@ -35,19 +34,24 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000 + 1
 # --- keystroke suggestions ---------------------------------------------------
 
 
+def _typing_once(events: DataFrame) -> DataFrame:
+    """Each typing event once, however late it arrives.
+
+    Ids are remembered by the time at which the stream reads them, so an event is never
+    behind the watermark and dropped.
+    """
+    typing = events.where(F.col("action").isin("keystroke", "accept") & F.col("typed").isNotNull())
+    read = typing.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", REDELIVERY_WINDOW)
+    return read.dropDuplicatesWithinWatermark(["event_id"]).drop("_read_at")
+
+
 def suggest_stream(events: DataFrame, ranked_model: DataFrame, max_n: int = 5) -> DataFrame:
     """Next-word suggestions for each typing event of a stream, answered once per id.
 
     A stream-static equi-join of the key phrase (last max_n - 1 tokens) with the
     ranked model; the model is fixed for the run.
     """
-    typing = events.where(F.col("action").isin("keystroke", "accept") & F.col("typed").isNotNull())
-    once = (
-        typing.withColumn("_arrived", as_instant("received_at"))
-        .withWatermark("_arrived", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    keyed = once.select("event_id", T.last_words(T.tokens("typed"), max_n - 1).alias("key_phrase"))
+    keyed = _typing_once(events).select("event_id", T.last_words(T.tokens("typed"), max_n - 1).alias("key_phrase"))
     return S.predict_next_word(keyed, ranked_model).select("event_id", "following_word", "count", "rank")
 
 
@@ -57,13 +61,7 @@ def completion_stream(events: DataFrame, index: DataFrame, max_n: int = 5) -> Da
     A stream-static equi-join of the typed prefix with a precomputed prefix
     index (at most its top rows per prefix).
     """
-    typing = events.where(F.col("action").isin("keystroke", "accept") & F.col("typed").isNotNull())
-    once = (
-        typing.withColumn("_arrived", as_instant("received_at"))
-        .withWatermark("_arrived", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    keyed = once.select("event_id", T.joined_or_null(T.tokens("typed")).alias("prefix"))
+    keyed = _typing_once(events).select("event_id", T.joined_or_null(T.tokens("typed")).alias("prefix"))
     return S.lookup_prefix(keyed, index).select("event_id", "rank", "completion", "count")
 
 

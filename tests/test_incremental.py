@@ -10,6 +10,7 @@ from nextword.plans import library_jobs as LJ
 from nextword.plans import model_jobs as MJ
 from nextword.plans import pipeline as P
 from nextword.sources.tables import read_table
+from nextword.streaming import events as E
 from nextword.streaming import library as L
 from nextword.streaming import refresh as R
 from nextword.streaming.common import run_available
@@ -87,7 +88,11 @@ def test_refresh_applies_late_rows_of_committed_days(spark):
 def test_model_publisher_survives_a_half_written_commit(spark, monkeypatch):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     publish = lambda: run_available(L.start_model_publisher(spark, f"{scratch}/deltas/*", f"{scratch}/serving", f"{scratch}/checkpoint", threshold=2))
-    deliver = lambda part, rows: spark.createDataFrame(rows, L.DELTA_ROW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/deltas/{part}")
+
+    def deliver(part, changes):
+        texts = [(0, 1 if change > 0 else -1, ngram) for ngram, change in changes for _ in range(abs(change))]
+        spark.createDataFrame(texts, L.DELTA_SCHEMA).coalesce(1).write.parquet(f"{scratch}/deltas/{part}")
+
     served = lambda: sorted(map(tuple, L.served_model(spark, f"{scratch}/serving").collect()))
     deliver(1, [("a b", 1), ("a b", 1), ("a c", 1), ("x y", 2)])
     publish()
@@ -129,9 +134,21 @@ def test_stream_library_in_any_order_and_after_restart(spark, tables):
             shuffled.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{landing}/part-{part}")
         run_available(
             L.start_library_deltas(
-                spark, f"{landing}/*", crawl.schema, f"{scratch}/deltas", f"{scratch}/checkpoint", 5,
-                max_files_per_trigger=1,
+                spark, f"{landing}/*", crawl.schema, f"{scratch}/deltas", f"{scratch}/checkpoint", max_files_per_trigger=1,
             )
         )
     got = L.library_from_deltas(spark, f"{scratch}/deltas")
     assert same_rows(got, LJ.ngram_library_job(spark, tables))
+
+
+def test_late_keystrokes_are_answered_and_copies_are_not(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model = spark.createDataFrame([("a", "b", 9, 1), ("a", "c", 8, 2)], "starting_phrase string, following_word string, count long, rank int")
+    # Made-up events; the second delivery holds one that arrived a month before the others, and a copy.
+    deliveries = [[(1, "a", "2026-09-30"), (2, "z", "2026-09-30")], [(3, "a", "2026-08-30"), (1, "a", "2026-09-30")], [(4, "A!", "2026-07-01")]]
+    for part, rows in enumerate(deliveries):
+        events = spark.createDataFrame(rows, "event_id long, typed string, received_at string").withColumn("action", F.lit("keystroke"))
+        events.coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+        run_available(E.start_suggestions(spark, f"{scratch}/landing/*", events.schema, model, f"{scratch}/answers", f"{scratch}/checkpoint"))
+    answers = spark.read.parquet(f"{scratch}/answers").select("event_id", "following_word", "rank")
+    assert sorted(map(tuple, answers.collect())) == [(event, word, rank) for event in (1, 3, 4) for word, rank in (("b", 1), ("c", 2))]

@@ -4,7 +4,7 @@ import re
 
 from nextword.operators.text import split_records
 from nextword.plans import corpus_jobs, library_jobs, model_jobs, served_jobs
-from nextword.sources.files import read_whole_files, write_document_files
+from nextword.sources.files import read_whole_files, scan_sentences, write_document_files
 from nextword.sources.sql import read_catalog_partitions, write_catalog_table
 from nextword.sources.storage import fresh_database, fresh_location
 from oracle import plan_of
@@ -89,3 +89,12 @@ def test_second_load_returns_its_own_rows(spark, data_root):
     first = model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count()
     assert model_jobs.language_model_job(spark, str(data_root / "sf0.001"), database=database).count() == first > 0
     assert spark.table(f"{database}.language_model").count() == 2 * first
+
+
+def test_exported_documents_share_files_but_no_record(spark, data_root):
+    out = fresh_location(spark, "exported")
+    contents = corpus_jobs.export_corpus_files(spark, str(data_root / "odd"), out)
+    records = contents.select(F.explode(F.split(F.expr("substring(content, 1, length(content) - 1)"), r"\.", -1)).alias("sentence"))
+    found = scan_sentences(spark, out)
+    assert found.exceptAll(records).isEmpty() and records.exceptAll(found).isEmpty()
+    assert len(found.inputFiles()) < contents.count() / 4
