@@ -49,14 +49,15 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     Each word is counted, and each pair of neighbouring words. ``trusted`` must be
     of bounded size: it is broadcast. Without trusted documents all weights are 0.
     """
-    marked = docs.select(F.col(id_col).alias("trusted_id"), text_or_empty(text_col).alias("text")).join(
+    inner = F.btrim(text_or_empty(text_col), F.lit(" \t\n\x0b\f\r"))
+    marked = docs.select(F.col(id_col).alias("trusted_id"), inner.alias("text")).join(
         F.broadcast(trusted.withColumn("trusted", F.lit(1))), "trusted_id", "left"
     )
     # Every word is followed by its successor, one such pair a line.
     paired = F.regexp_replace("text", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+(?=([^\x20\x09-\x0D]+))", "$1 $2\n")
-    pairs = marked.select("trusted", F.explode(F.split(paired, "\n")).alias("pair")).select(
-        "trusted", F.xxhash64(F.substring_index(F.trim("pair"), " ", 1)).alias("word"), F.instr(F.trim("pair"), " ").alias("gap"),
-        F.xxhash64(F.substring_index(F.trim("pair"), " ", -1)).alias("next"),
+    pairs = marked.where("text <> ''").select("trusted", F.explode(F.split(paired, "\n")).alias("pair")).select(
+        "trusted", F.xxhash64(F.substring_index("pair", " ", 1)).alias("word"), F.instr("pair", " ").alias("gap"),
+        F.xxhash64(F.substring_index("pair", " ", -1)).alias("next"),
     )
     grams = pairs.select(
         "trusted", F.explode(F.array("word", F.when(F.col("gap") > 0, F.xxhash64("word", "next")))).alias("gram")

@@ -88,6 +88,31 @@ def test_quality_statistics_and_verdict(spark, docs):
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_quality_statistics_match_brute_force(spark):
+    draw = random.Random(3)
+    pieces = ["a", "b", "c", "#x", "é|", "\U0001f600", " ", " ", "  ", "\t", "\n", "\n", "\r\n", "\x0b", "\u00a0"]
+    texts = ["".join(draw.choices(pieces, k=draw.choice([0, 3, 30, 300]))) for _ in range(300)]
+
+    def statistics(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        return len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int")
+    found = {row.doc_id: tuple(row)[1:7] for row in quality.judge(docs, quality.quality_model(docs, labels)).collect()}
+    assert found == {i: statistics(text) for i, text in enumerate(texts)}
+
+
+def test_space_around_texts_has_no_weight(spark):
+    trusted = spark.createDataFrame([(1,)], "trusted_id long")
+    weights = lambda rows: quality.bucket_weights(spark.createDataFrame(rows, "doc_id long, text string"), trusted).first().weights
+    assert weights([(1, "\n\ta b\t"), (2, "  c\n d\r\n"), (3, ""), (4, None), (1, " \n")]) == weights([(1, "a b"), (2, "c d")])
+
+
 def test_quality_limit_fits_small_tables(spark):
     # Made-up texts: 0-119 draw on one vocabulary, half of them labelled good; the last 20 are junk of other words.
     draw = random.Random(5)
@@ -280,6 +305,25 @@ def test_reply_tree_takes_the_best_branch_and_reads_back(spark):
     assert [tuple(t) for t in read.turns] == [("user", "hi"), ("assistant", forged), ("", "")] and read.loss_texts == [forged]
 
 
+def test_chat_digests_match_brute_force(spark):
+    # Made-up turns; many hold the transcript's own control strings.
+    draw = random.Random(4)
+    pieces = ["<|im_end|>", "<|im_start|>", "assistant", "<\\|", "<", "|", "\\", "\n", "<|br|>", " ok ", "é\U0001f600"]
+    said = lambda: "".join(draw.choices(pieces, k=draw.randrange(8))) or None
+    talks = {i: [(draw.choice(["user", "assistant", "system", None]), said()) for _ in range(draw.randint(1, 9))] for i in range(60)}
+    rows = [(i, turn, role, text) for i, talk in talks.items() for turn, (role, text) in enumerate(talk)]
+    draw.shuffle(rows)
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    found = chat.chat_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert len(found) == len(talks)
+    for row in found:
+        talk = [(role or "", text or "") for role, text in talks[row.conv_id]]
+        loss = "".join(text for role, text in talk if role == "assistant")
+        turns = "".join(f"{role}\n{text}\n" for role, text in talk)
+        assert tuple(row)[1:5] == (len(talk), digest(turns), len(loss), digest(loss))
+        assert row.formatted_chars > len(turns)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for made in (exact_dedup.find_copies(none), near_dedup.find_near_copies(none), mixing.mix_sources(none),
