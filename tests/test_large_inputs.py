@@ -2,6 +2,7 @@
 
 from nextword.operators import backoff as B
 from nextword.operators import ngrams as G
+from nextword.streaming import refresh as R
 
 
 def exchanges(df):
@@ -9,6 +10,15 @@ def exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_totals_by_day_need_one_shuffle(spark):
+    changes = spark.createDataFrame([(1, None, "a b c. a b"), (2, "a b c. a b", "b c")], "day int, old_text string, new_text string")
+    totals = R.running_totals(R.day_deltas(changes, 3))
+    assert exchanges(totals) == 1
+    got = sorted(map(tuple, totals.select("ngram", "day", "count").collect()))
+    assert got == [("a b", 1, 2), ("a b", 2, 0), ("a b c", 1, 1), ("a b c", 2, 0), ("b c", 1, 1)]
+    assert [row["ngram"] for row in R.ever_frequent(totals, 2).where("day = 1").collect()] == ["a b"]
+
+
 def test_runs_stand_for_all_their_ngrams(spark):
     strings = spark.createDataFrame([("a b a b",), ("a",), ("",)], "tokens_text string")
     assert sorted(map(tuple, G.count_runs(strings, 3).select("ngram", "count").collect())) == [("a b", 2), ("a b a", 1), ("b a", 1), ("b a b", 1)]
