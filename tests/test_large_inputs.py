@@ -1,7 +1,13 @@
 """Steps that large tables depend on: what crosses a shuffle, and how files are laid out."""
 
+import os
+import tempfile
+
+import pytest
+
 from nextword.operators import backoff as B
 from nextword.operators import ngrams as G
+from nextword.sources import files
 from nextword.streaming import refresh as R
 
 
@@ -30,3 +36,18 @@ def test_weights_count_words_before(spark):
     assert exchanges(weights) == 1
     got = {(row["context"], row["following_word"]): row["weight"] for row in weights.where("n = 2").collect()}
     assert got == {("<s>", "a"): 1, ("<s>", "c"): 2, ("a", "b"): 1, ("c", "b"): 1, ("b", "</s>"): 2}
+
+
+@pytest.mark.parametrize("known", [True, False])
+def test_one_file_per_document(spark, monkeypatch, known):
+    if not known:
+        monkeypatch.setattr(files, "arrow_files", lambda path: None)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/files"
+    texts = {-3: "a\r\nb", 5: "﻿é\n", 2**40: "x."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    files.write_document_files(docs, out)
+    if known:
+        assert sorted(os.listdir(out)) == sorted(f"doc_id={key}.txt" for key in texts)
+    assert {row["doc_id"]: row["content"] for row in files.read_whole_files(spark, out).collect()} == {key: text + "\n" for key, text in texts.items()}
+    with pytest.raises(Exception, match="exists"):
+        files.write_document_files(docs, out)
