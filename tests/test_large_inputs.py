@@ -8,7 +8,10 @@ import pytest
 from nextword.operators import backoff as B
 from nextword.operators import ngrams as G
 from nextword.sources import files
+from nextword.streaming import library as L
 from nextword.streaming import refresh as R
+from nextword.streaming.common import run_available
+from nextword.streaming.kept import KeptTables
 
 
 def exchanges(df):
@@ -51,3 +54,12 @@ def test_one_file_per_document(spark, monkeypatch, known):
     assert {row["doc_id"]: row["content"] for row in files.read_whole_files(spark, out).collect()} == {key: text + "\n" for key, text in texts.items()}
     with pytest.raises(Exception, match="exists"):
         files.write_document_files(docs, out)
+
+
+def test_publisher_keeps_no_ngrams_in_the_state_store(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, 1, "a b. a b"), (2, 1, "a c")], L.DELTA_SCHEMA).write.parquet(f"{root}/deltas")
+    run_available(L.start_model_publisher(spark, f"{root}/deltas", f"{root}/serving", f"{root}/checkpoint", threshold=2))
+    assert not os.path.exists(f"{root}/checkpoint/state")
+    library = KeptTables(spark, f"{root}/serving", L.SERVING_TABLES).read("library")
+    assert sorted(map(tuple, library.collect())) == [("a b", 2), ("a c", 1)]
