@@ -6,7 +6,9 @@ import tempfile
 import pytest
 
 from nextword.operators import backoff as B
+from nextword.operators import growth as W
 from nextword.operators import ngrams as G
+from nextword.plans import pipeline as P
 from nextword.sources import files
 from nextword.streaming import library as L
 from nextword.streaming import refresh as R
@@ -63,3 +65,19 @@ def test_publisher_keeps_no_ngrams_in_the_state_store(spark):
     assert not os.path.exists(f"{root}/checkpoint/state")
     library = KeptTables(spark, f"{root}/serving", L.SERVING_TABLES).read("library")
     assert sorted(map(tuple, library.collect())) == [("a b", 2), ("a c", 1)]
+
+
+def test_sizes_by_day_use_the_order_of_the_totals(spark):
+    changes = spark.createDataFrame([(1, None, "a b. a b"), (2, "a b. a b", "b c")], "day int, old_text string, new_text string")
+    totals = R.running_totals(R.day_deltas(changes, 3))
+    sizes = W.sizes_by_day(totals, changes, 2, by=("head", "ngram"))
+    assert "hashpartitioning(ngram" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, sizes.collect())) == [(1, 1, 1), (2, 1, 0)]
+
+
+def test_counts_per_source_and_order(spark):
+    docs = spark.createDataFrame([(1, "a b c."), (2, "a b. a")], "source_id long, text string")
+    counts = P.count_corpus(docs, 3, keys=("source_id",))
+    assert exchanges(counts) == 1
+    assert sorted(map(tuple, counts.collect())) == [(1, "a b", 1), (1, "a b c", 1), (1, "b c", 1), (2, "a b", 1)]
+    assert sorted(map(tuple, G.order_summary(P.build_library(docs, 3), (2, 3, 4)).collect())) == [(2, 2, 3, 2), (3, 1, 1, 1), (4, 0, 0, 0)]
