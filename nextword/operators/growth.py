@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sizes_by_day(totals: DataFrame, days: DataFrame, threshold: int = 20) -> DataFrame:
+def sizes_by_day(totals: DataFrame, days: DataFrame, threshold: int = 20, by: tuple = ("ngram",)) -> DataFrame:
     """Distinct and frequent n-grams after each day: ``day, distinct_ngrams, frequent_ngrams``.
 
     ``totals`` has ``ngram, day, count``, an n-gram's total after each day that changed
     it. A change matters when it crosses 1 or the threshold, upwards or downwards; the
     crossings of a day are summed, and the sums run on over the days. ``days`` lists the
-    days to report, also those without changes.
+    days to report, also those without changes. ``by`` are the columns that tell n-grams
+    apart; name those that the totals are already dealt by.
     """
-    before = F.coalesce(F.lag("count").over(Window.partitionBy("ngram").orderBy("day")), F.lit(0))
+    before = F.coalesce(F.lag("count").over(Window.partitionBy(*by).orderBy("day")), F.lit(0))
     steps = totals.select("day", "count", before.alias("before"))
 
     def crossings(level: int) -> Column:

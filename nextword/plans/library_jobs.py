@@ -77,7 +77,7 @@ def library_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct and frequent n-grams in the library after each crawl day."""
     crawl = R.dated_rows(read_table(spark, tables_dir, "corpus_docs", "doc_id", "version", "removed", "text", "fetched_at"))
     totals = R.running_totals(R.day_deltas(R.document_changes(crawl), MAX_N))
-    return W.sizes_by_day(totals, crawl, THRESHOLD)
+    return W.sizes_by_day(totals, crawl, THRESHOLD, by=("head", "ngram"))
 
 
 # --- library files ---------------------------------------------------------
