@@ -68,19 +68,17 @@ def ngrams_of_order(tokenized: DataFrame, n: int, col: str = "tokens") -> DataFr
     return count_ngrams(ngram_occurrences(tokenized, max_n=n, min_n=n, col=col))
 
 
-def order_summary(occurrences: DataFrame, orders=ORDERS) -> DataFrame:
+def order_summary(library: DataFrame, orders=ORDERS) -> DataFrame:
     """Per order n: distinct n-grams, occurrences and the largest count of one n-gram.
 
-    ``occurrences`` has columns ``n`` and ``ngram``. Every requested order appears,
-    with zeros when it has no occurrences.
+    Every requested order appears, with zeros when it has no occurrences.
     """
-    per_ngram = occurrences.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("c"))
-    per_order = per_ngram.groupBy("n").agg(
+    per_order = library.groupBy(F.size(F.split("ngram", " ")).alias("n")).agg(
         F.count(F.lit(1)).alias("distinct_ngrams"),
-        F.sum("c").alias("occurrences"),
-        F.max("c").alias("max_count"),
+        F.sum("count").alias("occurrences"),
+        F.max("count").alias("max_count"),
     )
-    spark = occurrences.sparkSession
+    spark = library.sparkSession
     wanted = spark.createDataFrame([(int(n),) for n in orders], "n INT")
     return (
         wanted.join(per_order, "n", "left")

@@ -39,11 +39,7 @@ def trigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order 2..5: distinct n-grams, occurrences and the largest count."""
-    occurrences = P.corpus_occurrences(load_current_corpus(spark, tables_dir), MAX_N)
-    sized = occurrences.select(
-        (F.size(F.split("ngram", " "))).cast("int").alias("n"), "ngram"
-    )
-    return G.order_summary(sized, G.ORDERS)
+    return G.order_summary(corpus_library(spark, tables_dir), G.ORDERS)
 
 
 def frequent_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
