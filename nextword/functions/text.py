@@ -91,17 +91,12 @@ def ngram_strings_of_token_string(token_str: Column | str, min_n: int = 2, max_n
 def longest_runs(token_str: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
     """From every word of a single-spaced string on, the longest run of min_n..max_n words.
 
-    Every n-gram of these orders is the beginning of exactly one run per occurrence
-    (``leading_runs``), so the runs stand for all of them in a fraction of the room.
+    Every n-gram of these orders is the beginning of exactly one run per occurrence, so
+    the runs stand for all of them in a fraction of the room.
     """
     return F.regexp_extract_all(_col(token_str), F.lit(r"(?<![^ ])(?=([^ ]+(?: [^ ]+){%d,%d}))" % (min_n - 1, max_n - 1)), 1)
 
 
-def leading_runs(run: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
-    """The first min_n, min_n + 1, ... words of a run, up to max_n words or its end."""
-    return F.array_distinct(F.array(*[F.substring_index(_col(run), " ", n) for n in range(min_n, max_n + 1)]))
-
-
 def reversed_words(words: Column | str) -> Column:
     """The words of a single-spaced string, last one first."""
     return F.array_join(F.reverse(F.split(_col(words), " ")), " ")

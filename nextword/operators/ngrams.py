@@ -7,7 +7,7 @@ n-grams are generated with array expressions inside the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextword.functions import text as T
@@ -40,18 +40,45 @@ def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: t
     """Count the n-grams of two or more words: ``keys, head, ngram, count``.
 
     ``token_strings`` has one sentence per row in ``tokens_text``. One run of words per
-    position goes to the task of its first two words (``head``), and is cut into n-grams
-    only there. All n-grams with one head are in one task, so what is grouped by ``head``
-    and more columns needs no other shuffle. ``sign`` names a column to sum instead of
-    counting rows.
+    position goes to the task of its first two words (``head``), where the runs are sorted:
+    those that begin with the same n-gram are neighbours, so every order is counted from
+    one sort and no task holds a table of all its n-grams. All n-grams with one head are in
+    one task, so what is grouped by ``head`` and more columns needs no other shuffle.
+    ``sign`` names a column to sum instead of counting rows.
     """
     carried = [*keys, *([sign] if sign else [])]
     runs = token_strings.select(*carried, F.explode(T.longest_runs("tokens_text", min_n, max_n)).alias("run"))
     head = F.substring_index("run", " ", 2)
-    placed = runs.repartition(head).withColumn("head", head)
-    found = placed.select(*carried, "head", F.explode(T.leading_runs("run", min_n, max_n)).alias("ngram"))
-    total = F.sum(sign).cast("long") if sign else F.count(F.lit(1))
-    return found.groupBy(*keys, "head", "ngram").agg(total.alias("count"))
+    words = F.split("run", " ")
+    later = [f"_word{n}" for n in range(3, max_n + 1)]
+    placed = runs.repartition(head).select(*carried, head.alias("head"), *(F.get(words, n + 2).alias(name) for n, name in enumerate(later)))
+    return _count_beginnings(placed, ["head", *keys], later, min_n, sign).select(*keys, "head", "ngram", "count")
+
+
+def _count_beginnings(runs: DataFrame, group: list, later: list, min_n: int, sign: str | None) -> DataFrame:
+    """Count what runs begin with: ``group, ngram, count``, for ``head`` and each word after it.
+
+    The columns ``later`` hold the run's words from the third on, null after its end. All
+    windows need the rows in the same order, which Spark sorts them in once.
+    """
+    one = F.col(sign) if sign else F.lit(1)
+    if not later:
+        return runs.groupBy(*group).agg(F.sum(one).cast("long").alias("count")).withColumn("ngram", F.col("head"))
+    found = []
+    for n in range(min_n, len(later) + 3):
+        same, rest = later[: n - 2], later[n - 2 :]
+        if rest:
+            rows = Window.partitionBy(*group, *same).orderBy(*rest)
+            equal, first = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), F.row_number().over(rows) == 1
+        else:
+            # Equal whole runs are those of the same rank.
+            rows = Window.partitionBy(*group, *same[:-1]).orderBy(same[-1])
+            equal, first = rows.rangeBetween(Window.currentRow, Window.currentRow), F.row_number().over(rows) == F.rank().over(rows)
+        runs = runs.withColumn(f"_count{n}", F.sum(one).over(equal).cast("long")).withColumn(f"_first{n}", first)
+        begins = F.col(f"_first{n}") & (F.col(same[-1]).isNotNull() if same else F.lit(True))
+        found.append(F.when(begins, F.struct(F.concat_ws(" ", "head", *same).alias("ngram"), F.col(f"_count{n}").alias("count"))))
+    listed = runs.select(*group, F.explode(F.array(*found)).alias("_found")).where(F.col("_found").isNotNull())
+    return listed.select(*group, "_found.ngram", "_found.count")
 
 
 def count_words(tokenized: DataFrame, col: str = "tokens") -> DataFrame:

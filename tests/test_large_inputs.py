@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -35,6 +36,18 @@ def test_runs_stand_for_all_their_ngrams(spark):
     assert sorted(map(tuple, G.count_runs(strings, 3).select("ngram", "count").collect())) == [("a b", 2), ("a b a", 1), ("b a", 1), ("b a b", 1)]
 
 
+@pytest.mark.parametrize("max_n,min_n", [(2, 2), (3, 3), (5, 2), (5, 4)])
+def test_all_orders_are_counted_from_one_sort(spark, max_n, min_n):
+    texts = ["a b a b", "a", "", "a b a b c d", "c d"]
+    strings = spark.createDataFrame([(text,) for text in texts], "tokens_text string")
+    counts = G.count_runs(strings, max_n, min_n)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert exchanges(counts) == 1 and (max_n == 2 or (plan.count("Sort [") == 1 and "HashAggregate" not in plan))
+    words = [text.split() for text in texts]
+    want = Counter(" ".join(w[i : i + n]) for w in words for n in range(min_n, max_n + 1) for i in range(len(w) - n + 1))
+    assert {row["ngram"]: row["count"] for row in counts.collect()} == want
+
+
 def test_weights_count_words_before(spark):
     strings = spark.createDataFrame([("a b",), ("c b",), ("c b",), ("",)], "tokens_text string")
     weights = B.ngram_weights(strings, 3)
