@@ -36,7 +36,7 @@ def count_ngrams(occurrences: DataFrame, col: str = "ngram") -> DataFrame:
     return occurrences.groupBy(F.col(col).alias("ngram")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: tuple = (), sign: str | None = None) -> DataFrame:
+def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: tuple = (), sign: str | None = None, asked: str | None = None) -> DataFrame:
     """Count the n-grams of two or more words: ``keys, head, ngram, count``.
 
     ``token_strings`` has one sentence per row in ``tokens_text``. One run of words per
@@ -44,26 +44,29 @@ def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: t
     those that begin with the same n-gram are neighbours, so every order is counted from
     one sort and no task holds a table of all its n-grams. All n-grams with one head are in
     one task, so what is grouped by ``head`` and more columns needs no other shuffle.
-    ``sign`` names a column to sum instead of counting rows.
+    ``sign`` names a column to sum instead of counting rows. ``asked`` names a boolean one:
+    only n-grams of rows where it is true are returned, with their totals over all rows.
     """
-    carried = [*keys, *([sign] if sign else [])]
+    carried = [*keys, *(name for name in (sign, asked) if name)]
     runs = token_strings.select(*carried, F.explode(T.longest_runs("tokens_text", min_n, max_n)).alias("run"))
     head = F.substring_index("run", " ", 2)
     words = F.split("run", " ")
     later = [f"_word{n}" for n in range(3, max_n + 1)]
     placed = runs.repartition(head).select(*carried, head.alias("head"), *(F.get(words, n + 2).alias(name) for n, name in enumerate(later)))
-    return _count_beginnings(placed, ["head", *keys], later, min_n, sign).select(*keys, "head", "ngram", "count")
+    return _count_beginnings(placed, ["head", *keys], later, min_n, sign, asked).select(*keys, "head", "ngram", "count")
 
 
-def _count_beginnings(runs: DataFrame, group: list, later: list, min_n: int, sign: str | None) -> DataFrame:
+def _count_beginnings(runs: DataFrame, group: list, later: list, min_n: int, sign: str | None, asked: str | None) -> DataFrame:
     """Count what runs begin with: ``group, ngram, count``, for ``head`` and each word after it.
 
     The columns ``later`` hold the run's words from the third on, null after its end. All
     windows need the rows in the same order, which Spark sorts them in once.
     """
     one = F.col(sign) if sign else F.lit(1)
+    wanted = F.col(asked) if asked else F.lit(True)
     if not later:
-        return runs.groupBy(*group).agg(F.sum(one).cast("long").alias("count")).withColumn("ngram", F.col("head"))
+        totals = runs.groupBy(*group).agg(F.sum(one).cast("long").alias("count"), F.max(wanted).alias("_asked"))
+        return totals.where("_asked").drop("_asked").withColumn("ngram", F.col("head"))
     found = []
     for n in range(min_n, len(later) + 3):
         same, rest = later[: n - 2], later[n - 2 :]
@@ -74,7 +77,7 @@ def _count_beginnings(runs: DataFrame, group: list, later: list, min_n: int, sig
             # Equal whole runs are those of the same rank.
             rows = Window.partitionBy(*group, *same[:-1]).orderBy(same[-1])
             equal, first = rows.rangeBetween(Window.currentRow, Window.currentRow), F.row_number().over(rows) == F.rank().over(rows)
-        runs = runs.withColumn(f"_count{n}", F.sum(one).over(equal).cast("long")).withColumn(f"_first{n}", first)
+        runs = runs.withColumn(f"_count{n}", F.sum(one).over(equal).cast("long")).withColumn(f"_first{n}", first & F.max(wanted).over(equal) if asked else first)
         begins = F.col(f"_first{n}") & (F.col(same[-1]).isNotNull() if same else F.lit(True))
         found.append(F.when(begins, F.struct(F.concat_ws(" ", "head", *same).alias("ngram"), F.col(f"_count{n}").alias("count"))))
     listed = runs.select(*group, F.explode(F.array(*found)).alias("_found")).where(F.col("_found").isNotNull())

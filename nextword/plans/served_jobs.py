@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextword.functions import text as T
 from nextword.operators import served as V
 from nextword.plans import pipeline as P
-from nextword.plans.common import CORPUS_CTES, corpus_model, load_current_corpus
+from nextword.plans.common import CORPUS_CTES, MAX_N, corpus_model, load_current_corpus
 from nextword.operators import ngrams as G
 from nextword.sources.sql import read_catalog_partitions, write_catalog_table
 from nextword.sources.storage import fresh_database, stored
@@ -74,13 +74,32 @@ def model_churn_between_versions(spark: SparkSession, tables_dir: str) -> DataFr
     return V.churn(served_table(spark, tables_dir)).select("model_version", "pairs", "added", "removed")
 
 
+def _corpus_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Occurrences in ``docs`` of each ``ngram`` of ``wanted`` that occurs: ``ngram, count``."""
+    # One entry per number of words.
+    orders = sorted(row[0] for row in wanted.select(F.size(F.split("ngram", " "))).distinct().collect())
+    strings = P.corpus_token_strings(docs)
+    counts = P.build_library(docs, 1, 1)
+    # A model's phrases have at most MAX_N words; a stray longer one doesn't lengthen every run.
+    usual = [n for n in orders if 2 <= n <= MAX_N + 1]
+    if usual:
+        text = strings.select("tokens_text", F.lit(1).alias("times"), F.lit(False).alias("asked"))
+        served = wanted.select(F.col("ngram").alias("tokens_text"), F.lit(0).alias("times"), F.lit(True).alias("asked"))
+        found = G.count_runs(text.unionByName(served), max(usual), min(usual), sign="times", asked="asked")
+        counts = counts.unionByName(found.select("ngram", "count"))
+    longer = [T.ngram_strings_of_token_string("tokens_text", n, n) for n in orders if n > MAX_N + 1]
+    if longer:
+        counts = counts.unionByName(G.count_ngrams(strings.select(F.explode(F.concat(*longer)).alias("ngram"))))
+    return counts.where("count > 0").join(wanted, "ngram", "left_semi")
+
+
 def served_probability_update(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Fresh corpus counts and probabilities for every distinct served (phrase, word).
 
-    Only n-grams of the lengths that occur in the served table are counted, and partial
-    sums rather than occurrences cross the network. All served rows are then written
-    anew with the fresh count and probability, and the view ``served_model`` of
-    ``database`` (a new catalog database by default) is switched to them.
+    Served phrases are sorted in among the corpus's runs of words, so other n-grams are
+    dropped where they are counted. All served rows are then written anew with the fresh
+    count and probability, and the view ``served_model`` of ``database`` (a new catalog
+    database by default) is switched to them.
     """
     served = served_table(spark, tables_dir)
     pairs = served.select(*V.PAIR).distinct()
@@ -91,12 +110,7 @@ def served_probability_update(spark: SparkSession, tables_dir: str, database: st
     wanted_phrases = pairs.where(plain("starting_phrase")).select(F.col("starting_phrase").alias("ngram"))
     wanted = wanted_ngrams.unionByName(wanted_phrases).distinct()
 
-    # One entry per number of words.
-    orders = sorted(row[0] for row in wanted.select(F.size(F.split("ngram", " "))).distinct().collect()) or [1]
-    strings = P.corpus_token_strings(load_current_corpus(spark, tables_dir).select("text"))
-    found = [T.ngram_strings_of_token_string("tokens_text", n, n) for n in orders]
-    occurrences = strings.select(F.explode(F.concat(*found)).alias("ngram"))
-    counts = stored(G.count_ngrams(occurrences).join(wanted, "ngram", "left_semi"), "served-counts")
+    counts = stored(_corpus_counts(load_current_corpus(spark, tables_dir).select("text"), wanted), "served-counts")
 
     ngram_counts = counts.select(F.col("ngram").alias("_ngram"), F.col("count").alias("corpus_count"))
     phrase_counts = counts.select(F.col("ngram").alias("_phrase"), F.col("count").alias("phrase_count"))

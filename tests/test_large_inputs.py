@@ -10,6 +10,7 @@ from nextword.operators import backoff as B
 from nextword.operators import growth as W
 from nextword.operators import ngrams as G
 from nextword.plans import pipeline as P
+from nextword.plans import served_jobs as SJ
 from nextword.sources import files
 from nextword.streaming import library as L
 from nextword.streaming import refresh as R
@@ -94,3 +95,17 @@ def test_counts_per_source_and_order(spark):
     assert exchanges(counts) == 1
     assert sorted(map(tuple, counts.collect())) == [(1, "a b", 1), (1, "a b c", 1), (1, "b c", 1), (2, "a b", 1)]
     assert sorted(map(tuple, G.order_summary(P.build_library(docs, 3), (2, 3, 4)).collect())) == [(2, 2, 3, 2), (3, 1, 1, 1), (4, 0, 0, 0)]
+
+
+def test_served_phrases_are_counted_among_the_runs(spark):
+    docs = spark.createDataFrame([("a b c. a b",), ("b c d e f g h. a",)], "text string")
+    wanted = spark.createDataFrame([("a",), ("a b",), ("b c d",), ("b c d e f g h",), ("x y",)], "ngram string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counts = SJ._corpus_counts(docs, wanted.where("ngram NOT LIKE '% h'"))
+        # Only words are grouped before they are looked up.
+        assert counts._jdf.queryExecution().executedPlan().toString().count("partial_count") == 1
+        assert {row["ngram"]: row["count"] for row in SJ._corpus_counts(docs, wanted).collect()} == {"a": 3, "a b": 2, "b c d": 1, "b c d e f g h": 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
