@@ -131,12 +131,24 @@ def filter_min_probability(scored: DataFrame, min_probability: float) -> DataFra
     return scored.where(F.col("probability") >= min_probability)
 
 
-def phrase_fanout(candidates: DataFrame) -> DataFrame:
+def per_phrase(library: DataFrame, *measures) -> DataFrame:
+    """Aggregate the next words of every phrase: ``starting_phrase`` and the ``measures``.
+
+    With a column ``head`` (an n-gram's first two words, as ``count_runs`` places them),
+    phrases of two or more words are finished where they were counted, and only those of
+    one word are gathered from several tasks.
+    """
+    if "head" not in library.columns:
+        return split_phrase(library).groupBy("starting_phrase").agg(*measures)
+    is_pair = F.col("ngram") == F.col("head")
+    longer = split_phrase(library.where(~is_pair)).groupBy("head", "starting_phrase").agg(*measures).drop("head")
+    return longer.unionByName(split_phrase(library.where(is_pair)).groupBy("starting_phrase").agg(*measures))
+
+
+def phrase_fanout(library: DataFrame) -> DataFrame:
     """Per phrase: distinct next words, the sum of their counts and the top count."""
-    return candidates.groupBy("starting_phrase").agg(
-        F.count(F.lit(1)).alias("next_words"),
-        F.sum("count").alias("continuations"),
-        F.max("count").alias("top_count"),
+    return per_phrase(
+        library, F.count(F.lit(1)).alias("next_words"), F.sum("count").alias("continuations"), F.max("count").alias("top_count")
     )
 
 

@@ -59,7 +59,7 @@ def phrase_count_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phrase_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phrase, over the whole library: distinct next words, their total and top count."""
-    return M.phrase_fanout(M.split_phrase(corpus_library(spark, tables_dir)))
+    return M.phrase_fanout(P.library_by_head(load_current_corpus(spark, tables_dir), MAX_N))
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,14 @@ def build_library(
     return count_corpus(docs, max_n, min_n, text_col, delimiter)
 
 
+def library_by_head(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
+    """The library (orders 2..max_n) with each n-gram's first two words: ``head, ngram, count``.
+
+    N-grams with one ``head`` are in one task.
+    """
+    return G.count_runs(corpus_token_strings(docs.select(text_col), text_col), max_n)
+
+
 def frequent_library(
     docs: DataFrame,
     max_n: int = 5,

@@ -8,6 +8,7 @@ import pytest
 
 from nextword.operators import backoff as B
 from nextword.operators import growth as W
+from nextword.operators import model as M
 from nextword.operators import ngrams as G
 from nextword.plans import pipeline as P
 from nextword.plans import served_jobs as SJ
@@ -109,3 +110,11 @@ def test_served_phrases_are_counted_among_the_runs(spark):
         assert {row["ngram"]: row["count"] for row in SJ._corpus_counts(docs, wanted).collect()} == {"a": 3, "a b": 2, "b c d": 1, "b c d e f g h": 1}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_long_phrases_are_measured_where_they_are_counted(spark):
+    docs = spark.createDataFrame([("a b c. a b d. a b c. b a",)], "text string")
+    fanout = M.phrase_fanout(P.library_by_head(docs, 3))
+    # Runs by head, once per length of phrase, and one-word phrases.
+    assert exchanges(fanout) == 3
+    assert sorted(map(tuple, fanout.collect())) == [("a", 1, 3, 3), ("a b", 2, 3, 2), ("b", 3, 4, 2)]
