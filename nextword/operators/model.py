@@ -155,33 +155,23 @@ def phrase_fanout(library: DataFrame) -> DataFrame:
 def threshold_sweep(library: DataFrame, thresholds, k: int = 5) -> DataFrame:
     """How library rows, phrases and model rows shrink as the threshold grows.
 
-    A candidate's rank among its phrase's candidates does not depend on the
-    threshold: everything ranked before it has a count at least as large. So one
-    ranking (limited to k) serves every threshold, and each threshold is a
-    conditional count in one aggregation pass.
+    A phrase with c next words that reach a threshold has c rows in the library there and
+    min(c, k) in the model. So next words are counted once per phrase, for all thresholds,
+    and nothing is ranked.
     """
     thresholds = [int(t) for t in thresholds]
-    low = min(thresholds)
-    candidates = split_phrase(filter_min_count(library, low).select("ngram", "count"))
-    ranked = rank_continuations(candidates, k)
-    # Per phrase: its best count decides which thresholds keep the phrase.
-    per_phrase = candidates.groupBy("starting_phrase").agg(F.max("count").alias("top"))
-
-    library_rows = _counts_at(filter_min_count(library, low), "count", thresholds, "library_rows")
-    phrases = _counts_at(per_phrase, "top", thresholds, "phrases")
-    model_rows = _counts_at(ranked, "count", thresholds, "model_rows")
-    return library_rows.join(phrases, "threshold").join(model_rows, "threshold")
-
-
-def _counts_at(df: DataFrame, col: str, thresholds, name: str) -> DataFrame:
-    """One row per threshold t: the number of rows of ``df`` with ``col >= t``.
-
-    All thresholds are counted in a single aggregation, then unpivoted.
-    """
-    sums = df.agg(
-        *[F.sum(F.when(F.col(col) >= t, 1).otherwise(0)).cast("long").alias(f"t{t}") for t in thresholds]
+    reached = per_phrase(
+        filter_min_count(library, min(thresholds)), *[F.count_if(F.col("count") >= t).alias(f"t{t}") for t in thresholds]
     )
-    stacked = F.inline(
-        F.array(*[F.struct(F.lit(t).cast("int").alias("threshold"), F.col(f"t{t}").alias(name)) for t in thresholds])
+    sums = reached.agg(
+        *[
+            F.struct(
+                F.lit(t).cast("int").alias("threshold"),
+                F.coalesce(F.sum(f"t{t}"), F.lit(0)).cast("long").alias("library_rows"),
+                F.count_if(F.col(f"t{t}") > 0).alias("phrases"),
+                F.coalesce(F.sum(F.least(f"t{t}", F.lit(max(k, 0)))), F.lit(0)).cast("long").alias("model_rows"),
+            ).alias(f"t{t}")
+            for t in thresholds
+        ]
     )
-    return sums.select(stacked).select("threshold", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))
+    return sums.select(F.inline(F.array(*[f"t{t}" for t in thresholds])))

@@ -64,7 +64,7 @@ def phrase_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Library rows, phrases and model rows at thresholds 1, 2, 5, 10, 20, 50, 100, 1000."""
-    return M.threshold_sweep(corpus_library(spark, tables_dir), [1, 2, 5, 10, 20, 50, 100, 1000], TOP_K)
+    return M.threshold_sweep(P.library_by_head(load_current_corpus(spark, tables_dir), MAX_N), [1, 2, 5, 10, 20, 50, 100, 1000], TOP_K)
 
 
 

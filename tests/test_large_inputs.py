@@ -118,3 +118,6 @@ def test_long_phrases_are_measured_where_they_are_counted(spark):
     # Runs by head, once per length of phrase, and one-word phrases.
     assert exchanges(fanout) == 3
     assert sorted(map(tuple, fanout.collect())) == [("a", 1, 3, 3), ("a b", 2, 3, 2), ("b", 3, 4, 2)]
+    sweep = M.threshold_sweep(P.library_by_head(docs, 3), [1, 2, 9], 2)
+    assert "Window [row_number() windowspecdefinition(starting_phrase" not in sweep._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, sweep.collect())) == [(1, 6, 3, 5), (2, 3, 3, 3), (9, 0, 0, 0)]
