@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextword.functions import text as T
+from nextword.operators import model as M
 
 
 def approx_distinct_by_order(occurrences: DataFrame, orders, rsd: float = 0.01) -> DataFrame:
@@ -43,14 +44,14 @@ def heavy_hitters(occurrences: DataFrame, support: float = 0.001, tracked: int =
     )
 
 
-def approx_fanout(candidates: DataFrame, precision: int = 14) -> DataFrame:
+def approx_fanout(library: DataFrame, precision: int = 14) -> DataFrame:
     """Per phrase, the number of distinct next words, estimated with a HyperLogLog sketch.
 
     The relative error is about 1.04 / 2^(``precision`` / 2); small sets are counted
     almost exactly, and their sketches are small.
     """
     sketch = F.hll_sketch_agg("following_word", precision)
-    return candidates.groupBy("starting_phrase").agg(F.hll_sketch_estimate(sketch).cast("double").alias("fanout_estimate"))
+    return M.per_phrase(library, F.hll_sketch_estimate(sketch).cast("double").alias("fanout_estimate"))
 
 
 def sampled_counts(sentences: DataFrame, fraction: float, seed: int, max_n: int = 5) -> DataFrame:

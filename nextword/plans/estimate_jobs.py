@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.operators import estimate as E
-from nextword.operators import model as M
 from nextword.operators import ngrams as G
 from nextword.plans import pipeline as P
-from nextword.plans.common import MAX_N, corpus_library, load_current_corpus, sentences_of_corpus
+from nextword.plans.common import MAX_N, load_current_corpus, sentences_of_corpus
 
 # Sentences kept in a sample, and the default seed of the sample.
 SAMPLE_FRACTION = 0.1
@@ -33,7 +32,7 @@ def heavy_hitter_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_phrase_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct next words of every phrase of the library."""
-    return E.approx_fanout(M.split_phrase(corpus_library(spark, tables_dir)))
+    return E.approx_fanout(P.library_by_head(load_current_corpus(spark, tables_dir), MAX_N))
 
 
 def sampled_ngram_counts(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
