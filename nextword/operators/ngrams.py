@@ -1,12 +1,15 @@
 """N-gram generation and counting: the library of n-gram occurrence counts.
 
 The library is one row per distinct n-gram with its number of occurrences over
-the corpus. Counting is a single ``groupBy`` with partial (map-side) aggregation;
-n-grams are generated with array expressions inside the scan stage.
+the corpus. Runs of words are dealt out by their first two words and sorted, so that all
+orders are counted from one sort.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +87,72 @@ def _count_beginnings(runs: DataFrame, group: list, later: list, min_n: int, sig
     return listed.select(*group, "_found.ngram", "_found.count")
 
 
+def beginning_counter(keys: tuple, min_n: int, max_n: int, min_count: int):
+    """A function for ``mapInArrow`` that counts what sorted runs of words begin with.
+
+    Its input has ``keys`` and ``run``, sorted by them; its output ``keys, ngram, count``
+    for every beginning of ``min_n`` to ``max_n`` words that occurs ``min_count`` times. It
+    holds one batch of rows and the row before, however often an n-gram occurs.
+    """
+    def count(batches):
+        def found(rows, at, words, n, counts):
+            parts = [words.dictionary.take(pa.array(codes)) for codes in places[at, :n].T]
+            ngrams = pc.binary_join_element_wise(*parts, " ")
+            return pa.record_batch([*(rows[key].take(pa.array(at)) for key in keys), ngrams, pa.array(counts, pa.int64())], [*keys, "ngram", "count"])
+
+        # How often each beginning of the last row has occurred so far.
+        last, so_far = None, {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([last, batch]) if last else batch
+            split = pc.split_pattern(rows["run"], " ")
+            words = split.flatten().dictionary_encode()
+            places = np.full((rows.num_rows, max_n), -1)
+            places[np.arange(max_n) < pc.list_value_length(split).to_numpy()[:, None]] = words.indices.to_numpy()
+            same = np.ones(rows.num_rows - 1, bool)
+            for key in keys:
+                codes = rows[key].dictionary_encode("encode").indices.to_numpy()
+                same &= codes[1:] == codes[:-1]
+            for n in range(1, max_n + 1):
+                same &= places[1:, n - 1] == places[:-1, n - 1]
+                if n < min_n:
+                    continue
+                starts = np.append(0, np.flatnonzero(~same) + 1)
+                counts = np.diff(starts, append=rows.num_rows)
+                counts[0] += so_far.get(n, 1) - 1
+                so_far[n] = counts[-1]
+                whole = np.flatnonzero((counts[:-1] >= min_count) & (places[starts[:-1], n - 1] >= 0))
+                if len(whole):
+                    yield found(rows, starts[whole], words, n, counts[whole])
+            last = rows.slice(rows.num_rows - 1)
+        for n, times in so_far.items():
+            if times >= min_count and places[-1, n - 1] >= 0:
+                yield found(rows, np.array([rows.num_rows - 1]), words, n, [times])
+
+    return count
+
+
+def count_sorted_runs(
+    token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: tuple = (), min_count: int = 1, totals: bool = False
+) -> DataFrame:
+    """Count the n-grams of two or more words that occur ``min_count`` times: ``keys, ngram, count``.
+
+    Runs of words are dealt out as in ``count_runs`` and sorted as whole strings, and one
+    pass over them counts all orders. Use ``count_runs`` where ``head`` is needed. With
+    ``totals``, rows with null ``keys`` count each n-gram over all keys (which must not be
+    null then); the runs cross the network once for both.
+    """
+    runs = token_strings.select(*keys, F.explode(T.longest_runs("tokens_text", min_n, max_n)).alias("run"))
+    placed = runs.repartition(F.substring_index("run", " ", 2))
+    if totals:
+        own = F.struct(*keys)
+        placed = placed.select("run", F.explode(F.array(own, F.lit(None).cast(placed.select(own).schema[0].dataType))).alias("_own")).select("_own.*", "run")
+    kept = placed.select(*keys, "run").sortWithinPartitions(*keys, "run")
+    types = ", ".join([*(f"`{key}` {kept.schema[key].dataType.simpleString()}" for key in keys), "ngram string, count long"])
+    return kept.mapInArrow(beginning_counter(tuple(keys), min_n, max_n, max(min_count, 1)), types)
+
+
 def count_words(tokenized: DataFrame, col: str = "tokens") -> DataFrame:
     """How often each token occurs, single-token sentences included."""
     return (

@@ -117,12 +117,31 @@ def context_trials(queries: DataFrame, max_context: int = 4, tokens_col: str = "
     )
 
 
-def mark_hits(trials: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``hit``: the trial's word is a next word of its context in the model."""
+def mark_hits(trials: DataFrame, model: DataFrame, by: str | None = None) -> DataFrame:
+    """Add ``hit``: the trial's word is a next word of its context in the model.
+
+    With ``by``, a column of both, a trial meets only rows with its value, null included.
+    """
     m = model.select(
+        *([F.col(by).alias("_by")] if by else []),
         F.col("starting_phrase").alias("_phrase"), F.col("following_word").alias("_word"), F.lit(True).alias("_hit")
     )
-    joined = trials.join(
-        m, (trials["context"] == m["_phrase"]) & (trials["word"] == m["_word"]), "left"
+    same = (trials["context"] == m["_phrase"]) & (trials["word"] == m["_word"])
+    joined = trials.join(m, same & trials[by].eqNullSafe(m["_by"]) if by else same, "left")
+    return joined.withColumn("hit", F.coalesce(F.col("_hit"), F.lit(False))).drop("_by", "_phrase", "_word", "_hit")
+
+
+def hits_by_language(trials: DataFrame, models: DataFrame) -> DataFrame:
+    """Per language of the trials, hits of the single model and of the language's own.
+
+    ``trials`` has ``lang, context, word, times``; ``models`` has the rows of all languages'
+    models and, with a null ``lang``, those of the single one. Returns ``lang, trials,
+    single_hits, own_hits``.
+    """
+    asked = trials.select("*", F.explode(F.array("lang", F.lit(None))).alias("model"))
+    marked = mark_hits(asked, models.withColumnRenamed("lang", "model"), "model")
+    single = F.col("model").isNull()
+    total = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("times"))), F.lit(0)).cast("long")
+    return marked.groupBy("lang").agg(
+        total(single).alias("trials"), total(single & F.col("hit")).alias("single_hits"), total(~single & F.col("hit")).alias("own_hits")
     )
-    return joined.withColumn("hit", F.coalesce(F.col("_hit"), F.lit(False))).drop("_phrase", "_word", "_hit")

@@ -54,21 +54,21 @@ def corpus_occurrences(
 
 
 def count_corpus(
-    docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = ".", keys: tuple = ()
+    docs: DataFrame, max_n: int = 5, min_n: int = 2, text_col: str = "text", delimiter: str = ".", keys: tuple = (), min_count: int = 1
 ) -> DataFrame:
-    """Every n-gram (orders min_n..max_n) of every sentence, counted: ``keys, ngram, count``.
+    """The n-grams (orders min_n..max_n) of all sentences that occur ``min_count`` times: ``keys, ngram, count``.
 
     Words are combined before the shuffle, as there are few different ones; longer
-    n-grams are counted by ``count_runs``.
+    n-grams are counted by ``count_sorted_runs``.
     """
     keys = tuple(keys)
     parts = []
     if min_n <= 1 or max_n < min_n:
         words = corpus_occurrences(docs, min(max_n, 1), min_n, text_col, delimiter, keys)
-        parts.append(words.groupBy(*keys, "ngram").agg(F.count(F.lit(1)).alias("count")))
+        parts.append(M.filter_min_count(words.groupBy(*keys, "ngram").agg(F.count(F.lit(1)).alias("count")), min_count))
     if max_n >= max(min_n, 2):
         strings = corpus_token_strings(docs.select(*keys, text_col), text_col, delimiter, keys)
-        parts.append(G.count_runs(strings, max_n, max(min_n, 2), keys).drop("head"))
+        parts.append(G.count_sorted_runs(strings, max_n, max(min_n, 2), keys, min_count))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
@@ -101,10 +101,10 @@ def frequent_library(
 ) -> DataFrame:
     """The library rows with ``count >= threshold``, as one lazy plan.
 
-    All occurrences are counted and rare n-grams dropped after it. With ``keys`` (columns of ``docs``, such as a
-    language) counts and threshold apply per key.
+    All occurrences are counted, and rare n-grams dropped where their count is complete. With
+    ``keys`` (columns of ``docs``, such as a language) counts and threshold apply per key.
     """
-    return M.filter_min_count(count_corpus(docs, max_n, min_n, text_col, keys=keys), threshold)
+    return count_corpus(docs, max_n, min_n, text_col, keys=keys, min_count=threshold)
 
 
 def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text") -> DataFrame:
@@ -132,7 +132,20 @@ def build_suggestions(
 
     Counting and ranking are one lazy plan with two shuffles.
     """
-    return M.build_model(build_library(docs, max_n, 2, text_col, delimiter), threshold, k)
+    return M.build_model(count_corpus(docs, max_n, 2, text_col, delimiter, min_count=threshold), threshold, k)
+
+
+def build_models_by(
+    docs: DataFrame, key: str, max_n: int = 5, threshold: int = 20, k: int = 5, text_col: str = "text"
+) -> DataFrame:
+    """One model per value of ``key``, and one of all documents, whose ``key`` is null.
+
+    ``key`` is a column of ``docs`` without nulls. The corpus is read and dealt out once
+    for all models.
+    """
+    strings = corpus_token_strings(docs.select(key, text_col), text_col, keys=(key,))
+    counts = G.count_sorted_runs(strings, max_n, 2, (key,), threshold, totals=True)
+    return M.top_k_continuations(M.split_phrase(counts), k, by=(key, "starting_phrase")).select(key, *M.MODEL_COLUMNS)
 
 
 def build_probability_model(

@@ -26,7 +26,6 @@ from nextword.plans.common import (
     load_current_corpus,
 )
 from nextword.plans.library_jobs import word_counts
-from nextword.plans.model_jobs import model_per_language
 from nextword.sources.sql import write_catalog_table
 from nextword.sources.storage import fresh_database, stored
 from nextword.sources.tables import read_table
@@ -68,13 +67,8 @@ def typed_hit_rate_by_language(spark: SparkSession, tables_dir: str) -> DataFram
     queries = submitted_queries(spark, tables_dir, "session_id").join(tags, "session_id", "left").select(T.language_tag("lang").alias("lang"), "tokens")
     languages = queries.select("lang").distinct()
     trials = S.context_trials(queries, MAX_N - 1).groupBy("lang", "context", "word").agg(F.count(F.lit(1)).alias("times"))
-    own = model_per_language(spark, tables_dir).select(
-        "lang", F.col("starting_phrase").alias("context"), F.col("following_word").alias("word"), F.lit(True).alias("own")
-    )
-    scored = count_hits(trials, corpus_model(spark, tables_dir), "single_hits").join(own, ["lang", "context", "word"], "left")
-    sums = scored.groupBy("lang").agg(
-        F.sum("times").alias("trials"), F.sum("single_hits").alias("single_hits"), F.sum(F.when(F.col("own"), F.col("times"))).alias("own_hits")
-    )
+    docs = load_current_corpus(spark, tables_dir).select(T.language_tag("lang").alias("lang"), "text")
+    sums = S.hits_by_language(trials, P.build_models_by(docs, "lang", MAX_N, THRESHOLD, TOP_K))
     counts = languages.join(sums, "lang", "left").select(
         "lang", *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("trials", "single_hits", "own_hits"))
     )

@@ -10,6 +10,7 @@ from nextword.operators import backoff as B
 from nextword.operators import growth as W
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
+from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans import served_jobs as SJ
 from nextword.sources import files
@@ -121,3 +122,28 @@ def test_long_phrases_are_measured_where_they_are_counted(spark):
     sweep = M.threshold_sweep(P.library_by_head(docs, 3), [1, 2, 9], 2)
     assert "Window [row_number() windowspecdefinition(starting_phrase" not in sweep._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, sweep.collect())) == [(1, 6, 3, 5), (2, 3, 3, 3), (9, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("rows", [1, 3, 10000])
+def test_sorted_runs_are_counted_across_batches(spark, rows):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    try:
+        texts = [(1, "a b a b"), (1, "a"), (None, ""), (None, "a b a b c d"), (2, "c d"), (1, "ab a b")]
+        strings = spark.createDataFrame(texts, "source long, tokens_text string")
+        counts = G.count_sorted_runs(strings, 4, 2, ("source",), 2)
+        assert exchanges(counts) == 1
+        want = Counter((key, " ".join(w[i : i + n])) for key, text in texts for w in [text.split()] for n in (2, 3, 4) for i in range(len(w) - n + 1))
+        assert sorted(map(str, map(tuple, counts.collect()))) == sorted(str((*gram, times)) for gram, times in want.items() if times >= 2)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_models_of_all_languages_need_one_count(spark):
+    docs = spark.createDataFrame([("en", "a b. a b. a c"), ("de", "a c. a c"), ("fr", "x y")], "lang string, text string")
+    models = P.build_models_by(docs, "lang", 3, 2, 1)
+    # The runs of words cross once, what is left of them once more to be ranked.
+    assert exchanges(models) == 2
+    assert sorted(map(str, map(tuple, models.collect()))) == ["('de', 'a', 'c', 2)", "('en', 'a', 'b', 2)", "(None, 'a', 'c', 3)"]
+    trials = spark.createDataFrame([("en", "a", "b", 5), ("en", "a", "c", 2), ("fr", "a", "c", 1)], "lang string, context string, word string, times long")
+    assert sorted(map(tuple, S.hits_by_language(trials, models).collect())) == [("en", 7, 2, 5), ("fr", 1, 1, 0)]
