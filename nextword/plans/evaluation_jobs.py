@@ -99,11 +99,6 @@ def beam_completions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def _lang_tag() -> F.Column:
-    lang = F.lower(T.strip_control(F.col("lang")))
-    return F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
-
-
 def model_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language of the held-out documents: next-word hits of the single corpus
     model and of that language's own model, to decide between one model and
@@ -112,32 +107,14 @@ def model_coverage_by_language(spark: SparkSession, tables_dir: str) -> DataFram
     Both models are built from the training documents (threshold 20, top 5);
     trials are those of ``holdout_model_accuracy``.
     """
-    corpus = load_current_corpus(spark, tables_dir).select("doc_id", _lang_tag().alias("lang"), "text")
+    corpus = load_current_corpus(spark, tables_dir).select("doc_id", T.language_tag("lang").alias("lang"), "text")
     is_test = F.col("doc_id") % HOLDOUT_MODULUS == 0
     train, test = corpus.where(~is_test), corpus.where(is_test)
-    single = P.build_suggestions(train.select("text"), MAX_N, THRESHOLD, TOP_K)
-    per_lang = M.top_k_continuations(
-        M.split_phrase(P.frequent_library(train, MAX_N, 2, THRESHOLD, keys=("lang",))), TOP_K,
-        by=("lang", "starting_phrase"),
-    ).select(F.col("lang").alias("_lang"), *M.MODEL_COLUMNS)
-
+    models = P.build_models_by(train, "lang", MAX_N, THRESHOLD, TOP_K)
     sentences = test.select("lang", F.explode(T.sentence_pieces("text")).alias("sentence"))
     trials = S.context_trials(sentences.select("lang", T.tokens("sentence").alias("tokens")), MAX_N - 1)
-    trials = S.mark_hits(trials, single).withColumnRenamed("hit", "single_hit")
-    own = per_lang.select(
-        "_lang", F.col("starting_phrase").alias("_phrase"), F.col("following_word").alias("_word"),
-        F.lit(True).alias("own_hit"),
-    )
-    scored = trials.join(
-        own,
-        (trials["lang"] == own["_lang"]) & (trials["context"] == own["_phrase"]) & (trials["word"] == own["_word"]),
-        "left",
-    )
-    per = scored.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("trials"),
-        F.sum(F.when(F.col("single_hit"), 1).otherwise(0)).cast("long").alias("single_hits"),
-        F.sum(F.when(F.col("own_hit"), 1).otherwise(0)).cast("long").alias("own_hits"),
-    )
+    # Equal words after equal contexts are counted, so each is looked up once.
+    per = S.hits_by_language(trials.groupBy("lang", "context", "word").agg(F.count(F.lit(1)).alias("times")), models)
     return per.select(
         "lang", "trials", "single_hits",
         (F.col("single_hits") / F.col("trials")).cast("double").alias("single_accuracy"),
