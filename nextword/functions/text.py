@@ -92,9 +92,10 @@ def longest_runs(token_str: Column | str, min_n: int = 2, max_n: int = 5) -> Col
     """From every word of a single-spaced string on, the longest run of min_n..max_n words.
 
     Every n-gram of these orders is the beginning of exactly one run per occurrence, so
-    the runs stand for all of them in a fraction of the room.
+    the runs stand for all of them in a fraction of the room. A string that begins with a
+    space has an empty first word.
     """
-    return F.regexp_extract_all(_col(token_str), F.lit(r"(?<![^ ])(?=([^ ]+(?: [^ ]+){%d,%d}))" % (min_n - 1, max_n - 1)), 1)
+    return F.regexp_extract_all(_col(token_str), F.lit(r"(?<![^ ])(?=([^ ]*(?: [^ ]+){%d,%d}))" % (min_n - 1, max_n - 1)), 1)
 
 
 def reversed_words(words: Column | str) -> Column:
@@ -134,6 +135,11 @@ def pieces_keeping_leading_empty(normalized: Column | str) -> Column:
     return F.split(F.rtrim(_col(normalized)), " +", -1)
 
 
+def string_keeping_leading_empty(normalized: Column | str) -> Column:
+    """The pieces of ``pieces_keeping_leading_empty`` as one string, joined by single spaces."""
+    return F.regexp_replace(F.rtrim(_col(normalized)), " +", " ")
+
+
 def ngram_strings(tok: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
     """Array of the n-gram strings of every run of min_n..max_n tokens."""
     t = _col(tok)

@@ -115,9 +115,8 @@ def build_line_library(docs: DataFrame, max_n: int = 5, text_col: str = "text")
     """
     body = F.regexp_replace(F.col(text_col), r"(\r\n|\r|\n)\z", "")
     records = docs.select(text_col).select(F.explode(F.split(body, r"\r\n|\r|\n", -1)).alias("record"))
-    pieces = T.pieces_keeping_leading_empty(T.normalize("record"))
-    tokenized = records.select(pieces.alias("tokens")).where(F.size("tokens") >= 2)
-    return G.count_ngrams(G.ngram_occurrences(tokenized, max_n=max_n, min_n=2))
+    strings = records.select(T.string_keeping_leading_empty(T.normalize("record")).alias("tokens_text"))
+    return G.count_sorted_runs(strings, max_n)
 
 
 def build_suggestions(

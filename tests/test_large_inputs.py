@@ -147,3 +147,11 @@ def test_models_of_all_languages_need_one_count(spark):
     assert sorted(map(str, map(tuple, models.collect()))) == ["('de', 'a', 'c', 2)", "('en', 'a', 'b', 2)", "(None, 'a', 'c', 3)"]
     trials = spark.createDataFrame([("en", "a", "b", 5), ("en", "a", "c", 2), ("fr", "a", "c", 1)], "lang string, context string, word string, times long")
     assert sorted(map(tuple, S.hits_by_language(trials, models).collect())) == [("en", 7, 2, 5), ("fr", 1, 1, 0)]
+
+
+def test_line_records_are_counted_from_runs(spark):
+    docs = spark.createDataFrame([("(a  b. c\n9 a b\n-\n- a\n\na",)], "text string")
+    library = P.build_line_library(docs, 3)
+    assert exchanges(library) == 1 and "HashAggregate" not in library._jdf.queryExecution().executedPlan().toString()
+    want = {" a": 3, " a b": 2, "a b": 2, "a b c": 1, "b c": 1}
+    assert {row["ngram"]: row["count"] for row in library.collect()} == want
