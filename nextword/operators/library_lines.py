@@ -28,7 +28,11 @@ def parse_library_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     runs collapsed to one space; ``ngram`` and ``count`` are null unless ``ok``.
     Other columns are kept.
     """
-    fields = F.split(T.strip_control(F.col(line_col)), "\t", -1)
+    others = [c for c in lines.columns if c != line_col]
+    # Exploded from a list of one, the fields are found once per line, not at each use.
+    found = F.array(F.split(T.strip_control(F.col(line_col)), "\t", -1))
+    cut = lines.select(*others, F.explode(found).alias("_fields"))
+    fields = F.col("_fields")
     raw_count = F.get(fields, 1)
     parsed_count = F.when(raw_count.rlike(COUNT_PATTERN), raw_count.try_cast("bigint"))
     status = (
@@ -36,16 +40,12 @@ def parse_library_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(parsed_count.isNull(), F.lit("bad_count"))
         .otherwise(F.lit("ok"))
     )
-    others = [c for c in lines.columns if c != line_col]
-    with_status = lines.select(*others, fields.alias("_fields"), status.alias("status"))
     ok = F.col("status") == "ok"
-    raw = F.col("_fields")
-    count = F.get(raw, 1)
-    return with_status.select(
+    return cut.withColumn("status", status).select(
         *others,
         "status",
-        F.when(ok, F.regexp_replace(F.get(raw, 0), ASCII_SPACE_RUN, " ")).alias("ngram"),
-        F.when(ok, count.try_cast("bigint")).alias("count"),
+        F.when(ok, F.regexp_replace(F.get(fields, 0), ASCII_SPACE_RUN, " ")).alias("ngram"),
+        F.when(ok, raw_count.try_cast("bigint")).alias("count"),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from nextword.operators import backoff as B
 from nextword.operators import growth as W
+from nextword.operators import library_lines as I
 from nextword.operators import model as M
 from nextword.operators import ngrams as G
 from nextword.operators import suggest as S
@@ -155,3 +156,10 @@ def test_line_records_are_counted_from_runs(spark):
     assert exchanges(library) == 1 and "HashAggregate" not in library._jdf.queryExecution().executedPlan().toString()
     want = {" a": 3, " a b": 2, "a b": 2, "a b c": 1, "b c": 1}
     assert {row["ngram"]: row["count"] for row in library.collect()} == want
+
+
+def test_library_lines_are_cut_up_once(spark):
+    lines = spark.createDataFrame([("a b\t3",), ("a",), ("a\tx",), (None,)], "line string")
+    kept = I.parse_library_lines(lines).where("status = 'ok' AND count >= 2")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(row) for row in kept.collect()] == [("ok", "a b", 3)]
