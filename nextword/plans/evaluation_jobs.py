@@ -16,7 +16,6 @@ from nextword.operators import smoothing as Q
 from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans.common import CORPUS_CTES, CURRENT_CORPUS_SQL, MAX_N, THRESHOLD, TOP_K, corpus_ctes, corpus_model, load_current_corpus
-from nextword.sources.storage import stored
 from nextword.sources.tables import read_table
 
 # One document in this many is held out for testing.
@@ -48,8 +47,7 @@ def holdout_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_perplexity_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well models of order 1 to 5 predict each word of held-out documents, to choose N."""
     train, test = _split(spark, tables_dir)
-    library = stored(P.build_library(train, MAX_N, 1), "training-library")
-    return Q.perplexity_by_order(P.corpus_token_strings(test), library, MAX_N)
+    return Q.holdout_perplexity(P.corpus_token_strings(train), P.corpus_token_strings(test), MAX_N)
 
 
 def tune_threshold_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,32 @@ def test_perplexity_follows_the_formula(spark):
     assert {tuple(r)[1:] for r in nothing} == {(0, 1, None)} and len(nothing) == 5
 
 
+def test_perplexity_is_the_same_with_and_without_a_library(spark):
+    # Batches of 3 rows end within equal beginnings; made-up words, some in one text only.
+    texts = [" ".join("abcde"[(i * i + k * 3 + i * k) % 5] * (1 + (i + k) % 2) for k in range(i % 9)) for i in range(60)]
+    train, test = (P.corpus_token_strings(spark.createDataFrame([(t,) for t in part], "text string")) for part in (texts[:40] + ["only here"], texts[40:] + ["new a", "z"]))
+    library = P.build_library(spark.createDataFrame([(t,) for t in texts[:40] + ["only here"]], "text string"), 5, 1)
+    expected = Q.with_training_counts(Q.occurrences_in_sentences(test), library).where("times > 0")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        columns = ["ngram", "n", "times", "opening", "count", "followed", "next_words"]
+        compared = Q.compare_texts(train, test).where("times > 0").select(columns)
+        assert sorted(map(str, compared.collect())) == sorted(map(str, expected.select(columns).collect()))
+        found = Q.holdout_perplexity(train, test).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    whole = {r.n: r for r in Q.perplexity_by_order(test, library).collect()}
+    assert {r.n: r.perplexity for r in found} == pytest.approx({n: r.perplexity for n, r in whole.items()})
+    assert all(r[1:3] == whole[r.n][1:3] for r in found)
+
+
+def test_held_out_text_is_compared_without_storing_a_library(spark):
+    text = P.corpus_token_strings(spark.createDataFrame([("a b c",)], "text string"))
+    unseen = Q.compare_texts(P.corpus_token_strings(spark.createDataFrame([("x y z. a b",)], "text string")), text)
+    # Longer n-grams of the training text alone go no further than the task that counts them.
+    assert {r.ngram for r in unseen.collect()} == {"a", "b", "c", "x", "y", "z", "a b", "b c", "a b c"}
+
+
 def test_growth_counts_crossings_in_both_directions(spark):
     totals = spark.createDataFrame([("a b", 1, 25), ("a b", 3, 19), ("b c", 1, 1), ("b c", 2, 0), ("c d", 2, 20), ("c d", 4, 0)], "ngram string, day int, count long")
     got = W.sizes_by_day(totals, spark.createDataFrame([(d,) for d in (0, 1, 2, 2, 3, 4, 5)], "day int"))
