@@ -88,16 +88,6 @@ def ngram_strings_of_token_string(token_str: Column | str, min_n: int = 2, max_n
     return F.concat(*per_order) if len(per_order) > 1 else per_order[0]
 
 
-def longest_runs(token_str: Column | str, min_n: int = 2, max_n: int = 5) -> Column:
-    """From every word of a single-spaced string on, the longest run of min_n..max_n words.
-
-    Every n-gram of these orders is the beginning of exactly one run per occurrence, so
-    the runs stand for all of them in a fraction of the room. A string that begins with a
-    space has an empty first word.
-    """
-    return F.regexp_extract_all(_col(token_str), F.lit(r"(?<![^ ])(?=([^ ]*(?: [^ ]+){%d,%d}))" % (min_n - 1, max_n - 1)), 1)
-
-
 def reversed_words(words: Column | str) -> Column:
     """The words of a single-spaced string, last one first."""
     return F.array_join(F.reverse(F.split(_col(words), " ")), " ")

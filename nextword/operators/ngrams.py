@@ -39,6 +39,19 @@ def count_ngrams(occurrences: DataFrame, col: str = "ngram") -> DataFrame:
     return occurrences.groupBy(F.col(col).alias("ngram")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def longest_runs(token_strings: DataFrame, min_n: int = 2, max_n: int = 5, keys: tuple = ()) -> DataFrame:
+    """From every word of each ``tokens_text`` on, the longest run of min_n..max_n words: ``keys, at, run``.
+
+    Every n-gram of these orders is the beginning of exactly one run per occurrence, so
+    the runs stand for all of them in a fraction of the room. ``at`` is the 1-based position
+    of the first word. A string that begins with a space has an empty first word.
+    """
+    words = token_strings.select(*keys, F.split("tokens_text", " ").alias("_words"))
+    # The array is cut at each position rather than matched by a pattern, which takes longer.
+    places = F.when(F.size("_words") >= min_n, F.sequence(F.lit(1), F.size("_words") - (min_n - 1)))
+    return words.select(*keys, "_words", F.explode(places).alias("at")).select(*keys, "at", F.array_join(F.slice("_words", F.col("at"), max_n), " ").alias("run"))
+
+
 def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: tuple = (), sign: str | None = None, asked: str | None = None) -> DataFrame:
     """Count the n-grams of two or more words: ``keys, head, ngram, count``.
 
@@ -51,7 +64,7 @@ def count_runs(token_strings: DataFrame, max_n: int = 5, min_n: int = 2, keys: t
     only n-grams of rows where it is true are returned, with their totals over all rows.
     """
     carried = [*keys, *(name for name in (sign, asked) if name)]
-    runs = token_strings.select(*carried, F.explode(T.longest_runs("tokens_text", min_n, max_n)).alias("run"))
+    runs = longest_runs(token_strings, min_n, max_n, carried).drop("at")
     head = F.substring_index("run", " ", 2)
     words = F.split("run", " ")
     later = [f"_word{n}" for n in range(3, max_n + 1)]
@@ -143,7 +156,7 @@ def count_sorted_runs(
     ``totals``, rows with null ``keys`` count each n-gram over all keys (which must not be
     null then); the runs cross the network once for both.
     """
-    runs = token_strings.select(*keys, F.explode(T.longest_runs("tokens_text", min_n, max_n)).alias("run"))
+    runs = longest_runs(token_strings, min_n, max_n, keys).drop("at")
     placed = runs.repartition(F.substring_index("run", " ", 2))
     if totals:
         own = F.struct(*keys)

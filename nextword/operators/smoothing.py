@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions import text as T
 from nextword.operators import model as M
+from nextword.operators import ngrams as G
 from nextword.sources.storage import stored
 
 
@@ -109,8 +110,8 @@ def compare_texts(training_strings: DataFrame, test_strings: DataFrame, max_n: i
     of the training text are all returned, with 0 ``times`` where the test text lacks them.
     """
     def runs(strings, first, later):
-        found = strings.where("tokens_text != ''").select(F.posexplode(T.longest_runs("tokens_text", 1, max_n)).alias("at", "run"))
-        return found.select(F.when(F.col("at") == 0, first).otherwise(later).cast("byte").alias("kind"), "run")
+        found = G.longest_runs(strings.where("tokens_text != ''"), 1, max_n)
+        return found.select(F.when(F.col("at") == 1, first).otherwise(later).cast("byte").alias("kind"), "run")
 
     placed = runs(training_strings, 0, 0).unionByName(runs(test_strings, 2, 1)).repartition(F.substring_index("run", " ", 2))
     types = "ngram string, n int, times long, opening long, count long, followed long, next_words long"

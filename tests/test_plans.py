@@ -5,6 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from nextword.operators import ngrams as G
 from nextword.plans import common, lookup_jobs, model_jobs, pipeline
 from oracle import plan_of
 
@@ -51,3 +52,10 @@ def test_lookups_read_only_needed_columns(spark, tables):
     plan = plan_of(lookup_jobs.next_word_for_inputs(spark, tables))
     assert "struct<event_id:bigint,action:string,typed:string>" in plan
     assert "PushedFilters: [In(action, [accept,keystroke]), IsNotNull(typed)]" in plan
+
+
+def test_runs_are_cut_from_words_without_a_pattern(spark):
+    texts = spark.createDataFrame([("a b c d", 1), (" b c", 2), ("a", 3), ("", 4), (None, 5)], "tokens_text string, k int")
+    runs = G.longest_runs(texts, 2, 3, ("k",))
+    assert sorted(tuple(r) for r in runs.collect()) == [(1, 1, "a b c"), (1, 2, "b c d"), (1, 3, "c d"), (2, 1, " b c"), (2, 2, "b c")]
+    assert "regexp" not in plan_of(G.count_sorted_runs(texts))
