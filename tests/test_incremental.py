@@ -1,5 +1,6 @@
 """Incremental and streaming jobs end equal to a full rebuild, however the input is split."""
 
+import re
 import tempfile
 
 import pytest
@@ -16,6 +17,7 @@ from nextword.streaming import refresh as R
 from nextword.streaming.common import run_available
 from nextword.streaming.kept import KeptTables
 from nextword.streaming.refresh import refresh_by_day
+from oracle import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,32 @@ def test_model_publisher_survives_a_half_written_commit(spark, monkeypatch):
     assert served() == [("a", "b", 3), ("a", "c", 3)]
 
 
+def test_publisher_reads_the_changed_library_once(spark, monkeypatch):
+    kept = KeptTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/serving", L.SERVING_TABLES)
+    write, plans = KeptTables.write, []
+
+    def planned(self, name, changes, *others, **named):
+        plans.append((name, plan_of(changes)))
+        return write(self, name, changes, *others, **named)
+
+    def publish(batch, threshold, *changes):
+        texts = [(0, 1 if change > 0 else -1, ngram) for ngram, change in changes for _ in range(abs(change))]
+        L.publish_batch(kept, spark.createDataFrame(texts, L.DELTA_SCHEMA), batch, threshold, k=5)
+        return [sorted(map(tuple, kept.read(name).collect())) for name in ("frequent", "model")]
+
+    monkeypatch.setattr(KeptTables, "write", planned)
+    assert publish(0, 2, ("a b", 2), ("a c", 1), ("x y", 3), ("p q", 2)) == [[("a b", 2), ("p q", 2), ("x y", 3)], [("a", "b", 2), ("p", "q", 2), ("x", "y", 3)]]
+    # One n-gram becomes frequent, one rare, and one leaves the library.
+    assert publish(1, 2, ("a b", -1), ("a c", 1), ("p q", -2)) == [[("a c", 2), ("x y", 3)], [("a", "c", 2), ("x", "y", 3)]]
+    # A higher threshold takes out what was frequent.
+    assert publish(2, 4, ("x y", 1), ("a c", 1), ("p q", 1)) == [[("x y", 4)], [("x", "y", 4)]]
+    found = [plan for name, plan in plans if name == "frequent"]
+    assert len(found) == 3
+    for plan in found:
+        assert len(re.findall(r"Location: .*/library\b", plan)) == 1
+        assert "Join" not in plan
+
+
 def test_kept_tables_after_many_batches(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/kept"
     kept = KeptTables(spark, root, {"library": R.TABLES["library"]})
