@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from nextword.operators import backoff as B
 from nextword.operators import growth as W
@@ -14,11 +15,13 @@ from nextword.operators import ngrams as G
 from nextword.operators import suggest as S
 from nextword.plans import pipeline as P
 from nextword.plans import served_jobs as SJ
+from nextword.plans import what_if_jobs as WJ
 from nextword.sources import files
 from nextword.streaming import library as L
 from nextword.streaming import refresh as R
 from nextword.streaming.common import run_available
 from nextword.streaming.kept import KeptTables
+from oracle import plan_of
 
 
 def exchanges(df):
@@ -100,6 +103,34 @@ def test_counts_per_source_and_order(spark):
     assert sorted(map(tuple, G.order_summary(P.build_library(docs, 3), (2, 3, 4)).collect())) == [(2, 2, 3, 2), (3, 1, 1, 1), (4, 0, 0, 0)]
 
 
+def test_counts_per_source_of_ngrams_frequent_over_all(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        docs = spark.createDataFrame([(1, "a b c. a b"), (2, "a b. a"), (None, "a b. b c. x y")], "source_id long, text string")
+        counts = P.count_corpus(docs, 3, 1, keys=("source_id",), min_count=2, shared=True)
+        got = Counter({(row["source_id"], row["ngram"]): row["count"] for row in counts.collect()})
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {
+        (1, "a b"): 2, (2, "a b"): 1, (None, "a b"): 1, (1, "b c"): 1, (None, "b c"): 1,
+        (1, "a"): 2, (2, "a"): 2, (None, "a"): 1, (1, "b"): 2, (2, "b"): 1, (None, "b"): 2, (1, "c"): 1, (None, "c"): 1,
+    }
+
+
+def test_source_removal_reads_the_crawl_log_once(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up documents: one delivered twice, one without n-grams, one without a source, one removed.
+    docs = [(1, 1, 1, None, "a b. " * 15), (2, 1, 2, None, "a b. a c. " * 12), (2, 1, 2, None, "a b. a c. " * 12), (3, 1, 3, None, "a"),
+            (4, 1, None, None, "a c. " * 9), (5, 1, 5, True, "a d. " * 30)]
+    schema = "doc_id long, version int, source_id long, removed boolean, text string"
+    spark.createDataFrame(docs, schema).withColumn("lang", F.lit("en")).write.parquet(f"{tables}/corpus_docs.parquet")
+    typed = [(1, "submit", "a b"), (2, "submit", "a c"), (2, "submit", "a c"), (3, "submit", None)]
+    spark.createDataFrame(typed, "event_id long, action string, typed string").write.parquet(f"{tables}/typed_inputs.parquet")
+    impact = WJ.source_removal_impact(spark, tables)
+    assert "corpus_docs" not in plan_of(impact)
+    assert {row["source_id"]: tuple(row)[1:] for row in impact.collect()} == {1: (1, 0, 1), 2: (2, 0, 2), 3: (0, 0, 0), None: (0, 0, 0)}
+
+
 def test_served_phrases_are_counted_among_the_runs(spark):
     docs = spark.createDataFrame([("a b c. a b",), ("b c d e f g h. a",)], "text string")
     wanted = spark.createDataFrame([("a",), ("a b",), ("b c d",), ("b c d e f g h",), ("x y",)], "ngram string")
