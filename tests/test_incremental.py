@@ -169,6 +169,23 @@ def test_stream_library_in_any_order_and_after_restart(spark, tables):
     assert same_rows(got, LJ.ngram_library_job(spark, tables))
 
 
+def test_fetched_again_only_changed_sentences_count(spark):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up versions: of document 1 a sentence changes, one of two equal ones goes and one stays; document 2 stays as it was, 3 is removed.
+    versions = [
+        [(1, 1, None, "a b.c d.c d.e f"), (2, 1, None, "a b. c"), (3, 1, None, "a b"), (4, 1, None, None), (5, 1, None, "")],
+        [(1, 2, None, "c d.a x.e f"), (2, 2, None, "a b. c"), (3, 2, True, "a b"), (4, 2, None, "a b"), (5, 2, None, None)],
+    ]
+    for part, rows in enumerate(versions):
+        crawl = spark.createDataFrame(rows, "doc_id long, version int, removed boolean, text string")
+        crawl.coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+        run_available(L.start_library_deltas(spark, f"{scratch}/landing/*", crawl.schema, f"{scratch}/deltas", f"{scratch}/checkpoint"))
+    deltas = {(row["doc_id"], row["sign"], row["text"]) for row in spark.read.parquet(f"{scratch}/deltas").collect()}
+    first = {(1, 1, "a b.c d.c d.e f"), (2, 1, "a b. c"), (3, 1, "a b")}
+    assert deltas == first | {(1, -1, "a b.c d"), (1, 1, "a x"), (3, -1, "a b"), (4, 1, "a b")}
+    assert sorted(map(tuple, L.library_from_deltas(spark, f"{scratch}/deltas").collect())) == [("a b", 2), ("a x", 1), ("c d", 1), ("e f", 1)]
+
+
 def test_late_keystrokes_are_answered_and_copies_are_not(spark):
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     model = spark.createDataFrame([("a", "b", 9, 1), ("a", "c", 8, 2)], "starting_phrase string, following_word string, count long, rank int")
